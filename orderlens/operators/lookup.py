@@ -17,6 +17,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     join, with Adaptive Query Execution still free to broadcast it later from
     measured sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Outcome of the size check per (application, plan, bound): a dimension
+# joined by several jobs in one application is counted once.
+_CHECKED: dict[tuple, bool] = {}

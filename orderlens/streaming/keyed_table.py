@@ -1,0 +1,132 @@
+"""A Parquet table keyed by one column, updated one batch at a time.
+
+Layout under ``location``:
+
+* ``data/bucket=<b>/...``: the rows, partitioned by ``pmod(xxhash64(key), buckets)``.
+* ``staging/batch=<n>/attempt=<uuid>/...``: the complete new contents of the
+  buckets touched by batch ``n`` (plus any side outputs), written before the
+  table is changed.
+* ``staging/batch=<n>/ready``: names the attempt whose staging is complete.
+
+A batch is applied in two steps.  *Stage*: compute the new contents of every
+touched bucket from the table as it was before the batch and write them to a
+fresh attempt folder, then record that attempt in ``ready``.  *Publish*:
+overwrite the touched buckets from the staged copy (dynamic partition
+overwrite, so other buckets are untouched).  A batch that is replayed after
+a stop finds ``ready`` and only publishes again, which is idempotent; a stop
+during staging leaves no ``ready`` and the batch is staged anew in a new
+attempt folder.  Nothing is deleted except by the bucket overwrite itself.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The bucket column of a key: ``pmod(xxhash64(key), buckets)``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """Rows keyed by ``key`` and stored in ``buckets`` hash buckets."""
+
+    def __init__(self, spark: SparkSession, location: str, key: str, schema: StructType, buckets: int = 64):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.location}/data"
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType(), True)])
+
+    def read(self, touched: list[int] | None = None) -> DataFrame:
+        """Current rows (with the bucket column), optionally only some buckets."""
+        try:
+            df = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._stored_schema())
+        if touched is not None:
+            df = df.where(F.col(BUCKET).isin(touched))
+        return df
+
+    def rows(self) -> DataFrame:
+        """Current rows without the bucket column."""
+        return self.read().select(*self.schema.fieldNames())
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets holding the given keys (at most ``buckets`` small integers)."""
+        rows = self.with_bucket(keys.select(self.key)).select(BUCKET).distinct().collect()
+        return sorted(r[0] for r in rows)
+
+    def _ready_path(self, batch_id: int) -> str:
+        return f"{self.location}/staging/batch={batch_id}/ready"
+
+    def _staged_attempt(self, batch_id: int) -> str | None:
+        try:
+            row = self.spark.read.schema("attempt string").json(self._ready_path(batch_id)).first()
+        except AnalysisException:
+            return None
+        return row["attempt"] if row else None
+
+    def apply(
+        self,
+        batch_id: int,
+        build: Callable[["KeyedTable", list[int]], tuple[DataFrame, dict[str, DataFrame]]],
+        keys: DataFrame,
+        side_outputs: dict[str, str] | None = None,
+    ) -> None:
+        """Apply one batch.
+
+        ``keys`` holds the keys the batch touches.  ``build(table, touched)``
+        returns the complete new rows of the touched buckets (without the
+        bucket column; every key that had rows keeps at least one) and
+        optional side outputs by name; side outputs are
+        staged with the batch and then written to ``side_outputs[name]`` as
+        partition ``batch=<batch_id>`` (replacing only that partition).
+        """
+        attempt = self._staged_attempt(batch_id)
+        if attempt is None:
+            touched = self.touched_buckets(keys)
+            attempt = uuid.uuid4().hex
+            stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
+            new_rows, extras = build(self, touched)
+            self.with_bucket(new_rows).select(*self.schema.fieldNames(), BUCKET).write.partitionBy(BUCKET).parquet(
+                f"{stage}/data"
+            )
+            for name, df in extras.items():
+                df.write.parquet(f"{stage}/{name}")
+            touched_df = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+            touched_df.write.parquet(f"{stage}/touched")
+            self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(self._ready_path(batch_id))
+        stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
+        staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/data")
+        touched = [r[0] for r in self.spark.read.parquet(f"{stage}/touched").collect()]
+        if touched:
+            # Every touched key keeps at least one row, so every touched
+            # bucket appears in the staged rows and is replaced as a whole.
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(self.data_path)
+            )
+        for name, target in (side_outputs or {}).items():
+            extra = self.spark.read.parquet(f"{stage}/{name}").withColumn("batch", F.lit(batch_id))
+            extra.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
