@@ -57,9 +57,12 @@ FACT_COLUMNS = [
 ]
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """The current state of each order: its row with the greatest ``updated_at``."""
-    return latest_version(orders, "order_id", "updated_at")
+def current_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current state of each order: its row with the greatest ``updated_at``.
+
+    ``columns`` limits the output (and the scan) to ``order_id`` and those columns.
+    """
+    return latest_version(orders, "order_id", "updated_at", columns)
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
@@ -80,7 +83,10 @@ def _orders_enriched(t: SalesTables) -> DataFrame:
     )
     regions = t.country_regions.select(F.col("country").alias("ship_country"), "region")
     suppliers = t.suppliers.select(F.col("supplier_id").alias("shipper_id"), "supplier_name")
-    cur = current_orders(t.sales_orders)
+    cur = current_orders(
+        t.sales_orders,
+        ["employee_id", "shipper_id", "order_date", "shipped_date", "ship_city", "ship_country"],
+    )
     enriched = (
         cur.join(bounded_broadcast(employees), "employee_id", "left")
         .join(bounded_broadcast(regions), "ship_country", "left")

@@ -50,7 +50,7 @@ def lines_per_order(lines: DataFrame) -> DataFrame:
 
 def order_summary(t: SalesTables) -> DataFrame:
     """One row per current order with its line count, units, gross and net value."""
-    orders = current_orders(t.sales_orders).select("order_id", "order_date", "shipped_date")
+    orders = current_orders(t.sales_orders, ["order_date", "shipped_date"])
     out = orders.join(lines_per_order(t.order_details), "order_id", "left").select(
         "order_id",
         "order_date",
@@ -90,7 +90,7 @@ def order_value_bands(fact: DataFrame, small: int = 100, large: int = 1000) -> D
 
 def unshipped_order_backlog(t: SalesTables) -> DataFrame:
     """Per order month: current unshipped orders, their line rows and gross line value."""
-    open_orders = current_orders(t.sales_orders).where(F.col("shipped_date").isNull()).select("order_id", "order_date")
+    open_orders = current_orders(t.sales_orders, ["order_date", "shipped_date"]).where(F.col("shipped_date").isNull()).select("order_id", "order_date")
     per_order = t.order_details.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(gross_value()).alias("gross")
     )

@@ -90,7 +90,7 @@ def flagged_orders(t: SalesTables) -> DataFrame:
         "__known_country", F.lit(True)
     )
     orders = (
-        current_orders(t.sales_orders)
+        current_orders(t.sales_orders, ["employee_id", "ship_country", "order_date", "shipped_date"])
         .join(bounded_broadcast(employees), "employee_id", "left")
         .join(bounded_broadcast(countries), "ship_country", "left")
     )
@@ -145,8 +145,7 @@ def referential_integrity_audit(t: SalesTables) -> DataFrame:
     countries = _known(t.country_regions.select(F.col("country").alias("ship_country")), "ship_country", "__known_country")
     with_lines = _known(t.order_details, "order_id", "__has_lines")
     orders = (
-        current_orders(t.sales_orders)
-        .select("order_id", "employee_id", "ship_country")
+        current_orders(t.sales_orders, ["employee_id", "ship_country"])
         .join(bounded_broadcast(employees), "employee_id", "left")
         .join(bounded_broadcast(countries), "ship_country", "left")
         .join(with_lines, "order_id", "left")
@@ -188,7 +187,7 @@ def duplicate_line_audit(lines: DataFrame) -> DataFrame:
 
 def late_arrival_report(t: SalesTables, days: int = 7) -> DataFrame:
     """Per order month: joined lines, lines loaded ``days`` or more after the order date, longest delay."""
-    orders = current_orders(t.sales_orders).select("order_id", "order_date")
+    orders = current_orders(t.sales_orders, ["order_date"])
     rows = t.order_details.select("order_id", "loaded_at").join(orders, "order_id", "inner")
     delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
     out = (

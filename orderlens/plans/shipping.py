@@ -50,13 +50,13 @@ def shipping_by_category(fact: DataFrame) -> DataFrame:
 def shipping_overall(t: SalesTables) -> DataFrame:
     """Fastest, mean and slowest days over all current orders, each counted once; one row."""
     names = ("fastest_shipping_duration", "average_shipping_duration", "slowest_shipping_duration")
-    out = current_orders(t.sales_orders).agg(*duration_stats(_days(), names))
+    out = current_orders(t.sales_orders, ["order_date", "shipped_date"]).agg(*duration_stats(_days(), names))
     return typed(out, [(n, "int") for n in names])
 
 
 def shipping_by_shipper(t: SalesTables) -> DataFrame:
     """Per carrier number: current orders, shipped orders and day statistics."""
-    out = current_orders(t.sales_orders).groupBy("shipper_id").agg(
+    out = current_orders(t.sales_orders, ["shipper_id", "order_date", "shipped_date"]).groupBy("shipper_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count("shipped_date").alias("shipped_orders"),
         *duration_stats(_days(), _DAYS),
@@ -67,7 +67,7 @@ def shipping_by_shipper(t: SalesTables) -> DataFrame:
 def shipping_duration_monthly(t: SalesTables) -> DataFrame:
     """Per order month: current orders, shipped orders and day statistics, by month."""
     out = (
-        current_orders(t.sales_orders)
+        current_orders(t.sales_orders, ["order_date", "shipped_date"])
         .groupBy(month_text("order_date").alias("ordermonth"))
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
@@ -110,7 +110,7 @@ def top_cities_by_orders(fact: DataFrame, n: int = 10) -> DataFrame:
 def top_cities_per_region(t: SalesTables, n: int = 3) -> DataFrame:
     """In each region (NULL is one) the ``n`` (city, country) with the most current orders."""
     regions = t.country_regions.select(F.col("country").alias("ship_country"), "region")
-    orders = current_orders(t.sales_orders).select("order_id", "ship_city", "ship_country")
+    orders = current_orders(t.sales_orders, ["ship_city", "ship_country"])
     grouped = (
         orders.join(bounded_broadcast(regions), "ship_country", "left")
         .groupBy("region", "ship_city", "ship_country")

@@ -13,9 +13,10 @@ from orderlens.sources.tables import SalesTables
 
 
 def _year_orders(t: SalesTables, year: int) -> DataFrame:
-    # A half-open date range (not year(order_date) = year) reaches the Parquet
-    # scan as a pushed filter before the latest-version aggregation.
-    return current_orders(t.sales_orders.where(year_range("order_date", year))).select("order_id")
+    # The year applies to each order's current version, so the filter
+    # follows the latest-version aggregation (a stale version dated in the
+    # year must not pull its order in).
+    return current_orders(t.sales_orders, ["order_date"]).where(year_range("order_date", year)).select("order_id")
 
 
 def _product_suppliers(t: SalesTables) -> DataFrame:

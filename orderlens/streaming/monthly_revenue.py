@@ -23,7 +23,7 @@ def monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     ``lines`` may be streaming; ``orders`` holds order versions (static).
     """
-    months = current_orders(orders).select("order_id", month_text("order_date").alias("ordermonth"))
+    months = current_orders(orders, ["order_date"]).select("order_id", month_text("order_date").alias("ordermonth"))
     out = (
         lines.join(months, "order_id", "inner")
         .groupBy("ordermonth")
