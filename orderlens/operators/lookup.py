@@ -11,8 +11,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan
-    early), so it is cheap even when the table turns out to be large.  Above
+    The check fetches at most ``max_rows + 1`` one-column rows with
+    ``take``, which scans partitions incrementally and stops as soon as the
+    bound is exceeded, so it stays cheap when the table is large.  Above
     the bound the frame is returned unchanged and the planner picks a shuffle
     join, with Adaptive Query Execution still free to broadcast it later from
     measured sizes.
@@ -20,7 +21,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     small = _CHECKED.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        small = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
         _CHECKED[key] = small
     return F.broadcast(df) if small else df
 

@@ -10,9 +10,10 @@ five columns *before* joining anything:
    every task before the shuffle, so a burst of repeated line rows collapses
    where it is read instead of landing on one reducer.
 2. Products are enriched with categories (and suppliers for the variant) and
-   looked up by product id.  A small catalog is broadcast by the planner; a
-   large one is a shuffle join on product id in which Adaptive Query
-   Execution splits the partition of a product that dominates the lines.
+   looked up by product id.  A catalog of at most ``PRODUCT_BROADCAST_ROWS``
+   rows is broadcast after a bounded check; a larger one is a shuffle join on
+   product id in which Adaptive Query Execution splits the partition of a
+   product that dominates the lines.
 3. Current orders (latest ``updated_at`` per ``order_id``) are enriched with
    the small employee, region and supplier dimensions, each broadcast only
    after a bounded row-count check, and inner-joined to the line groups on
@@ -33,6 +34,10 @@ from orderlens.operators.latest import latest_version
 from orderlens.operators.lookup import bounded_broadcast
 from orderlens.sources.tables import SalesTables
 
+# Largest catalog (rows) that is broadcast to the line groups; a larger one
+# is joined by shuffling both sides on product id.
+PRODUCT_BROADCAST_ROWS = 200_000
+
 LINE_GRAIN = ["order_id", "product_id", "unit_price", "quantity", "discount"]
 
 FACT_COLUMNS = [
@@ -122,7 +127,7 @@ def _products_enriched(t: SalesTables, supplier_through_product: bool) -> DataFr
 def _build(t: SalesTables, supplier_through_product: bool) -> DataFrame:
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
-    priced = groups.join(products, "product_id", "left")
+    priced = groups.join(bounded_broadcast(products, PRODUCT_BROADCAST_ROWS), "product_id", "left")
     orders = _orders_enriched(t)
     matched = priced.join(orders, "order_id", "inner")
     lineless = orders.join(groups.select("order_id"), "order_id", "left_anti")
