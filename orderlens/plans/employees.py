@@ -168,18 +168,20 @@ KPI_COLUMNS = [
 
 
 def _kpi(fact: DataFrame, limit_current_year: bool, own_divisors: bool) -> DataFrame:
-    year_max = latest(fact, "year")
+    # Years before the latest order year; the anchor is a scalar subquery
+    # projected once per row so the aggregate itself stays deterministic.
+    aged = fact.withColumn("__age", latest(fact, "year") - F.col("year"))
     shipped = F.col("shipped_date").isNotNull()
     zero = F.lit(0).cast("decimal(38,4)")
 
     def cond_sum(cond, name):
         return F.sum(F.when(cond, F.col("revenue")).otherwise(zero)).alias(name)
 
-    grouped = fact.groupBy(*EMPLOYEE).agg(
+    grouped = aged.groupBy(*EMPLOYEE).agg(
         cond_sum(shipped, "all_years"),
-        cond_sum(shipped & (F.col("year") == year_max), "year_0"),
-        cond_sum(shipped & (F.col("year") == year_max - 1), "year_1"),
-        cond_sum(shipped & (F.col("year") == year_max - 2), "year_2"),
+        cond_sum(shipped & (F.col("__age") == 0), "year_0"),
+        cond_sum(shipped & (F.col("__age") == 1), "year_1"),
+        cond_sum(shipped & (F.col("__age") == 2), "year_2"),
     )
     current = "year_0" if limit_current_year else "all_years"
     totals = grouped.agg(

@@ -102,10 +102,10 @@ def _month_columns(prefix: str = "month_ago_", months: int = TRAILING_MONTHS):
 def product_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Per product id and name: all-time revenue and revenue in each of the ``months`` months
     before the month of the latest order (the anchor is taken before filtering)."""
-    anchor = latest(fact, "order_date")
+    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
-        F.col("order_date"), F.col("revenue"), anchor, range(1, months + 1), "month", "month_ago_{k}",
+        F.col("order_date"), F.col("revenue"), F.col("__anchor"), range(1, months + 1), "month", "month_ago_{k}",
         zero_when_empty=False, zero=zero,
     )
     grouped = (
@@ -120,10 +120,10 @@ def product_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> D
 def category_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Per category: all-time revenue and revenue in each of the ``months`` months before the
     latest order's month, 0 when the category has no valued row in a month."""
-    anchor = latest(fact, "order_date")
+    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
-        F.col("order_date"), F.col("revenue"), anchor, range(1, months + 1), "month", "month_ago_{k}",
+        F.col("order_date"), F.col("revenue"), F.col("__anchor"), range(1, months + 1), "month", "month_ago_{k}",
         zero_when_empty=True, zero=zero,
     )
     grouped = (
@@ -180,10 +180,10 @@ def unsold_products(t: SalesTables) -> DataFrame:
 
 def product_year_over_year(fact: DataFrame) -> DataFrame:
     """Per product: revenue in the latest order year Y and in Y-1 and Y-2 (0 when absent)."""
-    anchor = latest(fact, "order_date")
+    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
-        F.col("order_date"), F.col("revenue"), anchor, (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero
+        F.col("order_date"), F.col("revenue"), F.col("__anchor"), (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero
     )
     grouped = fact.where(F.col("product_id").isNotNull()).groupBy("product_id", "product_name").agg(*pivots)
     out = grouped.withColumn("change_1", relative_change("rev_year_0", "rev_year_1"))

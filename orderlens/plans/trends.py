@@ -117,10 +117,10 @@ def trailing_revenue_by_region(fact: DataFrame, months: int = 6) -> DataFrame:
 
 def country_year_revenue_pivot(fact: DataFrame) -> DataFrame:
     """Per destination country: all-time revenue and revenue in Y, Y-1 and Y-2 (0 when absent)."""
-    anchor = latest(fact, "order_date")
+    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
-        F.col("order_date"), F.col("revenue"), anchor, (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero
+        F.col("order_date"), F.col("revenue"), F.col("__anchor"), (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero
     )
     out = fact.groupBy("shipped_country").agg(F.sum("revenue").alias("total_revenue"), *pivots)
     return typed(
