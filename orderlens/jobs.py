@@ -63,6 +63,10 @@ def revenue_by_country(spark, root):
     return revenue.revenue_by_country(_fact(spark, root))
 
 
+def category_share_by_region(spark, root):
+    return revenue.category_share_by_region(_fact(spark, root))
+
+
 def supplier_revenue_profit(spark, root):
     return revenue.supplier_revenue_profit(workspace(spark, root).fact_product_supplier)
 
@@ -154,6 +158,14 @@ def unsold_products(spark, root):
     return products.unsold_products(_tables(spark, root))
 
 
+def price_realization_by_category(spark, root):
+    return products.price_realization_by_category(_fact(spark, root), _tables(spark, root))
+
+
+def discontinued_product_sales(spark, root):
+    return products.discontinued_product_sales(_fact(spark, root), _tables(spark, root))
+
+
 def product_year_over_year(spark, root):
     return products.product_year_over_year(_fact(spark, root))
 
@@ -274,17 +286,13 @@ def approx_top_products(spark, root):
 
 # Data quality.
 def order_line_validation(spark, root):
-    from orderlens.plans.publish import publish as store
-
     t = _tables(spark, root)
-    store(quality.validated_lines(t), "validated_order_lines")
-    return store(quality.rejected_lines(t), "quarantined_order_lines")
+    publish.publish(quality.validated_lines(t), "validated_order_lines")
+    return publish.publish(quality.rejected_lines(t), "quarantined_order_lines")
 
 
 def order_header_validation(spark, root):
-    from orderlens.plans.publish import publish as store
-
-    return store(quality.flagged_orders(_tables(spark, root)), "quarantined_orders")
+    return publish.publish(quality.flagged_orders(_tables(spark, root)), "quarantined_orders")
 
 
 def referential_integrity_audit(spark, root):

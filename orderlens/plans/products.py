@@ -297,3 +297,74 @@ PRODUCT_YEAR_OVER_YEAR_SQL = FACT_WITH_SQL + """
 )
 SELECT *, (CAST(rev_year_0 AS DOUBLE) - CAST(rev_year_1 AS DOUBLE)) / nullif(CAST(rev_year_1 AS DOUBLE), 0) AS change_1 FROM g
 """
+
+
+def price_realization_by_category(fact: DataFrame, t: SalesTables) -> DataFrame:
+    """Per category: sales at the unit prices charged against the same units at list price.
+
+    ``realization`` = charged value / list value as a double (NULL for a NULL
+    or zero list value); below 1 means goods sold under their list price
+    before any line discount.  Only fact rows of catalog products with a
+    price and quantity count.  The catalog is looked up behind a size check.
+    """
+    catalog = t.products.select("product_id", "list_price")
+    rows = (
+        fact.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull())
+        .join(bounded_broadcast(catalog, 200_000), "product_id", "inner")
+    )
+    out = (
+        rows.groupBy("category_name")
+        .agg(
+            F.sum(gross_value("price", "quantity")).alias("charged_value"),
+            F.sum(gross_value("list_price", "quantity")).alias("list_value"),
+        )
+        .withColumn("realization", ratio("charged_value", "list_value"))
+        .orderBy(F.col("realization").asc_nulls_last(), asc("category_name"))
+    )
+    return typed(
+        out, [("category_name", "string"), ("charged_value", "decimal(38,4)"), ("list_value", "decimal(38,4)"), ("realization", "double")]
+    )
+
+
+def discontinued_product_sales(fact: DataFrame, t: SalesTables, months: int = 6) -> DataFrame:
+    """Discontinued catalog products still sold since the latest order date minus ``months``.
+
+    One row per discontinued product with at least one fact row in the
+    window: its revenue, distinct orders and last order date there.
+    """
+    cutoff = months_back_cutoff(latest(fact, "order_date"), months)
+    discontinued = t.products.where(F.col("discontinued")).select("product_id")
+    out = (
+        fact.where(F.col("order_date") >= cutoff)
+        .join(bounded_broadcast(discontinued, 200_000), "product_id", "left_semi")
+        .groupBy("product_id", "product_name")
+        .agg(
+            F.sum("revenue").alias("total_revenue"),
+            F.count_distinct("order_id").alias("total_orders"),
+            F.max("order_date").alias("last_order_date"),
+        )
+        .orderBy(desc("total_revenue"), asc("product_id"))
+    )
+    return typed(
+        out,
+        [("product_id", "bigint"), ("product_name", "string"), ("total_revenue", "decimal(38,4)"), ("total_orders", "bigint"), ("last_order_date", "date")],
+    )
+
+
+PRICE_REALIZATION_BY_CATEGORY_SQL = FACT_WITH_SQL + """
+SELECT f.category_name, CAST(sum(f.price * f.quantity) AS DECIMAL(38,4)) AS charged_value,
+       CAST(sum(p.list_price * f.quantity) AS DECIMAL(38,4)) AS list_value,
+       CAST(sum(f.price * f.quantity) AS DOUBLE) / nullif(CAST(sum(p.list_price * f.quantity) AS DOUBLE), 0) AS realization
+FROM sales_fact f JOIN products p ON f.product_id = p.product_id
+WHERE f.price IS NOT NULL AND f.quantity IS NOT NULL
+GROUP BY f.category_name ORDER BY realization ASC NULLS LAST, f.category_name ASC NULLS LAST
+"""
+
+DISCONTINUED_PRODUCT_SALES_SQL = FACT_WITH_SQL + """
+SELECT f.product_id, f.product_name, CAST(sum(f.revenue) AS DECIMAL(38,4)) AS total_revenue,
+       count(DISTINCT f.order_id) AS total_orders, max(f.order_date) AS last_order_date
+FROM sales_fact f
+WHERE f.order_date >= CAST((SELECT max(order_date) FROM sales_fact) - INTERVAL 6 MONTH AS DATE)
+  AND f.product_id IN (SELECT product_id FROM products WHERE discontinued)
+GROUP BY f.product_id, f.product_name ORDER BY total_revenue DESC NULLS LAST, f.product_id
+"""

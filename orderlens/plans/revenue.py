@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import gross_value
+from orderlens.operators.shares import share_of_total
 from orderlens.plans.common import desc, region_label, typed
 from orderlens.plans.fact import FACT_PRODUCT_SUPPLIER_WITH_SQL, FACT_WITH_SQL
 
@@ -194,3 +195,35 @@ SELECT supplier_name, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue, CAST
        count(DISTINCT order_id) AS total_orders, count(DISTINCT product_id) AS num_products
 FROM sales_fact GROUP BY supplier_name ORDER BY total_revenue DESC NULLS LAST
 """
+
+
+def category_share_by_region(fact: DataFrame) -> DataFrame:
+    """Per raw region (NULL shown as Other) and category: revenue and its share of the region.
+
+    The region total is taken over all categories of the region (including
+    the NULL category) and joined back, so a dominant region is not routed
+    through one task.
+    """
+    grouped = fact.groupBy("region", "category_name").agg(F.sum("revenue").alias("total_revenue"))
+    shared = share_of_total(grouped, "total_revenue", ["region"], total_name="region_revenue", share_name="share")
+    out = shared.select(region_label().alias("region"), "category_name", "total_revenue", "region_revenue", "share")
+    return typed(
+        out,
+        [
+            ("region", "string"),
+            ("category_name", "string"),
+            ("total_revenue", "decimal(38,4)"),
+            ("region_revenue", "decimal(38,4)"),
+            ("share", "double"),
+        ],
+    )
+
+
+CATEGORY_SHARE_BY_REGION_SQL = FACT_WITH_SQL + """
+, g AS (SELECT region, category_name, sum(revenue) AS total_revenue FROM sales_fact GROUP BY region, category_name)
+, t AS (SELECT *, sum(total_revenue) OVER (PARTITION BY region) AS region_revenue FROM g)
+SELECT coalesce(region, 'Other') AS region, category_name, CAST(total_revenue AS DECIMAL(38,4)) AS total_revenue,
+       CAST(region_revenue AS DECIMAL(38,4)) AS region_revenue,
+       CAST(total_revenue AS DOUBLE) / nullif(CAST(region_revenue AS DOUBLE), 0) AS share
+FROM t
+"""

@@ -79,6 +79,9 @@ CASES = {
     "referential_integrity_audit": (jobs.referential_integrity_audit, quality.REFERENTIAL_INTEGRITY_AUDIT_SQL),
     "duplicate_line_audit": (jobs.duplicate_line_audit, quality.DUPLICATE_LINE_AUDIT_SQL),
     "late_arrival_report": (jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
+    "category_share_by_region": (jobs.category_share_by_region, revenue.CATEGORY_SHARE_BY_REGION_SQL),
+    "price_realization_by_category": (jobs.price_realization_by_category, products.PRICE_REALIZATION_BY_CATEGORY_SQL),
+    "discontinued_product_sales": (jobs.discontinued_product_sales, products.DISCONTINUED_PRODUCT_SALES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
