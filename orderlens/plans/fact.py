@@ -124,10 +124,10 @@ def _products_enriched(t: SalesTables, supplier_through_product: bool) -> DataFr
     return enriched.select(*cols)
 
 
-def _build(t: SalesTables, supplier_through_product: bool) -> DataFrame:
+def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int) -> DataFrame:
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
-    priced = groups.join(bounded_broadcast(products, PRODUCT_BROADCAST_ROWS), "product_id", "left")
+    priced = groups.join(bounded_broadcast(products, product_broadcast_rows), "product_id", "left")
     orders = _orders_enriched(t)
     matched = priced.join(orders, "order_id", "inner")
     lineless = orders.join(groups.select("order_id"), "order_id", "left_anti")
@@ -155,14 +155,14 @@ def _build(t: SalesTables, supplier_through_product: bool) -> DataFrame:
     )
 
 
-def sales_fact(t: SalesTables) -> DataFrame:
+def sales_fact(t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS) -> DataFrame:
     """The sales fact with the supplier looked up by the order's shipper number."""
-    return _build(t, supplier_through_product=False)
+    return _build(t, False, product_broadcast_rows)
 
 
-def sales_fact_product_supplier(t: SalesTables) -> DataFrame:
+def sales_fact_product_supplier(t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS) -> DataFrame:
     """The sales fact with each line's supplier looked up through its product."""
-    return _build(t, supplier_through_product=True)
+    return _build(t, True, product_broadcast_rows)
 
 
 # DuckDB statement of the same fact over views named like the source tables;
