@@ -86,15 +86,14 @@ def top_cities_by_orders(fact: DataFrame, n: int = 10) -> DataFrame:
         F.sum(gross_value("price", "quantity")).alias("gross"),
     )
     order = [desc("total_orders"), asc("shipped_city"), asc("shipped_country"), asc("region")]
-    best = top_n(grouped, order, n)
-    out = best.select(
+    # Sort on the raw region first; the label is applied afterwards.
+    out = top_n(grouped, order, n).orderBy(*order).select(
         "shipped_city",
         "shipped_country",
-        region_label().alias("region_label"),
+        region_label().alias("region"),
         "total_orders",
         ratio("gross", "total_orders").alias("average_order_value"),
-        "region",
-    ).orderBy(*order).withColumnRenamed("region", "raw_region").withColumnRenamed("region_label", "region")
+    )
     return typed(
         out,
         [

@@ -12,6 +12,7 @@ counts are a sum over a tiny table and are never recounted from all orders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def merge_order_versions(
     With ``status_deltas`` the batch's change to per-month order and shipped
     counts is stored there as partition ``batch=<batch_id>``.
     """
-    batch = versions.select(*COLUMNS)
+    # The micro-batch is read by several steps; keep it for the duration.
+    batch = versions.select(*COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     keys = batch.select("order_id").distinct()
 
     def build(t: KeyedTable, touched: list[int]):
@@ -69,7 +71,10 @@ def merge_order_versions(
         return merged, extras
 
     side = {"status_deltas": status_deltas} if status_deltas else None
-    table.apply(batch_id, build, keys, side_outputs=side)
+    try:
+        table.apply(batch_id, build, keys, side_outputs=side)
+    finally:
+        batch.unpersist()
 
 
 def monthly_status_counts(spark: SparkSession, status_deltas: str) -> DataFrame:

@@ -19,6 +19,7 @@ after a stop neither loses nor doubles rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +85,9 @@ class IncrementalFact:
         """Apply one batch of new order versions and new order lines (idempotent per id)."""
         if self.is_applied(batch_id):
             return
-        versions = versions.select(*SALES_ORDERS.fieldNames())
-        lines = lines.select(*ORDER_DETAILS.fieldNames())
+        # The batch is read by several steps; keep it for the duration.
+        versions = versions.select(*SALES_ORDERS.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = lines.select(*ORDER_DETAILS.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         keys = versions.select("order_id").unionByName(lines.select("order_id")).where(F.col("order_id").isNotNull())
 
         def merged_orders(touched: list[int]) -> DataFrame:
@@ -109,15 +111,19 @@ class IncrementalFact:
         def build_orders(t: KeyedTable, touched: list[int]):
             return merged_orders(touched), {}
 
-        self.fact_table.apply(batch_id, build_fact, keys, side_outputs={})
-        self.orders.apply(batch_id, build_orders, keys)
-        self._publish_lines(batch_id)
-        self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
-            self._progress_path(batch_id)
-        )
+        try:
+            self.fact_table.apply(batch_id, build_fact, keys, side_outputs={})
+            self.orders.apply(batch_id, build_orders, keys)
+            self._publish_lines(batch_id)
+            self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
+                self._progress_path(batch_id)
+            )
+        finally:
+            versions.unpersist()
+            lines.unpersist()
 
     def _publish_lines(self, batch_id: int) -> None:
-        attempt = self.fact_table._staged_attempt(batch_id)
+        attempt = self.fact_table.staged_attempt(batch_id)
         staged = self.spark.read.parquet(f"{self.fact_table.location}/staging/batch={batch_id}/attempt={attempt}/lines")
         (
             staged.withColumn("batch", F.lit(batch_id).cast("long"))

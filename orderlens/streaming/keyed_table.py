@@ -78,12 +78,19 @@ class KeyedTable:
     def _ready_path(self, batch_id: int) -> str:
         return f"{self.location}/staging/batch={batch_id}/ready"
 
-    def _staged_attempt(self, batch_id: int) -> str | None:
+    def _staged(self, batch_id: int) -> tuple[str, list[int]] | None:
+        """The complete staging of ``batch_id``: its attempt and touched buckets."""
         try:
-            row = self.spark.read.schema("attempt string").json(self._ready_path(batch_id)).first()
+            rows = self.spark.read.schema("attempt string, touched int").json(self._ready_path(batch_id)).collect()
         except AnalysisException:
             return None
-        return row["attempt"] if row else None
+        if not rows:
+            return None
+        return rows[0]["attempt"], sorted(r["touched"] for r in rows if r["touched"] is not None)
+
+    def staged_attempt(self, batch_id: int) -> str | None:
+        staged = self._staged(batch_id)
+        return staged[0] if staged else None
 
     def apply(
         self,
@@ -101,8 +108,8 @@ class KeyedTable:
         staged with the batch and then written to ``side_outputs[name]`` as
         partition ``batch=<batch_id>`` (replacing only that partition).
         """
-        attempt = self._staged_attempt(batch_id)
-        if attempt is None:
+        staged_batch = self._staged(batch_id)
+        if staged_batch is None:
             touched = self.touched_buckets(keys)
             attempt = uuid.uuid4().hex
             stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
@@ -112,12 +119,15 @@ class KeyedTable:
             )
             for name, df in extras.items():
                 df.write.parquet(f"{stage}/{name}")
-            touched_df = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-            touched_df.write.parquet(f"{stage}/touched")
-            self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.json(self._ready_path(batch_id))
+            # The marker is written last: it names the attempt and its buckets.
+            marker = [(attempt, b) for b in touched] or [(attempt, None)]
+            self.spark.createDataFrame(marker, "attempt string, touched int").coalesce(1).write.json(
+                self._ready_path(batch_id)
+            )
+        else:
+            attempt, touched = staged_batch
         stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
         staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/data")
-        touched = [r[0] for r in self.spark.read.parquet(f"{stage}/touched").collect()]
         if touched:
             # Every touched key keeps at least one row, so every touched
             # bucket appears in the staged rows and is replaced as a whole.
