@@ -112,9 +112,9 @@ class IncrementalFact:
             return merged_orders(touched), {}
 
         try:
-            self.fact_table.apply(batch_id, build_fact, keys, side_outputs={})
+            stage = self.fact_table.apply(batch_id, build_fact, keys, side_outputs={})
             self.orders.apply(batch_id, build_orders, keys)
-            self._publish_lines(batch_id)
+            self._publish_lines(batch_id, stage)
             self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
                 self._progress_path(batch_id)
             )
@@ -122,9 +122,8 @@ class IncrementalFact:
             versions.unpersist()
             lines.unpersist()
 
-    def _publish_lines(self, batch_id: int) -> None:
-        attempt = self.fact_table.staged_attempt(batch_id)
-        staged = self.spark.read.parquet(f"{self.fact_table.location}/staging/batch={batch_id}/attempt={attempt}/lines")
+    def _publish_lines(self, batch_id: int, stage: str) -> None:
+        staged = self.spark.read.parquet(f"{stage}/lines")
         (
             staged.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

@@ -3,19 +3,25 @@
 Layout under ``location``:
 
 * ``data/bucket=<b>/...``: the rows, partitioned by ``pmod(xxhash64(key), buckets)``.
-* ``staging/batch=<n>/attempt=<uuid>/...``: the complete new contents of the
+* ``staging/batch=<n>/try=<uuid>/...``: the complete new contents of the
   buckets touched by batch ``n`` (plus any side outputs), written before the
   table is changed.
-* ``staging/batch=<n>/ready``: names the attempt whose staging is complete.
-
-A batch is applied in two steps.  *Stage*: compute the new contents of every
-touched bucket from the table as it was before the batch and write them to a
-fresh attempt folder, then record that attempt in ``ready``.  *Publish*:
-overwrite the touched buckets from the staged copy (dynamic partition
-overwrite, so other buckets are untouched).  A batch that is replayed after
-a stop finds ``ready`` and only publishes again, which is idempotent; a stop
-during staging leaves no ``ready`` and the batch is staged anew in a new
-attempt folder.  Nothing is deleted except by the bucket overwrite itself.
+* ``staging/batch=<n>/ready/try=<uuid>``: marks a complete staging, with its
+  touched buckets and the last batch published when it was computed.
+* ``published/batch=<n>``: batch ``n`` is in the table.
+
+Batches are applied in increasing id order.  A batch is applied in two
+steps.  *Stage*: compute the new contents of every touched bucket from the
+table as it stands and write them to a fresh folder, then write the ready
+marker.  *Publish*: overwrite the touched buckets from the staged copy
+(dynamic partition overwrite, so other buckets are untouched), then write
+the published marker.
+
+Replaying a published batch does nothing.  Replaying a batch that was staged
+but not published (a stop in between) publishes the staged copy again,
+provided no later batch was published since it was computed; otherwise it is
+staged anew.  A stop during staging leaves no ready marker.  Nothing is
+deleted except by the bucket overwrite itself.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET = "bucket"
+_READY_SCHEMA = "attempt string, touched int, based_on long"
 
 
 def bucket_of(key: str, buckets: int):
@@ -75,22 +82,47 @@ class KeyedTable:
         rows = self.with_bucket(keys.select(self.key)).select(BUCKET).distinct().collect()
         return sorted(r[0] for r in rows)
 
+    # Markers -------------------------------------------------------------
+
+    def _published_path(self, batch_id: int | None = None) -> str:
+        base = f"{self.location}/published"
+        return base if batch_id is None else f"{base}/batch={batch_id}"
+
     def _ready_path(self, batch_id: int) -> str:
         return f"{self.location}/staging/batch={batch_id}/ready"
 
-    def _staged(self, batch_id: int) -> tuple[str, list[int]] | None:
-        """The complete staging of ``batch_id``: its attempt and touched buckets."""
+    def _stage_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.location}/staging/batch={batch_id}/try={attempt}"
+
+    def published_attempt(self, batch_id: int) -> str | None:
+        """The staging attempt that batch ``batch_id`` was published from, if any."""
+        try:
+            row = self.spark.read.schema("attempt string").json(self._published_path(batch_id)).first()
+        except AnalysisException:
+            return None
+        return row["attempt"] if row else None
+
+    def last_published(self) -> int:
+        """Greatest published batch id, or -1."""
+        try:
+            row = self.spark.read.schema("applied long").json(self._published_path()).agg(F.max("applied")).first()
+        except AnalysisException:
+            return -1
+        return -1 if row is None or row[0] is None else int(row[0])
+
+    def _valid_stage(self, batch_id: int, based_on: int) -> tuple[str, list[int]] | None:
         try:
-            rows = self.spark.read.schema("attempt string, touched int").json(self._ready_path(batch_id)).collect()
+            rows = self.spark.read.schema(_READY_SCHEMA).json(self._ready_path(batch_id)).where(
+                F.col("based_on") == F.lit(based_on)
+            ).collect()
         except AnalysisException:
             return None
         if not rows:
             return None
-        return rows[0]["attempt"], sorted(r["touched"] for r in rows if r["touched"] is not None)
+        attempt = rows[0]["attempt"]
+        return attempt, sorted(r["touched"] for r in rows if r["attempt"] == attempt and r["touched"] is not None)
 
-    def staged_attempt(self, batch_id: int) -> str | None:
-        staged = self._staged(batch_id)
-        return staged[0] if staged else None
+    # Applying a batch ----------------------------------------------------
 
     def apply(
         self,
@@ -98,41 +130,46 @@ class KeyedTable:
         build: Callable[["KeyedTable", list[int]], tuple[DataFrame, dict[str, DataFrame]]],
         keys: DataFrame,
         side_outputs: dict[str, str] | None = None,
-    ) -> None:
-        """Apply one batch.
+    ) -> str:
+        """Apply one batch and return the staging folder it was published from.
 
         ``keys`` holds the keys the batch touches.  ``build(table, touched)``
         returns the complete new rows of the touched buckets (without the
         bucket column; every key that had rows keeps at least one) and
-        optional side outputs by name; side outputs are
-        staged with the batch and then written to ``side_outputs[name]`` as
-        partition ``batch=<batch_id>`` (replacing only that partition).
+        optional side outputs by name; side outputs are staged with the batch
+        and then written to ``side_outputs[name]`` as partition
+        ``batch=<batch_id>`` (replacing only that partition).
         """
-        staged_batch = self._staged(batch_id)
-        if staged_batch is None:
+        done = self.published_attempt(batch_id)
+        if done is not None:
+            return self._stage_path(batch_id, done)
+        based_on = self.last_published()
+        staged = self._valid_stage(batch_id, based_on)
+        if staged is None:
             touched = self.touched_buckets(keys)
             attempt = uuid.uuid4().hex
-            stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
+            stage = self._stage_path(batch_id, attempt)
             new_rows, extras = build(self, touched)
             self.with_bucket(new_rows).select(*self.schema.fieldNames(), BUCKET).write.partitionBy(BUCKET).parquet(
                 f"{stage}/data"
             )
             for name, df in extras.items():
                 df.write.parquet(f"{stage}/{name}")
-            # The marker is written last: it names the attempt and its buckets.
-            marker = [(attempt, b) for b in touched] or [(attempt, None)]
-            self.spark.createDataFrame(marker, "attempt string, touched int").coalesce(1).write.json(
-                self._ready_path(batch_id)
+            # Written last: names the attempt, its buckets and the state it was built on.
+            marker = [(attempt, b, based_on) for b in touched] or [(attempt, None, based_on)]
+            self.spark.createDataFrame(marker, _READY_SCHEMA).coalesce(1).write.json(
+                f"{self._ready_path(batch_id)}/try={attempt}"
             )
         else:
-            attempt, touched = staged_batch
-        stage = f"{self.location}/staging/batch={batch_id}/attempt={attempt}"
-        staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/data")
+            attempt, touched = staged
+        stage = self._stage_path(batch_id, attempt)
         if touched:
             # Every touched key keeps at least one row, so every touched
             # bucket appears in the staged rows and is replaced as a whole.
             (
-                staged.write.mode("overwrite")
+                self.spark.read.schema(self._stored_schema())
+                .parquet(f"{stage}/data")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)
                 .parquet(self.data_path)
@@ -140,3 +177,7 @@ class KeyedTable:
         for name, target in (side_outputs or {}).items():
             extra = self.spark.read.parquet(f"{stage}/{name}").withColumn("batch", F.lit(batch_id))
             extra.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
+        self.spark.createDataFrame([(batch_id, attempt)], "applied long, attempt string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(self._published_path(batch_id))
+        return stage
