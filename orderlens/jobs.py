@@ -113,6 +113,10 @@ def employee_monthly_revenue_trend(spark, root):
     return employees.employee_monthly_revenue_trend(_fact(spark, root))
 
 
+def revenue_by_employee_tenure(spark, root):
+    return employees.revenue_by_employee_tenure(_fact(spark, root), _tables(spark, root))
+
+
 def employee_top_products(spark, root):
     return employees.employee_top_products(_fact(spark, root))
 
@@ -212,6 +216,10 @@ def shipping_duration_monthly(spark, root):
     return shipping.shipping_duration_monthly(_tables(spark, root))
 
 
+def shipping_on_time_by_region(spark, root):
+    return shipping.shipping_on_time_by_region(_tables(spark, root))
+
+
 def top_cities_by_orders(spark, root):
     return shipping.top_cities_by_orders(_fact(spark, root))
 

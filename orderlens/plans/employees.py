@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import days_between, gross_value, month_text, ratio, round_half_away
 from orderlens.operators.durations import duration_stats
+from orderlens.operators.lookup import bounded_broadcast
 from orderlens.operators.periods import latest, period_over_period
 from orderlens.operators.ranking import top_n, top_n_per_group
 from orderlens.operators.shares import share_of_total
 from orderlens.plans.common import asc, desc, typed
 from orderlens.plans.fact import FACT_WITH_SQL
+from orderlens.sources.tables import SalesTables
 
 EMPLOYEE = ["employees_id", "full_name_emp"]
 
@@ -403,3 +405,40 @@ EMPLOYEE_TOP_PRODUCTS_SQL = FACT_WITH_SQL + """
 SELECT * FROM g
 QUALIFY row_number() OVER (PARTITION BY employees_id ORDER BY total_revenue DESC NULLS LAST, product_id) <= 3
 """
+
+
+def revenue_by_employee_tenure(fact: DataFrame, t: SalesTables) -> DataFrame:
+    """Revenue, profit, distinct orders and salespeople by whole years of tenure at the order date.
+
+    Tenure is the number of completed years from the salesperson's hire date
+    to the order date (negative if the order predates the hire); orders of
+    unknown salespeople form the NULL tenure group.  The employee table is
+    looked up behind a size check.
+    """
+    hires = t.employees.select(F.col("employee_id").alias("employees_id"), "hire_date")
+    tenure = F.floor(F.months_between(F.col("order_date"), F.col("hire_date")) / F.lit(12)).cast("int")
+    out = (
+        fact.join(bounded_broadcast(hires), "employees_id", "left")
+        .groupBy(tenure.alias("tenure_years"))
+        .agg(
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("profit").alias("total_profit"),
+            F.count_distinct("order_id").alias("total_orders"),
+        )
+        .orderBy(F.col("tenure_years").asc_nulls_last())
+    )
+    return typed(
+        out,
+        [("tenure_years", "int"), ("total_revenue", "decimal(38,4)"), ("total_profit", "bigint"), ("total_orders", "bigint")],
+    )
+
+
+REVENUE_BY_EMPLOYEE_TENURE_SQL = FACT_WITH_SQL + """
+SELECT CAST(floor((date_diff('month', e.hire_date, f.order_date)
+                   - CASE WHEN day(f.order_date) < day(e.hire_date)
+                               AND f.order_date <> last_day(f.order_date) THEN 1 ELSE 0 END) / 12) AS INTEGER) AS tenure_years,
+       CAST(sum(f.revenue) AS DECIMAL(38,4)) AS total_revenue, CAST(sum(f.profit) AS BIGINT) AS total_profit,
+       count(DISTINCT f.order_id) AS total_orders
+FROM sales_fact f LEFT JOIN employees e ON f.employees_id = e.employee_id
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -168,3 +168,57 @@ TOP_CITIES_PER_REGION_SQL = "WITH current_orders AS (" + CURRENT_ORDERS_SQL + ""
 SELECT * FROM g
 QUALIFY row_number() OVER (PARTITION BY region ORDER BY total_orders DESC, ship_city ASC NULLS LAST, ship_country ASC NULLS LAST) <= 3
 """
+
+
+def shipping_on_time_by_region(t: SalesTables, days: int = 7) -> DataFrame:
+    """Per sales region (NULL shown as Other) and order month: shipped orders and on-time share.
+
+    Current orders only.  An order is on time when it shipped within ``days``
+    calendar days of its order date (a shipment recorded before the order
+    counts as on time); ``on_time_rate`` is on-time / shipped as a double,
+    NULL when nothing shipped.
+    """
+    regions = t.country_regions.select(F.col("country").alias("ship_country"), "region")
+    orders = current_orders(t.sales_orders, ["order_date", "shipped_date", "ship_country"]).join(
+        bounded_broadcast(regions), "ship_country", "left"
+    )
+    shipped = F.col("shipped_date").isNotNull()
+    out = (
+        orders.groupBy("region", month_text("order_date").alias("ordermonth"))
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count("shipped_date").alias("shipped_orders"),
+            F.sum(F.when(shipped & (_days() <= F.lit(days)), F.lit(1)).otherwise(F.lit(0))).alias("on_time_orders"),
+        )
+        .select(
+            region_label().alias("region"),
+            "ordermonth",
+            "total_orders",
+            "shipped_orders",
+            "on_time_orders",
+            ratio("on_time_orders", "shipped_orders").alias("on_time_rate"),
+        )
+        .orderBy("region", "ordermonth")
+    )
+    return typed(
+        out,
+        [
+            ("region", "string"),
+            ("ordermonth", "string"),
+            ("total_orders", "bigint"),
+            ("shipped_orders", "bigint"),
+            ("on_time_orders", "bigint"),
+            ("on_time_rate", "double"),
+        ],
+    )
+
+
+SHIPPING_ON_TIME_BY_REGION_SQL = "WITH current_orders AS (" + CURRENT_ORDERS_SQL + """)
+SELECT coalesce(r.region, 'Other') AS region, strftime(o.order_date, '%Y-%m') AS ordermonth, count(*) AS total_orders,
+       count(o.shipped_date) AS shipped_orders,
+       CAST(sum(CASE WHEN o.shipped_date IS NOT NULL AND o.shipped_date - o.order_date <= 7 THEN 1 ELSE 0 END) AS BIGINT) AS on_time_orders,
+       CAST(sum(CASE WHEN o.shipped_date IS NOT NULL AND o.shipped_date - o.order_date <= 7 THEN 1 ELSE 0 END) AS DOUBLE)
+         / nullif(count(o.shipped_date), 0) AS on_time_rate
+FROM current_orders o LEFT JOIN country_regions r ON o.ship_country = r.country
+GROUP BY r.region, 2 ORDER BY 1, 2
+"""

@@ -82,6 +82,8 @@ CASES = {
     "category_share_by_region": (jobs.category_share_by_region, revenue.CATEGORY_SHARE_BY_REGION_SQL),
     "price_realization_by_category": (jobs.price_realization_by_category, products.PRICE_REALIZATION_BY_CATEGORY_SQL),
     "discontinued_product_sales": (jobs.discontinued_product_sales, products.DISCONTINUED_PRODUCT_SALES_SQL),
+    "shipping_on_time_by_region": (jobs.shipping_on_time_by_region, shipping.SHIPPING_ON_TIME_BY_REGION_SQL),
+    "revenue_by_employee_tenure": (jobs.revenue_by_employee_tenure, employees.REVENUE_BY_EMPLOYEE_TENURE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
