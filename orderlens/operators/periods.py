@@ -20,6 +20,30 @@ def latest(df: DataFrame, column: str) -> Column:
     return df.agg(F.max(column)).scalar()
 
 
+def anchored(df: DataFrame, date: str = "order_date", as_of=None) -> tuple[DataFrame, Column]:
+    """The rows a dated report sees and its anchor date.
+
+    Without ``as_of`` the anchor is the latest ``date`` in ``df`` (a scalar
+    subquery) and every row counts.  With ``as_of`` (a date) the report is
+    run as of that day: the anchor is ``as_of`` and later rows are left out.
+    """
+    if as_of is None:
+        return df, latest(df, date)
+    anchor = F.lit(as_of).cast("date")
+    return df.where(F.col(date) <= anchor), anchor
+
+
+def since(date: str, cutoff: Column, year: str | None = "year") -> Column:
+    """Rows dated on or after ``cutoff``.
+
+    With ``year`` (a column holding the year of ``date``) the same bound is
+    also stated on the year, so a table partitioned by year skips the
+    partitions before the cutoff.
+    """
+    cond = F.col(date) >= cutoff
+    return cond & (F.col(year) >= F.year(cutoff)) if year else cond
+
+
 def months_back_cutoff(anchor: Column, months: int) -> Column:
     """``anchor`` moved back ``months`` calendar months.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import days_between, gross_value, month_text, ratio, round_half_away
 from orderlens.operators.durations import duration_stats
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.operators.periods import latest, period_over_period
+from orderlens.operators.periods import anchored, period_over_period
 from orderlens.operators.ranking import top_n, top_n_per_group
 from orderlens.operators.shares import share_of_total
 from orderlens.plans.common import asc, desc, typed
@@ -169,10 +169,11 @@ KPI_COLUMNS = [
 ]
 
 
-def _kpi(fact: DataFrame, limit_current_year: bool, own_divisors: bool) -> DataFrame:
-    # Years before the latest order year; the anchor is a scalar subquery
-    # projected once per row so the aggregate itself stays deterministic.
-    aged = fact.withColumn("__age", latest(fact, "year") - F.col("year"))
+def _kpi(fact: DataFrame, limit_current_year: bool, own_divisors: bool, as_of=None) -> DataFrame:
+    # Years before the anchor year; the anchor is projected once per row so
+    # the aggregate itself stays deterministic.
+    fact, anchor = anchored(fact, as_of=as_of)
+    aged = fact.withColumn("__age", F.year(anchor) - F.col("year"))
     shipped = F.col("shipped_date").isNotNull()
     zero = F.lit(0).cast("decimal(38,4)")
 
@@ -208,18 +209,19 @@ def _kpi(fact: DataFrame, limit_current_year: bool, own_divisors: bool) -> DataF
     return typed(out, KPI_COLUMNS)
 
 
-def employee_kpi(fact: DataFrame) -> DataFrame:
+def employee_kpi(fact: DataFrame, as_of=None) -> DataFrame:
     """Salesperson KPI: shipped revenue over all years and for Y-1 and Y-2.
 
-    Y is the latest order year.  All three ratios divide the all-years value
-    by the company totals of all years, Y-1 and Y-2 respectively.
+    Y is the latest order year (or the year of ``as_of``).  All three ratios
+    divide the all-years value by the company totals of all years, Y-1 and
+    Y-2 respectively.
     """
-    return _kpi(fact, limit_current_year=False, own_divisors=False)
+    return _kpi(fact, limit_current_year=False, own_divisors=False, as_of=as_of)
 
 
-def employee_kpi_by_year(fact: DataFrame) -> DataFrame:
+def employee_kpi_by_year(fact: DataFrame, as_of=None) -> DataFrame:
     """Salesperson KPI with the current column limited to Y and each ratio over its own year."""
-    return _kpi(fact, limit_current_year=True, own_divisors=True)
+    return _kpi(fact, limit_current_year=True, own_divisors=True, as_of=as_of)
 
 
 def employee_shipping_times(fact: DataFrame) -> DataFrame:

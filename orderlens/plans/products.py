@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import gross_value, net_value, ratio, relative_change, truncate_to_long
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.operators.periods import latest, months_back_cutoff, relative_period_pivot
+from orderlens.operators.periods import anchored, months_back_cutoff, relative_period_pivot, since
 from orderlens.operators.ranking import top_n, top_n_per_group
 from orderlens.operators.shares import share_of_total
 from orderlens.plans.common import asc, desc, typed
@@ -41,11 +41,12 @@ def top_products_per_category(fact: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
-def recent_top_products_per_category(fact: DataFrame, n: int = 3, months: int = 6) -> DataFrame:
+def recent_top_products_per_category(fact: DataFrame, n: int = 3, months: int = 6, as_of=None) -> DataFrame:
     """Top ``n`` product names per category over orders since the latest order date minus ``months``."""
-    cutoff = months_back_cutoff(latest(fact, "order_date"), months)
+    fact, anchor = anchored(fact, as_of=as_of)
+    cutoff = months_back_cutoff(anchor, months)
     grouped = (
-        fact.where(F.col("order_date") >= cutoff)
+        fact.where(since("order_date", cutoff))
         .groupBy("category_name", "product_name")
         .agg(F.sum("revenue").alias("total_revenue"))
     )
@@ -99,10 +100,11 @@ def _month_columns(prefix: str = "month_ago_", months: int = TRAILING_MONTHS):
     return [(f"{prefix}{k}", "decimal(38,4)") for k in range(1, months + 1)]
 
 
-def product_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+def product_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS, as_of=None) -> DataFrame:
     """Per product id and name: all-time revenue and revenue in each of the ``months`` months
     before the month of the latest order (the anchor is taken before filtering)."""
-    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
+    fact, anchor = anchored(fact, as_of=as_of)
+    fact = fact.withColumn("__anchor", anchor)
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
         F.col("order_date"), F.col("revenue"), F.col("__anchor"), range(1, months + 1), "month", "month_ago_{k}",
@@ -117,10 +119,11 @@ def product_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> D
     return typed(grouped, [("product_name", "string"), ("total_revenue", "decimal(38,4)"), *_month_columns(months=months)])
 
 
-def category_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+def category_trailing_months(fact: DataFrame, months: int = TRAILING_MONTHS, as_of=None) -> DataFrame:
     """Per category: all-time revenue and revenue in each of the ``months`` months before the
     latest order's month, 0 when the category has no valued row in a month."""
-    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
+    fact, anchor = anchored(fact, as_of=as_of)
+    fact = fact.withColumn("__anchor", anchor)
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
         F.col("order_date"), F.col("revenue"), F.col("__anchor"), range(1, months + 1), "month", "month_ago_{k}",
@@ -178,9 +181,10 @@ def unsold_products(t: SalesTables) -> DataFrame:
     )
 
 
-def product_year_over_year(fact: DataFrame) -> DataFrame:
+def product_year_over_year(fact: DataFrame, as_of=None) -> DataFrame:
     """Per product: revenue in the latest order year Y and in Y-1 and Y-2 (0 when absent)."""
-    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
+    fact, anchor = anchored(fact, as_of=as_of)
+    fact = fact.withColumn("__anchor", anchor)
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
         F.col("order_date"), F.col("revenue"), F.col("__anchor"), (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero
@@ -326,16 +330,17 @@ def price_realization_by_category(fact: DataFrame, t: SalesTables) -> DataFrame:
     )
 
 
-def discontinued_product_sales(fact: DataFrame, t: SalesTables, months: int = 6) -> DataFrame:
+def discontinued_product_sales(fact: DataFrame, t: SalesTables, months: int = 6, as_of=None) -> DataFrame:
     """Discontinued catalog products still sold since the latest order date minus ``months``.
 
     One row per discontinued product with at least one fact row in the
     window: its revenue, distinct orders and last order date there.
     """
-    cutoff = months_back_cutoff(latest(fact, "order_date"), months)
+    fact, anchor = anchored(fact, as_of=as_of)
+    cutoff = months_back_cutoff(anchor, months)
     discontinued = t.products.where(F.col("discontinued")).select("product_id")
     out = (
-        fact.where(F.col("order_date") >= cutoff)
+        fact.where(since("order_date", cutoff))
         .join(bounded_broadcast(discontinued, 200_000), "product_id", "left_semi")
         .groupBy("product_id", "product_name")
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import month_text
-from orderlens.operators.periods import latest, months_back_cutoff, period_over_period, relative_period_pivot
+from orderlens.operators.periods import anchored, months_back_cutoff, period_over_period, relative_period_pivot, since
 from orderlens.plans.common import region_label, typed
 from orderlens.plans.fact import FACT_WITH_SQL
 
@@ -97,11 +97,12 @@ def yearly_revenue_growth_by_region(fact: DataFrame) -> DataFrame:
     )
 
 
-def trailing_revenue_by_region(fact: DataFrame, months: int = 6) -> DataFrame:
+def trailing_revenue_by_region(fact: DataFrame, months: int = 6, as_of=None) -> DataFrame:
     """Revenue, profit and distinct orders per region since the latest order date minus ``months``."""
-    cutoff = months_back_cutoff(latest(fact, "order_date"), months)
+    fact, anchor = anchored(fact, as_of=as_of)
+    cutoff = months_back_cutoff(anchor, months)
     out = (
-        fact.where(F.col("order_date") >= cutoff)
+        fact.where(since("order_date", cutoff))
         .groupBy("region")
         .agg(
             F.sum("revenue").alias("total_revenue"),
@@ -115,9 +116,10 @@ def trailing_revenue_by_region(fact: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
-def country_year_revenue_pivot(fact: DataFrame) -> DataFrame:
+def country_year_revenue_pivot(fact: DataFrame, as_of=None) -> DataFrame:
     """Per destination country: all-time revenue and revenue in Y, Y-1 and Y-2 (0 when absent)."""
-    fact = fact.withColumn("__anchor", latest(fact, "order_date"))
+    fact, anchor = anchored(fact, as_of=as_of)
+    fact = fact.withColumn("__anchor", anchor)
     zero = F.lit(0).cast("decimal(38,4)")
     pivots = relative_period_pivot(
         F.col("order_date"), F.col("revenue"), F.col("__anchor"), (0, 1, 2), "year", "rev_year_{k}", zero_when_empty=True, zero=zero

@@ -1,9 +1,10 @@
 """A session-scoped handle on one set of source tables and its derived facts.
 
 Many reports read the same fact.  A :class:`Workspace` builds it once and
-cuts its lineage: the fact is written as Parquet to the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``) and read back, so every report
-scans only the columns it needs, and a lost executor never forces the
+cuts its lineage: the fact is written as Parquet, partitioned by order year,
+to the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and read
+back, so every report scans only the columns (and, for dated windows, the
+years) it needs, and a lost executor never forces the
 seven-table join to be recomputed.  When the session names no shared folder
 the fact is persisted instead (memory and disk, rebuilt from lineage if an
 executor is lost).
@@ -23,17 +24,21 @@ from orderlens.plans.fact import current_orders, sales_fact, sales_fact_product_
 from orderlens.sources.tables import SalesTables, load_tables
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
-    Falls back to ``persist`` when no shared folder is configured.
+    ``partition_by`` lays the copy out in one folder per value, so filters on
+    those columns skip whole folders.  Falls back to ``persist`` when no
+    shared folder is configured.
     """
     root = shared_dir(spark)
     if not root:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/orderlens-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    # Partition columns come back last; restore the original column order.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class Workspace:
@@ -50,7 +55,9 @@ class Workspace:
         return cls(spark, load_tables(spark, root), **kwargs)
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(self.spark, df, name) if self.materialize_facts else df
+        # Facts are stored by order year: reports over trailing windows then
+        # read only the years they need.
+        return materialize(self.spark, df, name, ["year"]) if self.materialize_facts else df
 
     @cached_property
     def current_orders(self) -> DataFrame:

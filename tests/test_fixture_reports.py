@@ -160,3 +160,13 @@ def test_empty_tables_give_one_total_row(spark, tables):
     assert [tuple(r) for r in revenue.revenue_profit_total(f).collect()] == [(None, None)]
     assert revenue.revenue_by_year(f).count() == 0
     assert tuple(shipping.shipping_overall(empty).first()) == (None, None, None)
+
+
+def test_reports_as_of_a_past_day(sales):
+    rows = {(r.product_name, r.total_revenue): r for r in products.product_trailing_months(sales, as_of=date(2023, 3, 15)).collect()}
+    # Order 6 (2023-08-31) is after the day and left out; February is one month back.
+    assert rows[("Tea", D("80"))].month_ago_1 == D("50")
+    assert rows[("Tea", D("47"))].month_ago_1 == D("7")
+    kpi = {r.emp_name: r for r in employees.employee_kpi_by_year(sales, as_of=date(2022, 12, 31)).collect()}
+    assert kpi["Bo "].rev_curr_year == D("50")
+    assert kpi["Bo "].rev_1yr_ago == D("0")
