@@ -16,9 +16,12 @@ five columns *before* joining anything:
    product that dominates the lines.
 3. Current orders (latest ``updated_at`` per ``order_id``) are enriched with
    the small employee, region and supplier dimensions, each broadcast only
-   after a bounded row-count check, and inner-joined to the line groups on
-   ``order_id``; an inner join lets a hot order be split on either side.
-4. Orders with no line are added by an anti join against the line groups.
+   after a bounded row-count check, and left-joined to the line groups on
+   ``order_id``, which keeps orders without lines.  Both sides are scanned
+   and shuffled once.  The order side holds one row per key, so even an
+   order with a large share of all distinct lines only makes the join
+   buffer (and spill) that order's line groups in one task; repeated line
+   rows never reach the join because step 1 has already merged them.
 
 Revenue is the exact sum of price x quantity; profit is the exact sum of
 price x quantity x (1 - discount) truncated toward zero once per fact row.
@@ -128,10 +131,7 @@ def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_row
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
     priced = groups.join(bounded_broadcast(products, product_broadcast_rows), "product_id", "left")
-    orders = _orders_enriched(t)
-    matched = priced.join(orders, "order_id", "inner")
-    lineless = orders.join(groups.select("order_id"), "order_id", "left_anti")
-    rows = matched.unionByName(lineless, allowMissingColumns=True)
+    rows = _orders_enriched(t).join(priced, "order_id", "left")
     supplier = F.col("product_supplier_name") if supplier_through_product else F.col("supplier_name")
     return rows.select(
         F.year("order_date").cast("int").alias("year"),
