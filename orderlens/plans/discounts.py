@@ -30,7 +30,9 @@ def discount_impact(t: SalesTables, low="0.2", medium="0.5") -> DataFrame:
     products = t.products.select("product_id", "category_id")
     lines = t.order_details.select("product_id", "order_id", "unit_price", "quantity", "discount")
     categories = t.categories.select("category_id", "category_name")
-    rows = preserving_join(products, lines, "product_id").join(bounded_broadcast(categories), "category_id", "left")
+    rows = preserving_join(products, lines, "product_id", broadcast_one_rows=200_000).join(
+        bounded_broadcast(categories), "category_id", "left"
+    )
     out = (
         rows.groupBy(F.col("category_name").alias("category"), discount_level(F.col("discount"), low, medium).alias("discount_level"))
         .agg(
