@@ -1,15 +1,19 @@
 """Monthly gross revenue kept current while order lines stream in.
 
-The line stream is joined to the current version of each order (for its
-order date) and aggregated per order month.  Aggregation state is one row
-per month, so no watermark is needed and no late line is dropped; the
-stream's checkpoint holds that state, so a restart neither loses nor
-recounts lines.  Each trigger rewrites the small result table.
+Each micro-batch of lines is joined to the current version of only the
+orders it mentions (a semi join of the order versions with the batch's order
+ids, then the latest version per order) and reduced to one row per order
+month.  That per-batch delta is stored as its own partition, so replaying a
+batch after a restart replaces its delta instead of adding it twice, and no
+line is dropped for arriving late.  After each batch the small result table
+(one row per month) is rebuilt from the deltas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,35 +21,62 @@ from orderlens.functions.measures import gross_value, month_text
 from orderlens.plans.common import typed
 from orderlens.plans.fact import current_orders
 
+RESULT_COLUMNS = [("ordermonth", "string"), ("revenue", "decimal(38,4)"), ("lines", "bigint")]
 
-def monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order month: gross value and line rows of lines of known orders.
 
-    ``lines`` may be streaming; ``orders`` holds order versions (static).
-    """
-    months = current_orders(orders, ["order_date"]).select("order_id", month_text("order_date").alias("ordermonth"))
+def monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order month: gross value and line rows of the lines of known orders (batch form)."""
+    touched = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    versions = orders.join(touched, "order_id", "left_semi")
+    months = current_orders(versions, ["order_date"]).select("order_id", month_text("order_date").alias("ordermonth"))
     out = (
         lines.join(months, "order_id", "inner")
         .groupBy("ordermonth")
         .agg(F.sum(gross_value()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
-    return typed(out, [("ordermonth", "string"), ("revenue", "decimal(38,4)"), ("lines", "bigint")])
+    return typed(out, RESULT_COLUMNS)
+
+
+def monthly_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
+    """The monthly result: the sum of all stored per-batch deltas."""
+    try:
+        stored = spark.read.parquet(deltas)
+    except AnalysisException:
+        return spark.createDataFrame([], "ordermonth string, revenue decimal(38,4), lines bigint")
+    out = stored.groupBy("ordermonth").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+    return typed(out, RESULT_COLUMNS)
+
+
+def apply_line_batch(lines: DataFrame, orders: DataFrame, deltas: str, result: str, batch_id: int) -> None:
+    """Store the delta of one micro-batch (replacing any earlier attempt) and rebuild the result."""
+    spark = lines.sparkSession
+    batch = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            monthly_revenue(batch, orders)
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(deltas)
+        )
+    finally:
+        batch.unpersist()
+    monthly_from_deltas(spark, deltas).write.mode("overwrite").parquet(result)
 
 
 def start_monthly_revenue_stream(
     lines: DataFrame, orders: DataFrame, result: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the stream; after every trigger ``result`` holds the complete monthly table."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(result)
+    """Start the stream; after every trigger ``result`` holds the complete monthly table.
 
-    writer = (
-        monthly_revenue(lines, orders)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    ``lines`` is a streaming DataFrame of order lines and ``orders`` the order
+    versions (static).  Per-batch deltas are kept next to the checkpoint.
+    """
+    deltas = f"{checkpoint.rstrip('/')}-deltas"
+    writer = lines.writeStream.foreachBatch(
+        lambda df, batch_id: apply_line_batch(df, orders, deltas, result, batch_id)
+    ).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
