@@ -89,3 +89,14 @@ def test_month_cutoff_clamps_and_pivot(spark):
     anchor = df.agg(F.max("d")).scalar()
     cols = relative_period_pivot(F.col("d"), F.col("v"), anchor, (1, 2, 6), "month", "m{k}", zero=F.lit(D("0")))
     assert tuple(df.agg(*cols).first()) == (D("2"), D("4"), D("8"))
+
+
+def test_operators_on_empty_input(spark):
+    empty = _scores(spark).limit(0)
+    assert top_n(empty, [F.col("value").desc()], 3).count() == 0
+    assert top_n_per_group(empty, ["site"], [F.col("value").desc()], 1).count() == 0
+    assert share_of_total(empty, "value", ["site"]).count() == 0
+    assert latest_version(empty, "site", "value").count() == 0
+    assert period_over_period(empty, "sensor", "value", lags=(1, 2), keys=["site"]).count() == 0
+    row = empty.agg(*duration_stats(F.col("sensor"))).first()
+    assert tuple(row) == (None, None, None)
