@@ -2,7 +2,7 @@
 and late-arrival monitoring.
 
 Validation keeps every input row: each failing row goes to a quarantine
-output with the first rule it breaks, and the rest pass on.  Reference checks
+output with the first rule it breaks, and the rest pass on.  Referential checks
 are joins against distinct key sets (partially aggregated, so a hot key
 costs one row per task) rather than per-row lookups.
 """
