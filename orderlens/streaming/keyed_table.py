@@ -94,21 +94,21 @@ class KeyedTable:
     def _stage_path(self, batch_id: int, attempt: str) -> str:
         return f"{self.location}/staging/batch={batch_id}/try={attempt}"
 
-    def published_attempt(self, batch_id: int) -> str | None:
-        """The staging attempt that batch ``batch_id`` was published from, if any."""
+    def published(self) -> dict[int, str]:
+        """Published batch ids and the staging attempt each was published from."""
         try:
-            row = self.spark.read.schema("attempt string").json(self._published_path(batch_id)).first()
+            rows = self.spark.read.schema("applied long, attempt string").json(self._published_path()).collect()
         except AnalysisException:
-            return None
-        return row["attempt"] if row else None
+            return {}
+        return {int(r["applied"]): r["attempt"] for r in rows if r["applied"] is not None}
+
+    def published_attempt(self, batch_id: int) -> str | None:
+        """The staging attempt that batch ``batch_id`` was published from, if any."""
+        return self.published().get(batch_id)
 
     def last_published(self) -> int:
         """Greatest published batch id, or -1."""
-        try:
-            row = self.spark.read.schema("applied long").json(self._published_path()).agg(F.max("applied")).first()
-        except AnalysisException:
-            return -1
-        return -1 if row is None or row[0] is None else int(row[0])
+        return max(self.published(), default=-1)
 
     def _valid_stage(self, batch_id: int, based_on: int) -> tuple[str, list[int]] | None:
         try:
@@ -140,10 +140,10 @@ class KeyedTable:
         and then written to ``side_outputs[name]`` as partition
         ``batch=<batch_id>`` (replacing only that partition).
         """
-        done = self.published_attempt(batch_id)
-        if done is not None:
-            return self._stage_path(batch_id, done)
-        based_on = self.last_published()
+        published = self.published()
+        if batch_id in published:
+            return self._stage_path(batch_id, published[batch_id])
+        based_on = max(published, default=-1)
         staged = self._valid_stage(batch_id, based_on)
         if staged is None:
             touched = self.touched_buckets(keys)
