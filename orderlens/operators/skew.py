@@ -1,0 +1,64 @@
+"""Finding and splitting off keys that dominate a join.
+
+A key holding a large share of one join side sends all of its rows to one
+task.  When the other side has one row per key, the dominant keys' rows on
+that side are few (at most one per hot key), so they can be broadcast to the
+dominant rows wherever those rows already are, while every other key takes
+the ordinary shuffle join.  Which keys count as hot only changes how rows
+are joined, never which rows come out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SHARE = 0.01
+DEFAULT_SAMPLE_ROWS = 200_000
+DEFAULT_MIN_HITS = 20
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    share: float = DEFAULT_SHARE,
+    sample_rows: int = DEFAULT_SAMPLE_ROWS,
+    min_hits: int = DEFAULT_MIN_HITS,
+    seed: int = 17,
+) -> list:
+    """Non-NULL keys holding at least ``share`` of ``df``'s rows.
+
+    Counts are taken on a Bernoulli sample of about ``sample_rows`` rows of
+    the key column alone, so the cost is one narrow scan.  At most
+    ``sample_rows / min_hits`` candidate rows reach the driver and at most
+    ``1 / share`` keys are returned.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(withReplacement=False, fraction=fraction, seed=seed)
+    expected = total * fraction
+    floor = max(min_hits, int(share * expected))
+    candidates = keys.groupBy(key).count().where(F.col("count") >= F.lit(floor)).collect()
+    return sorted(r[0] for r in candidates if r[1] >= share * expected)
+
+
+def left_join_split_hot(one: DataFrame, many: DataFrame, key: str, hot: list) -> DataFrame:
+    """``one LEFT JOIN many ON key`` for ``one`` unique per key, with ``hot`` keys split off.
+
+    Rows of ``one`` with a hot key (at most ``len(hot)`` rows) are broadcast
+    into an inner join with the hot rows of ``many``, which stay where they
+    are; all other keys take the ordinary left join.  Every hot key must have
+    rows in ``many`` (true when the keys were found on ``many`` or on the
+    data it is built from); the result then equals the plain left join.
+    """
+    if not hot:
+        return one.join(many, key, "left")
+    is_hot = F.col(key).isin(hot)
+    not_hot = F.col(key).isNull() | ~is_hot
+    cold = one.where(not_hot).join(many.where(not_hot), key, "left")
+    hot_rows = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, "inner")
+    return cold.unionByName(hot_rows)

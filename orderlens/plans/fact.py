@@ -18,10 +18,12 @@ five columns *before* joining anything:
    the small employee, region and supplier dimensions, each broadcast only
    after a bounded row-count check, and left-joined to the line groups on
    ``order_id``, which keeps orders without lines.  Both sides are scanned
-   and shuffled once.  The order side holds one row per key, so even an
-   order with a large share of all distinct lines only makes the join
-   buffer (and spill) that order's line groups in one task; repeated line
-   rows never reach the join because step 1 has already merged them.
+   and shuffled once.  Orders holding at least 1 % of all line rows are
+   found first on a bounded sample of the order-id column; when there are
+   any, their few order rows are broadcast to their line groups (which stay
+   spread over all tasks) and only the other orders take the shuffle join,
+   so no task receives a dominant order.  Repeated line rows never reach the
+   join because step 1 has already merged them.
 
 Revenue is the exact sum of price x quantity; profit is the exact sum of
 price x quantity x (1 - discount) truncated toward zero once per fact row.
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import full_name, gross_value, net_value, truncate_to_long
 from orderlens.operators.latest import latest_version
 from orderlens.operators.lookup import bounded_broadcast
+from orderlens.operators.skew import hot_keys, left_join_split_hot
 from orderlens.sources.tables import SalesTables
 
 # Largest catalog (rows) that is broadcast to the line groups; a larger one
@@ -127,11 +130,12 @@ def _products_enriched(t: SalesTables, supplier_through_product: bool) -> DataFr
     return enriched.select(*cols)
 
 
-def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int) -> DataFrame:
+def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int, split_hot_orders: bool) -> DataFrame:
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
     priced = groups.join(bounded_broadcast(products, product_broadcast_rows), "product_id", "left")
-    rows = _orders_enriched(t).join(priced, "order_id", "left")
+    hot = hot_keys(t.order_details, "order_id") if split_hot_orders else []
+    rows = left_join_split_hot(_orders_enriched(t), priced, "order_id", hot)
     supplier = F.col("product_supplier_name") if supplier_through_product else F.col("supplier_name")
     return rows.select(
         F.year("order_date").cast("int").alias("year"),
@@ -155,14 +159,22 @@ def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_row
     )
 
 
-def sales_fact(t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS) -> DataFrame:
-    """The sales fact with the supplier looked up by the order's shipper number."""
-    return _build(t, False, product_broadcast_rows)
+def sales_fact(
+    t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS, split_hot_orders: bool = True
+) -> DataFrame:
+    """The sales fact with the supplier looked up by the order's shipper number.
+
+    ``split_hot_orders`` first looks for orders holding at least 1 % of all
+    line rows (on a bounded sample) and joins those apart; see step 3.
+    """
+    return _build(t, False, product_broadcast_rows, split_hot_orders)
 
 
-def sales_fact_product_supplier(t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS) -> DataFrame:
+def sales_fact_product_supplier(
+    t: SalesTables, product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS, split_hot_orders: bool = True
+) -> DataFrame:
     """The sales fact with each line's supplier looked up through its product."""
-    return _build(t, True, product_broadcast_rows)
+    return _build(t, True, product_broadcast_rows, split_hot_orders)
 
 
 # DuckDB statement of the same fact over views named like the source tables;

@@ -100,3 +100,19 @@ def test_operators_on_empty_input(spark):
     assert period_over_period(empty, "sensor", "value", lags=(1, 2), keys=["site"]).count() == 0
     row = empty.agg(*duration_stats(F.col("sensor"))).first()
     assert tuple(row) == (None, None, None)
+
+
+def test_hot_key_split_equals_plain_left_join(spark):
+    from orderlens.operators import hot_keys, left_join_split_hot
+
+    # Made-up parent and child rows: key 1 dominates the children; key 4 has no
+    # children; key 9 has children but no parent.
+    parents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k int, name string")
+    children = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(2, 1), (3, 1), (3, 2), (9, 1), (None, 5)], "k int, v int"
+    )
+    hot = hot_keys(children, "k", share=0.5)
+    assert hot == [1]
+    split = left_join_split_hot(parents, children, "k", hot)
+    plain = parents.join(children, "k", "left")
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

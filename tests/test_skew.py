@@ -15,6 +15,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from orderlens.operators.skew import hot_keys
 from orderlens.plans import fact, revenue
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import load_tables
@@ -98,6 +99,10 @@ def test_fact_exact_under_skew(spark, skewed_root, skew_settings):
     final_plan = built._jdf.queryExecution().executedPlan().toString()
     # The line groups of the dominant product are split across tasks.
     assert "SortMergeJoin(skew=true)" in final_plan
+    # The order with hundreds of lines and the repeated line's order are
+    # found and joined apart from the rest.
+    assert hot_keys(t.order_details, "order_id") == [7, 11]
+    assert "BroadcastHashJoin [order_id" in final_plan
     expected = duckdb_connection(skewed_root).sql(fact.SALES_FACT_SQL).fetchall()
     assert compare_rows(rows, expected) == []
     totals = revenue.revenue_by_category(built).collect()
