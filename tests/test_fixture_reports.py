@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.plans import discounts, employees, fact, orders, products, revenue, shipping, suppliers, trends
 from tests.fixture import fixture_tables
@@ -170,3 +171,37 @@ def test_reports_as_of_a_past_day(sales):
     kpi = {r.emp_name: r for r in employees.employee_kpi_by_year(sales, as_of=date(2022, 12, 31)).collect()}
     assert kpi["Bo "].rev_curr_year == D("50")
     assert kpi["Bo "].rev_1yr_ago == D("0")
+
+
+def _without_orders(tables, ids):
+    return tables.replace(
+        sales_orders=tables.sales_orders.where(~F.col("order_id").isin(ids)),
+        order_details=tables.order_details.where(~F.col("order_id").isin(ids)),
+    )
+
+
+def test_removing_an_order_turns_the_trend_down(tables):
+    f = fact.sales_fact(_without_orders(tables, [4]))
+    rows = {r.ordermonth: r for r in trends.monthly_revenue_trend(f).collect()}
+    feb = rows["2023-02"]
+    assert (feb.cur_rev, feb.pct_curr_vs_1m, feb.diff_curr_1m) == (7.0, -0.86, "DOWN")
+
+
+def test_no_revenue_two_years_back_gives_null_ratios(tables):
+    f = fact.sales_fact(_without_orders(tables, [1]))
+    assert {r.ratio_2yr_ago for r in employees.employee_kpi(f).collect()} == {None}
+
+
+def test_a_real_other_region_stays_separate(spark, tables):
+    regions = spark.createDataFrame([("France", "Europe"), ("Japan", "Other")], "country string, region string")
+    f = fact.sales_fact(tables.replace(country_regions=regions))
+    labels = [r.region for r in revenue.revenue_by_region(f).collect()]
+    assert sorted(labels) == ["Europe", "Other", "Other"]
+
+
+def test_unknown_salesperson_has_null_id_and_blank_name(spark, tables):
+    orders = tables.sales_orders.withColumn(
+        "employee_id", F.when(F.col("order_id") == 3, F.lit(99)).otherwise(F.col("employee_id"))
+    )
+    row = fact.sales_fact(tables.replace(sales_orders=orders)).where("order_id = 3").first()
+    assert row.employees_id is None and row.full_name_emp == " "
