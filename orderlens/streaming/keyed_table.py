@@ -3,9 +3,11 @@
 Layout under ``location``:
 
 * ``data/bucket=<b>/...``: the rows, partitioned by ``pmod(xxhash64(key), buckets)``.
-* ``staging/batch=<n>/try=<uuid>/...``: the complete new contents of the
-  buckets touched by batch ``n`` (plus any side outputs), written before the
-  table is changed.
+* ``staging/slot=<n mod 2>/...``: the complete new contents of the buckets
+  touched by batch ``n`` (plus any side outputs), written before the table
+  is changed.  Batches alternate between two slots, so staging never holds
+  more than two batches: a slot is overwritten only once the batch staged in
+  it two batches earlier has been published.
 * ``staging/batch=<n>/ready/try=<uuid>``: marks a complete staging, with its
   touched buckets and the last batch published when it was computed.
 * ``published/batch=<n>``: batch ``n`` is in the table.
@@ -20,8 +22,8 @@ the published marker.
 Replaying a published batch does nothing.  Replaying a batch that was staged
 but not published (a stop in between) publishes the staged copy again,
 provided no later batch was published since it was computed; otherwise it is
-staged anew.  A stop during staging leaves no ready marker.  Nothing is
-deleted except by the bucket overwrite itself.
+staged anew.  A stop during staging leaves no ready marker.  Stored data
+is only replaced by the bucket overwrite and by restaging into a slot.
 """
 
 from __future__ import annotations
@@ -91,8 +93,8 @@ class KeyedTable:
     def _ready_path(self, batch_id: int) -> str:
         return f"{self.location}/staging/batch={batch_id}/ready"
 
-    def _stage_path(self, batch_id: int, attempt: str) -> str:
-        return f"{self.location}/staging/batch={batch_id}/try={attempt}"
+    def _stage_path(self, batch_id: int, attempt: str | None = None) -> str:
+        return f"{self.location}/staging/slot={batch_id % 2}"
 
     def published(self) -> dict[int, str]:
         """Published batch ids and the staging attempt each was published from."""
@@ -150,11 +152,11 @@ class KeyedTable:
             attempt = uuid.uuid4().hex
             stage = self._stage_path(batch_id, attempt)
             new_rows, extras = build(self, touched)
-            self.with_bucket(new_rows).select(*self.schema.fieldNames(), BUCKET).write.partitionBy(BUCKET).parquet(
-                f"{stage}/data"
-            )
+            self.with_bucket(new_rows).select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(
+                BUCKET
+            ).parquet(f"{stage}/data")
             for name, df in extras.items():
-                df.write.parquet(f"{stage}/{name}")
+                df.write.mode("overwrite").parquet(f"{stage}/{name}")
             # Written last: names the attempt, its buckets and the state it was built on.
             marker = [(attempt, b, based_on) for b in touched] or [(attempt, None, based_on)]
             self.spark.createDataFrame(marker, _READY_SCHEMA).coalesce(1).write.json(

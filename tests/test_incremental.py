@@ -91,10 +91,10 @@ def test_incremental_fact_survives_a_stop_between_stage_and_publish(spark, monke
             based_on = self.last_published()
             touched = self.touched_buckets(keys)
             rows, extras = build(self, touched)
-            stage = self._stage_path(batch_id, "stopped")
-            self.with_bucket(rows).write.partitionBy(keyed_table.BUCKET).parquet(f"{stage}/data")
+            stage = self._stage_path(batch_id)
+            self.with_bucket(rows).write.mode("overwrite").partitionBy(keyed_table.BUCKET).parquet(f"{stage}/data")
             for name, df in extras.items():
-                df.write.parquet(f"{stage}/{name}")
+                df.write.mode("overwrite").parquet(f"{stage}/{name}")
             marker = [("stopped", b, based_on) for b in touched]
             spark.createDataFrame(marker, "attempt string, touched int, based_on long").write.json(
                 f"{self._ready_path(batch_id)}/try=stopped"
