@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 DEFAULT_SHARE = 0.01
 DEFAULT_SAMPLE_ROWS = 200_000
 DEFAULT_MIN_HITS = 20
+# Below this many rows no key can hold more than one task's usual share of
+# work (a few million rows), so looking for hot keys is skipped.
+DEFAULT_MIN_ROWS = 5_000_000
 
 
 def hot_keys(
@@ -24,6 +27,7 @@ def hot_keys(
     share: float = DEFAULT_SHARE,
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
     min_hits: int = DEFAULT_MIN_HITS,
+    min_rows: int = DEFAULT_MIN_ROWS,
     seed: int = 17,
 ) -> list:
     """Non-NULL keys holding at least ``share`` of ``df``'s rows.
@@ -31,10 +35,11 @@ def hot_keys(
     Counts are taken on a Bernoulli sample of about ``sample_rows`` rows of
     the key column alone, so the cost is one narrow scan.  At most
     ``sample_rows / min_hits`` candidate rows reach the driver and at most
-    ``1 / share`` keys are returned.
+    ``1 / share`` keys are returned.  Tables under ``min_rows`` rows return
+    no keys without sampling.
     """
     total = df.count()
-    if total == 0:
+    if total == 0 or total < min_rows:
         return []
     fraction = min(1.0, sample_rows / total)
     keys = df.select(key).where(F.col(key).isNotNull())

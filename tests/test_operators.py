@@ -111,7 +111,7 @@ def test_hot_key_split_equals_plain_left_join(spark):
     children = spark.createDataFrame(
         [(1, i) for i in range(300)] + [(2, 1), (3, 1), (3, 2), (9, 1), (None, 5)], "k int, v int"
     )
-    hot = hot_keys(children, "k", share=0.5)
+    hot = hot_keys(children, "k", share=0.5, min_rows=0)
     assert hot == [1]
     split = left_join_split_hot(parents, children, "k", hot)
     plain = parents.join(children, "k", "left")

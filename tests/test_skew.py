@@ -94,14 +94,14 @@ def skew_settings(spark):
 
 def test_fact_exact_under_skew(spark, skewed_root, skew_settings):
     t = load_tables(spark, skewed_root)
-    built = fact.sales_fact(t, product_broadcast_rows=0)
+    built = fact.sales_fact(t, product_broadcast_rows=0, hot_min_lines=0)
     rows = built.collect()
     final_plan = built._jdf.queryExecution().executedPlan().toString()
     # The line groups of the dominant product are split across tasks.
     assert "SortMergeJoin(skew=true)" in final_plan
     # The order with hundreds of lines and the repeated line's order are
     # found and joined apart from the rest.
-    assert hot_keys(t.order_details, "order_id") == [7, 11]
+    assert hot_keys(t.order_details, "order_id", min_rows=0) == [7, 11]
     assert "BroadcastHashJoin [order_id" in final_plan
     expected = duckdb_connection(skewed_root).sql(fact.SALES_FACT_SQL).fetchall()
     assert compare_rows(rows, expected) == []
