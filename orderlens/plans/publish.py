@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.config import warehouse_dir
 from orderlens.plans.discounts import discount_impact
@@ -40,11 +41,27 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{report_root(spark, root).rstrip('/')}/{name}"
 
 
-def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` (replacing its rows) and return the stored rows."""
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df``'s columns taken by position and cast to ``schema``'s names and types."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for a table of {len(schema.fields)}")
+    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+
+
+def publish(
+    df: DataFrame, name: str, root: str | None = None, schema: StructType | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Store ``df`` as table ``name`` and return the stored rows.
+
+    ``mode="overwrite"`` replaces the table's rows; ``"append"`` adds to them.
+    With ``schema`` the columns are taken by position and cast to the
+    declared names and types first, so a table keeps its declared layout.
+    """
     spark = df.sparkSession
+    if schema is not None:
+        df = conform(df, schema)
     path = table_location(spark, name, root)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     stored.createOrReplaceTempView(name)
     return stored

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 from orderlens.plans import discounts, employees, products, publish, trends
 from orderlens.workspace import workspace
@@ -47,3 +48,31 @@ def test_refresh_without_arguments_uses_session_settings(spark):
     finally:
         spark.conf.unset(publish.SOURCE_CONF)
         spark.conf.unset(publish.REPORT_ROOT_CONF)
+
+
+def test_publish_with_declared_schema_and_append(spark):
+    from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+
+    root = tempfile.mkdtemp(prefix="orderlens-publish-")
+    declared = StructType(
+        [StructField("cat", StringType()), StructField("orders", LongType()), StructField("amount", DecimalType(18, 2))]
+    )
+    first = spark.createDataFrame([("a", 1, 2.345)], "x string, y int, z double")
+    stored = publish.publish(first, "declared", root, schema=declared)
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in declared]
+    second = spark.createDataFrame([("b", 2, 1.0)], "p string, q int, r double")
+    stored = publish.publish(second, "declared", root, schema=declared, mode="append")
+    assert sorted(map(tuple, stored.collect())) == [("a", 1, Decimal("2.35")), ("b", 2, Decimal("1.00"))]
+
+
+def test_validated_and_quarantined_lines_give_back_every_line(spark):
+    from orderlens.plans import quality
+    from orderlens.sources.tables import load_tables
+
+    t = load_tables(spark, data_dir("odd"))
+    valid = quality.validated_lines(t)
+    rejected = quality.rejected_lines(t).drop("reason")
+    both = valid.unionByName(rejected)
+    original = t.order_details
+    assert both.count() == original.count()
+    assert both.exceptAll(original).count() == 0 and original.exceptAll(both).count() == 0
