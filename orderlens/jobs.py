@@ -89,8 +89,7 @@ def top_employees_by_orders_per_category(spark, root):
 
 
 def employee_category_mix(spark, root):
-    publish.refresh_employee_category_mix(spark, root)
-    return employees.employee_category_mix(_fact(spark, root))
+    return publish.refresh_employee_category_mix(spark, root)
 
 
 def employee_category_profit_mix(spark, root):
