@@ -293,9 +293,12 @@ def approx_top_products(spark, root):
 
 # Data quality.
 def order_line_validation(spark, root):
-    t = _tables(spark, root)
-    publish.publish(quality.validated_lines(t), "validated_order_lines")
-    return publish.publish(quality.rejected_lines(t), "quarantined_order_lines")
+    validated, quarantined = quality.store_line_validation(
+        _tables(spark, root), publish.table_location(spark, "order_line_validation")
+    )
+    validated.createOrReplaceTempView("validated_order_lines")
+    quarantined.createOrReplaceTempView("quarantined_order_lines")
+    return quarantined
 
 
 def order_header_validation(spark, root):

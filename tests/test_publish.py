@@ -70,8 +70,9 @@ def test_validated_and_quarantined_lines_give_back_every_line(spark):
     from orderlens.sources.tables import load_tables
 
     t = load_tables(spark, data_dir("odd"))
-    valid = quality.validated_lines(t)
-    rejected = quality.rejected_lines(t).drop("reason")
+    valid, rejected = quality.store_line_validation(t, tempfile.mkdtemp(prefix="orderlens-lines-") + "/checked")
+    assert compare_rows(rejected.collect(), quality.rejected_lines(t).collect()) == []
+    rejected = rejected.drop("reason")
     both = valid.unionByName(rejected)
     original = t.order_details
     assert both.count() == original.count()
