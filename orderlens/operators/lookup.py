@@ -19,13 +19,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     measured sizes.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Outcome of the size check per (application, plan, bound): a dimension
-# joined by several jobs in one application is counted once.
-_CHECKED: dict[tuple, bool] = {}
+    if key in _TOO_LARGE:
+        return df
+    if len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows:
+        return F.broadcast(df)
+    _TOO_LARGE.add(key)
+    return df
+
+
+# Plans found above their bound in this application.  Only that outcome is
+# remembered: tables grow, so a table once too large stays too large, while
+# one found small is checked again on every use (a long-running job may see
+# it grow past the bound).
+_TOO_LARGE: set[tuple] = set()
