@@ -36,8 +36,12 @@ def test_global_top_k_is_take_ordered(spark):
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark):
-    text = _formatted(jobs.top_employees_per_category(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in text
+    df = jobs.top_products_per_region(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Each task keeps its best n rows per group before the exchange.
+    partial = plan.index("row_number(), 3, Partial")
+    assert "Exchange hashpartitioning(region" in plan[:partial]
+    assert "row_number(), 3, Final" in plan[: plan.index("Exchange hashpartitioning(region")]
 
 
 def test_year_filter_follows_the_latest_version(spark):
