@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from orderlens.llm.shared import IdTable, distinct, mix, pieces, ranges, sums
+from orderlens.llm.shared import IdTable, distinct, mix, pieces, ranges, schema_with, sums
 
 #: Split pattern of the 50k vocabulary: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -203,7 +204,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
         for piece in pieces(batches, "text"):
             yield piece.append_column("ids", coder.encode(piece["text"].to_pylist()))
 
-    return docs.mapInArrow(run, docs.schema.add("ids", "array<int>"))
+    return docs.mapInArrow(run, schema_with(docs, "ids", ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
@@ -218,4 +219,4 @@ def decode(encoded: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
                 part = batch.slice(at, 256)
                 yield part.append_column("decoded", coder.decode(part["ids"]).cast(pa.binary()))
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "binary"))
+    return encoded.mapInArrow(run, schema_with(encoded, "decoded", BinaryType()))

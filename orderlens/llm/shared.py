@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 import orderlens
 from orderlens.config import shared_dir
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def schema_with(df: DataFrame, column: str, kind: DataType) -> StructType:
+    """The schema of ``df`` with one more column."""
+    return StructType([*df.schema.fields, StructField(column, kind)])
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new path in the folder that all executors share (``spark.checkpoint.dir``)."""
     root = shared_dir(spark)

@@ -17,8 +17,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from orderlens.llm.shared import pieces, store, with_text_key
+from orderlens.llm.shared import pieces, schema_with, store, with_text_key
 
 #: Given names by script and gender.  A given name before a capitalised word marks a person.
 GIVEN_NAMES = {
@@ -181,5 +182,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             columns = {c: piece[c] for c in piece.schema.names if c != "late"} | {"text": pa.array(texts, pa.string()), "n_replaced": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    docs_out = docs.drop("n_replaced").schema.add("n_replaced", "long")
-    return keyed.join(late, "key", "left").select(*docs.drop("n_replaced").columns, "late").mapInArrow(replace, docs_out)
+    rest = docs.drop("n_replaced")
+    return keyed.join(late, "key", "left").select(*rest.columns, "late").mapInArrow(replace, schema_with(rest, "n_replaced", LongType()))
