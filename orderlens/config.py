@@ -17,8 +17,7 @@ RECOMMENDED_CONF = {
     # session zone anyway so text formatting never depends on the host.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Answer MIN / MAX / COUNT without grouping from Parquet footers, which is
-    # how dated reports find their anchor (the latest order date).
+    # Answer MIN / MAX / COUNT of a whole table from Parquet footers.
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 

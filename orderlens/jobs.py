@@ -293,12 +293,9 @@ def approx_top_products(spark, root):
 
 # Data quality.
 def order_line_validation(spark, root):
-    validated, quarantined = quality.store_line_validation(
-        _tables(spark, root), publish.table_location(spark, "order_line_validation")
-    )
-    validated.createOrReplaceTempView("validated_order_lines")
-    quarantined.createOrReplaceTempView("quarantined_order_lines")
-    return quarantined
+    tables = _tables(spark, root)
+    publish.publish(quality.validated_lines(tables), "validated_order_lines")
+    return publish.publish(quality.rejected_lines(tables), "quarantined_order_lines")
 
 
 def order_header_validation(spark, root):

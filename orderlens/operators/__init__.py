@@ -9,19 +9,18 @@ from orderlens.operators.periods import (
     period_over_period,
     relative_period_pivot,
 )
+from orderlens.operators.preserving import preserving_join
 from orderlens.operators.ranking import top_n, top_n_per_group
 from orderlens.operators.shares import share_of_total
-from orderlens.operators.skew import hot_keys, left_join_split_hot
 
 __all__ = [
     "band",
     "bounded_broadcast",
     "duration_stats",
-    "hot_keys",
     "latest_version",
-    "left_join_split_hot",
     "months_back_cutoff",
     "period_over_period",
+    "preserving_join",
     "relative_period_pivot",
     "share_of_total",
     "top_n",

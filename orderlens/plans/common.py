@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookup import bounded_broadcast
 
 OTHER_REGION = "Other"
 
@@ -32,25 +31,6 @@ def region_label(c: str = "region") -> Column:
     return F.coalesce(F.col(c), F.lit(OTHER_REGION))
 
 
-def preserving_join(one: DataFrame, many: DataFrame, key: str, broadcast_one_rows: int | None = None) -> DataFrame:
-    """``one LEFT JOIN many ON key`` written so that skew on ``many`` can be split.
-
-    Matching rows come from an inner join (Adaptive Query Execution may split
-    a hot key on either side of an inner join, but never the right side of a
-    left outer join); rows of ``one`` without a match come from an anti join
-    against the distinct keys of ``many``, whose partial aggregation
-    collapses a hot key before the shuffle.  Columns of ``many`` are NULL on
-    unmatched rows, exactly as in a left outer join.  With
-    ``broadcast_one_rows`` the ``one`` side is broadcast into the inner join
-    when it has at most that many rows, so ``many`` is not shuffled at all.
-    """
-    build = bounded_broadcast(one, broadcast_one_rows) if broadcast_one_rows is not None else one
-    matched = many.join(build, key, "inner")
-    keys = many.select(key).where(F.col(key).isNotNull()).distinct()
-    unmatched = one.join(keys, key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
 def year_range(date: str, year: int) -> Column:
     """``date`` within calendar ``year`` as a half-open range (pushes down to Parquet)."""
     return (F.col(date) >= F.lit(f"{year:04d}-01-01").cast("date")) & (

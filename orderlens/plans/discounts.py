@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import net_value, ratio, round_half_away
 from orderlens.operators.banding import band
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.plans.common import desc, preserving_join, typed
+from orderlens.operators.preserving import preserving_join
+from orderlens.plans.common import desc, typed
 from orderlens.plans.fact import FACT_WITH_SQL
 from orderlens.sources.tables import SalesTables
 

@@ -99,12 +99,19 @@ def top_employees_by_orders_per_category(fact: DataFrame, n: int = 3) -> DataFra
     return typed(out, [("id", "bigint"), ("full_name", "string"), ("total_order", "bigint"), ("category_name", "string")])
 
 
-def _exact_ratio(numerator: str, denominator: str, scale: int = 1):
-    """numerator x scale / denominator as an exact decimal; NULL for a zero divisor."""
-    num = F.col(numerator).cast("decimal(38,4)")
-    if scale != 1:
-        num = num * F.lit(scale)
-    return F.try_divide(num, F.col(denominator).cast("decimal(38,4)"))
+def _rounded_ratio(numerator: str, denominator: str, kind: str, scale: int = 1):
+    """numerator x scale / denominator to 2 places, rounded once, half away from zero; NULL for a zero divisor.
+
+    The quotient of whole numbers needs no intermediate rounding.  A value
+    that ``kind`` cannot hold is an error.
+    """
+    size = lambda c: F.abs(F.col(c)).cast("decimal(30,4)")
+    double = size(denominator) * F.lit(2)
+    hundredths = F.floor(F.call_function("div", size(numerator) * F.lit(200 * scale) + size(denominator), F.nullif(double, F.lit(0))))
+    sign = F.when((F.col(numerator) < 0) != (F.col(denominator) < 0), F.lit(-1)).otherwise(F.lit(1))
+    value = (hundredths * sign).cast("decimal(20,0)") / F.lit(100)
+    fits = value.try_cast(kind)
+    return F.when(value.isNotNull() & fits.isNull(), F.raise_error(F.lit(f"a ratio does not fit {kind}")).cast(kind)).otherwise(fits)
 
 
 def employee_category_mix(fact: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def employee_category_mix(fact: DataFrame) -> DataFrame:
         F.col("category_name").alias("cat"),
         F.col("g").cast("bigint").alias("profit_cat"),
         F.col("t").cast("bigint").alias("profit_all"),
-        round_half_away(_exact_ratio("g", "t"), 2).try_cast("decimal(5,2)").alias("profit_ratio"),
+        _rounded_ratio("g", "t", "decimal(5,2)").alias("profit_ratio"),
     ).orderBy(F.col("emp_id").asc(), desc("profit_ratio"))
     return typed(
         out,
@@ -142,7 +149,7 @@ def employee_category_profit_mix(fact: DataFrame) -> DataFrame:
         F.col("category_name").alias("cat"),
         "profit_cat",
         "profit_all",
-        round_half_away(_exact_ratio("profit_cat", "profit_all", 100), 2).try_cast("decimal(7,2)").alias("profit_ratio"),
+        _rounded_ratio("profit_cat", "profit_all", "decimal(7,2)", 100).alias("profit_ratio"),
     ).orderBy(F.col("emp_id").asc(), desc("profit_ratio"))
     return typed(
         out,

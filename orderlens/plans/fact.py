@@ -16,15 +16,10 @@ five columns *before* joining anything:
    product that dominates the lines.
 3. Current orders (latest ``updated_at`` per ``order_id``) are enriched with
    the small employee, region and supplier dimensions, each broadcast only
-   after a bounded row-count check, and left-joined to the line groups on
-   ``order_id``, which keeps orders without lines.  Both sides are scanned
-   and shuffled once.  On tables of at least a few million lines, orders
-   holding at least 1 % of all line rows are found first on a bounded
-   sample of the order-id column; when there are
-   any, their few order rows are broadcast to their line groups (which stay
-   spread over all tasks) and only the other orders take the shuffle join,
-   so no task receives a dominant order.  Repeated line rows never reach the
-   join because step 1 has already merged them.
+   after a bounded row-count check, and joined to the line groups on
+   ``order_id``.  An inner join, in which Adaptive Query Execution can split
+   an order that dominates the lines, gives the orders with lines; an anti
+   join adds the others.
 
 Revenue is the exact sum of price x quantity; profit is the exact sum of
 price x quantity x (1 - discount) truncated toward zero once per fact row.
@@ -38,7 +33,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import full_name, gross_value, net_value, truncate_to_long
 from orderlens.operators.latest import latest_version
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.operators.skew import DEFAULT_MIN_ROWS, hot_keys, left_join_split_hot
+from orderlens.operators.preserving import preserving_join
 from orderlens.sources.tables import SalesTables
 
 # Largest catalog (rows) that is broadcast to the line groups; a larger one
@@ -131,14 +126,11 @@ def _products_enriched(t: SalesTables, supplier_through_product: bool) -> DataFr
     return enriched.select(*cols)
 
 
-def _build(
-    t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int, split_hot_orders: bool, hot_min_lines: int
-) -> DataFrame:
+def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int) -> DataFrame:
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
     priced = groups.join(bounded_broadcast(products, product_broadcast_rows), "product_id", "left")
-    hot = hot_keys(t.order_details, "order_id", min_rows=hot_min_lines) if split_hot_orders else []
-    rows = left_join_split_hot(_orders_enriched(t), priced, "order_id", hot)
+    rows = preserving_join(_orders_enriched(t), priced, "order_id")
     supplier = F.col("product_supplier_name") if supplier_through_product else F.col("supplier_name")
     return rows.select(
         F.year("order_date").cast("int").alias("year"),
@@ -165,27 +157,18 @@ def _build(
 def sales_fact(
     t: SalesTables,
     product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS,
-    split_hot_orders: bool = True,
-    hot_min_lines: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """The sales fact with the supplier looked up by the order's shipper number.
-
-    ``split_hot_orders`` first looks for orders holding at least 1 % of all
-    line rows (on a bounded sample) and joins those apart; see step 3.  With
-    fewer than ``hot_min_lines`` line rows no order can overload a task and
-    the search is skipped.
     """
-    return _build(t, False, product_broadcast_rows, split_hot_orders, hot_min_lines)
+    return _build(t, False, product_broadcast_rows)
 
 
 def sales_fact_product_supplier(
     t: SalesTables,
     product_broadcast_rows: int = PRODUCT_BROADCAST_ROWS,
-    split_hot_orders: bool = True,
-    hot_min_lines: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """The sales fact with each line's supplier looked up through its product."""
-    return _build(t, True, product_broadcast_rows, split_hot_orders, hot_min_lines)
+    return _build(t, True, product_broadcast_rows)
 
 
 # DuckDB statement of the same fact over views named like the source tables;

@@ -312,6 +312,9 @@ def price_realization_by_category(fact: DataFrame, t: SalesTables) -> DataFrame:
     price and quantity count.  The catalog is looked up behind a size check.
     """
     catalog = t.products.select("product_id", "list_price")
+    # A fact row stands for all equal lines of an order.
+    single = gross_value("price", "quantity")
+    copies = F.when(single != 0, F.round(F.col("revenue") / single)).otherwise(F.lit(1)).cast("bigint")
     rows = (
         fact.where(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull())
         .join(bounded_broadcast(catalog, 200_000), "product_id", "inner")
@@ -319,8 +322,8 @@ def price_realization_by_category(fact: DataFrame, t: SalesTables) -> DataFrame:
     out = (
         rows.groupBy("category_name")
         .agg(
-            F.sum(gross_value("price", "quantity")).alias("charged_value"),
-            F.sum(gross_value("list_price", "quantity")).alias("list_value"),
+            F.sum("revenue").alias("charged_value"),
+            F.sum(gross_value("list_price", "quantity") * copies).alias("list_value"),
         )
         .withColumn("realization", ratio("charged_value", "list_value"))
         .orderBy(F.col("realization").asc_nulls_last(), asc("category_name"))
@@ -357,9 +360,9 @@ def discontinued_product_sales(fact: DataFrame, t: SalesTables, months: int = 6,
 
 
 PRICE_REALIZATION_BY_CATEGORY_SQL = FACT_WITH_SQL + """
-SELECT f.category_name, CAST(sum(f.price * f.quantity) AS DECIMAL(38,4)) AS charged_value,
-       CAST(sum(p.list_price * f.quantity) AS DECIMAL(38,4)) AS list_value,
-       CAST(sum(f.price * f.quantity) AS DOUBLE) / nullif(CAST(sum(p.list_price * f.quantity) AS DOUBLE), 0) AS realization
+SELECT f.category_name, CAST(sum(f.revenue) AS DECIMAL(38,4)) AS charged_value,
+       CAST(sum(p.list_price * f.quantity * CASE WHEN f.price * f.quantity <> 0 THEN CAST(round(f.revenue / (f.price * f.quantity)) AS BIGINT) ELSE 1 END) AS DECIMAL(38,4)) AS list_value,
+       CAST(charged_value AS DOUBLE) / nullif(CAST(list_value AS DOUBLE), 0) AS realization
 FROM sales_fact f JOIN products p ON f.product_id = p.product_id
 WHERE f.price IS NOT NULL AND f.quantity IS NOT NULL
 GROUP BY f.category_name ORDER BY realization ASC NULLS LAST, f.category_name ASC NULLS LAST

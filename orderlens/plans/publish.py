@@ -1,15 +1,18 @@
 """Stored report tables for visualisation tools, and their refresh jobs.
 
-A report is stored as Parquet under a root folder (by default the session's
-warehouse, ``spark.sql.warehouse.dir``) at ``<root>/<table>``, replacing the
-previous contents of that table, and registered as a temporary view of the
-same name.  The refresh jobs rebuild a table from the sales fact; they can
-be called with no arguments inside a session that names its source folder
-in ``spark.orderlens.source``.
+Each refresh writes a report to a new folder under ``<root>/<table>`` (by
+default in the session's warehouse, ``spark.sql.warehouse.dir``) and then
+switches the catalog table of that name to it.  Readers of the previous rows
+can finish, a failed write changes nothing, and every session of the
+application sees the new rows.  The refresh jobs rebuild a table from the
+current source files; they can be called with no arguments inside a session
+that names its source folder in ``spark.orderlens.source``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,28 +51,55 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
 
 
+# Folders of each table written by this process, oldest first.
+_VERSIONS: dict[str, list[str]] = {}
+
+
+def _switch(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Point catalog table ``name`` at ``path``; one step unless its columns change."""
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet", schema)
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def publish(
     df: DataFrame, name: str, root: str | None = None, schema: StructType | None = None, mode: str = "overwrite"
 ) -> DataFrame:
-    """Store ``df`` as table ``name`` and return the stored rows.
+    """Store ``df`` as catalog table ``name`` and return the stored rows.
 
     ``mode="overwrite"`` replaces the table's rows; ``"append"`` adds to them.
     With ``schema`` the columns are taken by position and cast to the
     declared names and types first, so a table keeps its declared layout.
+    The rows replaced last stay readable; folders that this process wrote
+    before those are deleted.
     """
     spark = df.sparkSession
     if schema is not None:
         df = conform(df, schema)
-    path = table_location(spark, name, root)
-    df.write.mode(mode).parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
-def read_published(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    if mode == "append" and spark.catalog.tableExists(name):
+        df.write.insertInto(name)
+        return spark.table(name)
+    path = f"{table_location(spark, name, root)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _switch(spark, name, path, df.schema)
+    versions = _VERSIONS.setdefault(name, [])
+    versions.append(path)
+    while len(versions) > 2:
+        _delete_folder(spark, versions.pop(0))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The stored rows of table ``name``."""
-    return spark.read.parquet(table_location(spark, name, root))
+    return spark.table(name)
 
 
 def _session_workspace(spark: SparkSession | None, source: str | None) -> Workspace:
@@ -77,13 +107,13 @@ def _session_workspace(spark: SparkSession | None, source: str | None) -> Worksp
     source = source or spark.conf.get(SOURCE_CONF, None)
     if not source:
         raise ValueError(f"no source folder: pass one or set {SOURCE_CONF}")
-    return workspace(spark, source)
+    return workspace(spark, source, current=True)
 
 
 def refresh_employee_kpi(spark: SparkSession | None = None, source: str | None = None, root: str | None = None) -> DataFrame:
     """Rebuild the ``kpi_employee`` table; rerunning gives the same table."""
     ws = _session_workspace(spark, source)
-    return publish(employee_kpi(ws.fact), KPI_EMPLOYEE, root)
+    return publish(employee_kpi(ws.fact), KPI_EMPLOYEE, root).orderBy(F.col("total_rev").desc_nulls_last())
 
 
 def refresh_product_performance(

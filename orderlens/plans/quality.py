@@ -79,29 +79,6 @@ def validated_lines(t: SalesTables) -> DataFrame:
     return typed(classify_lines(t).where(F.col("reason").isNull()), LINE_COLUMNS)
 
 
-VALIDATED = "validated"
-QUARANTINED = "quarantined"
-
-
-def store_line_validation(t: SalesTables, location: str) -> tuple[DataFrame, DataFrame]:
-    """Classify every line once and store both outcomes in one pass.
-
-    Lines are written to ``location`` partitioned by ``outcome``
-    (``validated`` / ``quarantined``), replacing earlier contents; returns
-    the stored validated lines and the stored quarantined lines with their
-    reason.
-    """
-    spark = t.order_details.sparkSession
-    classified = classify_lines(t).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit(VALIDATED)).otherwise(F.lit(QUARANTINED))
-    )
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(location)
-    stored = spark.read.parquet(location)
-    validated = typed(stored.where(F.col("outcome") == VALIDATED), LINE_COLUMNS)
-    quarantined = typed(stored.where(F.col("outcome") == QUARANTINED), LINE_COLUMNS + [("reason", "string")])
-    return validated, quarantined
-
-
 # Header rules, one output row per (order, broken rule).
 HEADER_RULES = ["unknown_employee", "unknown_country", "shipped_before_order"]
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.lookup import bounded_broadcast
+from orderlens.operators.preserving import preserving_join
 from orderlens.operators.ranking import top_n
-from orderlens.operators.skew import hot_keys, left_join_split_hot
 from orderlens.plans.common import asc, desc, typed, year_range
 from orderlens.plans.fact import CURRENT_ORDERS_SQL, current_orders
 from orderlens.sources.tables import SalesTables
@@ -36,10 +36,7 @@ def supplier_order_score(t: SalesTables, year: int = 2022, pairs: int = 11) -> D
     """
     orders = _year_orders(t, year)
     lines = t.order_details.select("order_id", "product_id")
-    # Orders are unique per key: one left join, with any order that
-    # dominates the lines joined apart.
-    hot = hot_keys(t.order_details, "order_id")
-    rows = left_join_split_hot(orders, lines, "order_id", hot).join(_product_suppliers(t), "product_id", "left")
+    rows = preserving_join(orders, lines, "order_id").join(_product_suppliers(t), "product_id", "left")
     per_pair = rows.groupBy("supplier_name", "order_id").agg(F.count(F.lit(1)).alias("c"))
     per_supplier = per_pair.groupBy(F.col("supplier_name").alias("__supplier")).agg(F.count(F.lit(1)).alias("p"))
     kept = top_n(per_pair, [desc("c"), asc("supplier_name"), asc("order_id")], pairs)

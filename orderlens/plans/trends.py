@@ -17,23 +17,14 @@ from orderlens.operators.periods import anchored, months_back_cutoff, period_ove
 from orderlens.plans.common import region_label, typed
 from orderlens.plans.fact import FACT_WITH_SQL
 
-MONTHLY_TREND_COLUMNS = [
-    ("ordermonth", "string"),
-    ("cur_rev", "double"),
-    ("prev_1m_rev", "double"),
-    ("pct_curr_vs_1m", "double"),
-    ("prev_2m_rev", "double"),
-    ("pct_curr_vs_2m", "double"),
-    ("prev_3m_rev", "double"),
-    ("pct_curr_vs_3m", "double"),
-    ("diff_curr_1m", "string"),
-    ("diff_curr_2m", "string"),
-    ("diff_curr_3m", "string"),
-]
+def monthly_trend_columns(lags) -> list[tuple[str, str]]:
+    """Names and types of the monthly trend for the given lags."""
+    compared = [c for k in lags for c in ((f"prev_{k}m_rev", "double"), (f"pct_curr_vs_{k}m", "double"))]
+    return [("ordermonth", "string"), ("cur_rev", "double"), *compared, *((f"diff_curr_{k}m", "string") for k in lags)]
 
 
 def monthly_revenue_trend(fact: DataFrame, lags=(1, 2, 3)) -> DataFrame:
-    """Monthly revenue compared with 1, 2 and 3 present months earlier."""
+    """Monthly revenue compared with the months ``lags`` present months earlier."""
     monthly = fact.groupBy(month_text("order_date").alias("ordermonth")).agg(
         F.sum("revenue").cast("double").alias("cur_rev")
     )
@@ -46,7 +37,7 @@ def monthly_revenue_trend(fact: DataFrame, lags=(1, 2, 3)) -> DataFrame:
         change_name="pct_curr_vs_{k}m",
         direction_name="diff_curr_{k}m",
     ).orderBy("ordermonth")
-    return typed(out, MONTHLY_TREND_COLUMNS)
+    return typed(out, monthly_trend_columns(lags))
 
 
 def category_monthly_revenue_trend(fact: DataFrame) -> DataFrame:

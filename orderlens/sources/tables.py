@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.sources.schemas import SCHEMAS
 
@@ -43,6 +44,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def source_state(spark: SparkSession, root: str) -> tuple:
+    """Number, size and latest change of the source files under ``root``; it differs once any file is added or replaced."""
+    files = spark.read.format("binaryFile").load([table_path(root, name) for name in SCHEMAS])
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.sum(F.hash("path", "modificationTime"))).first())
+
+
 def load_tables(spark: SparkSession, root: str) -> SalesTables:
     """Read all seven source tables stored as Parquet under ``root``."""
     return SalesTables(**{name: read_table(spark, root, name) for name in SCHEMAS})

@@ -103,7 +103,6 @@ class IncrementalFact:
                     sales_orders=orders_now.join(touched_orders, "order_id", "left_semi"),
                     order_details=lines_now.join(touched_orders, "order_id", "left_semi"),
                 ),
-                split_hot_orders=False,
             )
             kept = t.read(touched).select(*FACT_SCHEMA.fieldNames()).join(touched_orders, "order_id", "left_anti")
             batch_lines = t.with_bucket(lines.where(F.col("order_id").isNotNull()))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import shared_dir
 from orderlens.plans.fact import current_orders, sales_fact, sales_fact_product_supplier
-from orderlens.sources.tables import SalesTables, load_tables
+from orderlens.sources.tables import SalesTables, load_tables, source_state
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -49,6 +49,8 @@ class Workspace:
         self.tables = tables
         self.materialize_facts = materialize_facts
         self._lock = threading.Lock()
+        self._built: dict[str, DataFrame] = {}
+        self.state = None
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, **kwargs) -> "Workspace":
@@ -64,29 +66,40 @@ class Workspace:
         """Latest version of each order (lazy; cheap to recompute)."""
         return current_orders(self.tables.sales_orders)
 
-    @cached_property
+    def _once(self, name: str, build) -> DataFrame:
+        """The stored result of ``build``, also under concurrent calls."""
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._store(build(self.tables), name)
+            return self._built[name]
+
+    @property
     def fact(self) -> DataFrame:
         """The sales fact, built once."""
-        with self._lock:
-            return self._store(sales_fact(self.tables), "sales_fact")
+        return self._once("sales_fact", sales_fact)
 
-    @cached_property
+    @property
     def fact_product_supplier(self) -> DataFrame:
         """The sales fact with suppliers through products, built once."""
-        with self._lock:
-            return self._store(sales_fact_product_supplier(self.tables), "sales_fact_product_supplier")
+        return self._once("sales_fact_product_supplier", sales_fact_product_supplier)
 
 
 _WORKSPACES: dict[tuple[int, str], Workspace] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def workspace(spark: SparkSession, root: str) -> Workspace:
-    """The workspace for tables under ``root`` in this session (created once)."""
+def workspace(spark: SparkSession, root: str, current: bool = False) -> Workspace:
+    """The workspace for tables under ``root`` in this session (created once).
+
+    With ``current`` the source files are listed again, and a new workspace
+    takes the old one's place if any was added, removed or changed.
+    """
     key = (id(spark), root)
+    state = source_state(spark, root) if current or key not in _WORKSPACES else None
     with _REGISTRY_LOCK:
         ws = _WORKSPACES.get(key)
-        if ws is None or ws.spark is not spark:
+        if ws is None or ws.spark is not spark or current and ws.state != state:
             ws = Workspace.from_path(spark, root)
+            ws.state = state
             _WORKSPACES[key] = ws
         return ws

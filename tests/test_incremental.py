@@ -121,5 +121,5 @@ def test_publishing_twice_gives_the_same_rows(spark):
     publish(df, "twice", root)
     again = publish(df, "twice", root)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    assert read_published(spark, "twice", root).count() == 2
+    assert read_published(spark, "twice").count() == 2
     assert spark.table("twice").count() == 2

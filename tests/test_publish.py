@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from orderlens.plans import discounts, employees, products, publish, trends
 from orderlens.workspace import workspace
 from tests.conftest import data_dir
@@ -25,7 +27,7 @@ def test_refresh_all_reports_round_trip(spark):
     }
     assert set(summary) == set(expected)
     for name, report in expected.items():
-        stored = publish.read_published(spark, name, target)
+        stored = publish.read_published(spark, name)
         assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in report.schema], name
         rows = report.collect()
         assert summary[name] == len(rows)
@@ -66,14 +68,57 @@ def test_publish_with_declared_schema_and_append(spark):
 
 
 def test_validated_and_quarantined_lines_give_back_every_line(spark):
-    from orderlens.plans import quality
+    from orderlens import jobs
     from orderlens.sources.tables import load_tables
 
-    t = load_tables(spark, data_dir("odd"))
-    valid, rejected = quality.store_line_validation(t, tempfile.mkdtemp(prefix="orderlens-lines-") + "/checked")
-    assert compare_rows(rejected.collect(), quality.rejected_lines(t).collect()) == []
-    rejected = rejected.drop("reason")
-    both = valid.unionByName(rejected)
-    original = t.order_details
+    rejected = jobs.order_line_validation(spark, data_dir("odd"))
+    assert "reason" in rejected.columns and spark.table("quarantined_order_lines").count() == rejected.count()
+    both = spark.table("validated_order_lines").unionByName(rejected.drop("reason"))
+    original = load_tables(spark, data_dir("odd")).order_details
     assert both.count() == original.count()
     assert both.exceptAll(original).count() == 0 and original.exceptAll(both).count() == 0
+
+
+def test_refresh_sees_changed_sources_and_keeps_earlier_results(spark, tmp_path):
+    import shutil
+    from pathlib import Path
+
+    for file in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if file.stem in ("sales_orders", "order_details", "products", "categories", "suppliers", "employees", "country_regions"):
+            (tmp_path / file.name).mkdir()
+            shutil.copy(file, tmp_path / file.name / "first.parquet")
+    root, target = str(tmp_path), str(tmp_path / "reports")
+    before = publish.refresh_employee_kpi(spark, root, target)
+    order = spark.read.parquet(f"{root}/sales_orders.parquet").where("shipped_date is not null and employee_id is not null")
+    known = spark.read.parquet(f"{root}/employees.parquet")
+    order = order.join(known, "employee_id", "left_semi").limit(1).select(*order.columns).withColumn("order_id", F.lit(-5).cast("long"))
+    line = spark.read.parquet(f"{root}/order_details.parquet").where("product_id is not null").limit(1).selectExpr(
+        "-5L as order_id", "product_id", "cast(1000000 as decimal(19,4)) as unit_price", "1 as quantity", "cast(0 as decimal(4,3)) as discount", "loaded_at"
+    )
+    order.write.mode("append").parquet(f"{root}/sales_orders.parquet")
+    line.write.mode("append").parquet(f"{root}/order_details.parquet")
+    after = publish.refresh_employee_kpi(spark, root, target)
+    total = lambda df: sum(r.total_rev for r in df.collect())
+    assert total(after) == total(before) + 1000000
+    revenue = [r.total_rev for r in after.collect()]
+    assert revenue == sorted(revenue, reverse=True)
+    assert total(spark.newSession().table(publish.KPI_EMPLOYEE)) == total(after)
+
+
+def test_monthly_trend_takes_any_lags(spark):
+    fact = workspace(spark, data_dir("sf0.001")).fact
+    for lags in ((1,), (1, 12)):
+        trend = trends.monthly_revenue_trend(fact, lags)
+        assert [c for c in trend.columns if c.startswith("prev")] == [f"prev_{k}m_rev" for k in lags]
+        assert trend.count() > 0
+
+
+def test_employee_mix_rounds_once(spark):
+    rows = [(1, "a", "x", Decimal("0.0050"), 1), (1, "a", "y", Decimal("1.0000"), 1), (1, "a", "z", Decimal("-0.0051"), 1)]
+    fact = spark.createDataFrame(rows, "employees_id long, full_name_emp string, category_name string, price decimal(19,4), quantity int")
+    # 0.0050 / 0.9999 = 0.005000500...
+    assert {r.cat: str(r.profit_ratio) for r in employees.employee_category_mix(fact).collect()} == {"x": "0.01", "y": "1.00", "z": "-0.01"}
+    rows = [(1, "a", "x", Decimal("49999.9960"), 1), (1, "a", "y", Decimal("9999999.2040"), 1)]
+    mix = employees.employee_category_mix(spark.createDataFrame(rows, fact.schema))
+    # 49999.996 / 10049999.2 = 0.00497512
+    assert {r.cat: str(r.profit_ratio) for r in mix.collect()} == {"x": "0.00", "y": "1.00"}

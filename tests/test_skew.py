@@ -15,7 +15,6 @@ from decimal import Decimal as D
 
 import pytest
 
-from orderlens.operators.skew import hot_keys
 from orderlens.plans import fact, revenue
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import load_tables
@@ -94,15 +93,11 @@ def skew_settings(spark):
 
 def test_fact_exact_under_skew(spark, skewed_root, skew_settings):
     t = load_tables(spark, skewed_root)
-    built = fact.sales_fact(t, product_broadcast_rows=0, hot_min_lines=0)
+    built = fact.sales_fact(t, product_broadcast_rows=0)
     rows = built.collect()
     final_plan = built._jdf.queryExecution().executedPlan().toString()
-    # The line groups of the dominant product are split across tasks.
+    # Partitions of the dominant product and of orders with many lines are split across tasks, whatever their share.
     assert "SortMergeJoin(skew=true)" in final_plan
-    # The order with hundreds of lines and the repeated line's order are
-    # found and joined apart from the rest.
-    assert hot_keys(t.order_details, "order_id", min_rows=0) == [7, 11]
-    assert "BroadcastHashJoin [order_id" in final_plan
     expected = duckdb_connection(skewed_root).sql(fact.SALES_FACT_SQL).fetchall()
     assert compare_rows(rows, expected) == []
     totals = revenue.revenue_by_category(built).collect()
