@@ -23,14 +23,19 @@ PIECE_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
 
-def find_package(spark: SparkSession) -> None:
-    """Let Python workers that share this machine's files import this package wherever the session was started."""
+#: Bytes that Spark hands to a Python worker at once.
+BATCH_BYTES = 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Bound the memory of Python workers, and let those on this machine import this package wherever the session was started."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(orderlens.__file__).parents[1]))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
-    find_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -15,7 +15,7 @@ def _refine(rank: np.ndarray, following: np.ndarray) -> np.ndarray:
     ties = np.flatnonzero(np.bincount(rank, minlength=len(rank))[rank] > 1)
     if not len(ties):
         return rank
-    order = ties[np.argsort(rank[ties] * np.int64(len(rank) + 1) + following[ties], kind="stable")]
+    order = ties[np.argsort(rank[ties] * np.int64(len(rank) + 1) + following[ties])]
     low, high = rank[order], following[order]
     new_group = np.ones(len(order), bool)
     new_group[1:] = low[1:] != low[:-1]
@@ -44,7 +44,7 @@ def suffix_array(strings: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     padded = np.concatenate([text, np.full(8, _END, np.uint8)])
     for i in range(8):
         words = words << np.uint64(8) | padded[i : i + n]
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     new = np.ones(n, bool)
     new[1:] = words[order][1:] != words[order][:-1]
     rank = np.empty(n, np.int64)
@@ -56,7 +56,7 @@ def suffix_array(strings: list[bytes], least: int) -> tuple[np.ndarray, ...]:
         step *= 2
         levels.append((step, rank))
     suffixes = np.flatnonzero(end - at >= max(least, 1))
-    suffixes = suffixes[np.argsort(rank[suffixes], kind="stable")]
+    suffixes = suffixes[np.argsort(rank[suffixes])]
     common = np.zeros(len(suffixes), np.int64)
     if len(suffixes) > 1:
         a, b = suffixes[:-1].copy(), suffixes[1:].copy()
