@@ -90,12 +90,13 @@ def _contexts(data: np.ndarray, offsets: np.ndarray, least: int, size: int, comm
     return hashes[chosen[inside[heads]].astype(np.int64)], inside[heads], inside[tails] + least, text[inside[heads]]
 
 
-def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
+def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool = True) -> tuple[DataFrame, DataFrame]:
     """All contexts (``key``, ``anchor``, ``context``, ``start``, ``size``) and the repeats found in the different ones.
 
     Repeats have ``anchor``, ``context``, ``group``, ``start`` and ``size``:
     rows with equal ``group`` are the occurrences of one maximal repeat, as
-    places in contexts.  A context that occurs more than once is a repeat of its
+    places in contexts.  Without ``nested``, each place is given only with its
+    longest repeat, which covers the same bytes.  A context that occurs more than once is a repeat of its
     own.
     """
     size = max(1, least // 4)
@@ -138,7 +139,11 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFr
                 # The repeat's own hash names it, whichever anchor it was found under.
                 group = np.uint64(xxhash.xxh3_64_intdigest(strings[string[0]][offset[0] : offset[0] + size])).view(np.int64)
                 rows.append(np.stack([anchors[string], contexts[string], np.full(len(string), group), offset, np.full(len(string), size)]))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)], ["anchor", "context", "group", "start", "size"])
+            found = np.concatenate(rows, axis=1)
+            if not nested:
+                found = found[:, np.lexsort((-found[4], found[3], found[1], found[0]))]
+                found = found[:, np.append(True, (found[[0, 1, 3], 1:] != found[[0, 1, 3], :-1]).any(axis=0))[: found.shape[1]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["anchor", "context", "group", "start", "size"])
 
     schema = "anchor long, context long, group long, start long, size long"
     repeats = found.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(search, schema)
@@ -182,7 +187,7 @@ def with_repeats(docs: DataFrame, use: Callable[[object, bytes, list[tuple[int,
     merged.  A null text is empty.  Repeated rows are copies of each other, so
     all of their text is repeated if it has ``least`` bytes.
     """
-    places, repeats = repeated_contexts(docs, least)
+    places, repeats = repeated_contexts(docs, least, nested=False)
     spans = repeats.groupBy("anchor", "context").agg(F.collect_set(F.struct("start", F.expr("start + size").alias("end"))).alias("found"))
     spans = places.select("key", "anchor", "context", F.col("start").alias("at")).join(spans, ["anchor", "context"])
     spans = spans.select("key", F.explode("found").alias("f"), "at").select("key", F.struct((F.col("at") + F.col("f.start")).alias("start"), (F.col("at") + F.col("f.end")).alias("end")).alias("span"))
