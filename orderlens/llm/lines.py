@@ -162,10 +162,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             word, size, place, sketch, sets = (table[c].to_numpy() for c in ("word", "size", "place", "sketch", "set_hash"))
-            copy = size == 0
             # Rows of one word and set stand together, the earliest first.
-            copy[1:] |= (word[1:] == word[:-1]) & (sets[1:] == sets[:-1])
-            rest = np.flatnonzero(~copy)
+            again = np.append(False, (word[1:] == word[:-1]) & (sets[1:] == sets[:-1]))[: len(word)]
+            rest = np.flatnonzero(~again & (size > 0))
+            # Equal sets meet under each of their rare words; the first is enough to tell.
+            copy = (size == 0) | again & (place == 0)
             close = rest[_candidates(word[rest], size[rest].astype(np.int64), place[rest], sketch[rest].view(np.uint64))]
             rows = pa.array(np.concatenate([np.flatnonzero(copy), close]))
             out = table.select(["word", "doc_id", "text_hash", "line"]).take(rows)
