@@ -37,7 +37,7 @@ STRETCH = 128
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 
 _LOW, _WORD, _SHIFT = np.uint64(1 << 31), np.uint64(32), np.uint64(SCALE)
 _HEADER = np.dtype([("ids", "<u8"), ("lanes", "<u4"), ("points", "<u4"), ("words", "<u8")])
