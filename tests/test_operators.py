@@ -102,8 +102,8 @@ def test_operators_on_empty_input(spark):
     assert tuple(row) == (None, None, None)
 
 
-def test_hot_key_split_equals_plain_left_join(spark):
-    from orderlens.operators import hot_keys, left_join_split_hot
+def test_preserving_join_equals_plain_left_join(spark):
+    from orderlens.operators import preserving_join
 
     # Made-up parent and child rows: key 1 dominates the children; key 4 has no
     # children; key 9 has children but no parent.
@@ -111,8 +111,6 @@ def test_hot_key_split_equals_plain_left_join(spark):
     children = spark.createDataFrame(
         [(1, i) for i in range(300)] + [(2, 1), (3, 1), (3, 2), (9, 1), (None, 5)], "k int, v int"
     )
-    hot = hot_keys(children, "k", share=0.5, min_rows=0)
-    assert hot == [1]
-    split = left_join_split_hot(parents, children, "k", hot)
-    plain = parents.join(children, "k", "left")
+    split = preserving_join(parents, children, "k").select("k", "name", "v")
+    plain = parents.join(children, "k", "left").select("k", "name", "v")
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
