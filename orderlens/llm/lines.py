@@ -4,7 +4,7 @@ A line is the set of its words.  A later line is removed if an earlier one has a
 Jaccard similarity of at least 0.8 with it; documents are ordered by ``doc_id``.
 Words are ordered by rarity.  Two similar lines must then share a word among
 their first few, so lines meet only under those words.  There, lengths, places
-of the shared word and a 64-bit parity sketch turn most pairs away.  Only lines
+of the shared word and a sketch of 16 small word counts turn most pairs away.  Only lines
 with a candidate left are read again and compared word by word.
 """
 
@@ -37,6 +37,25 @@ def _overlap(total: np.ndarray | int) -> np.ndarray | int:
     return -(-total * NUMERATOR // (NUMERATOR + DENOMINATOR))
 
 
+_NIBBLES = np.uint64(0x1111111111111111)
+_HIGH = _NIBBLES << np.uint64(3)
+_PAIRS = np.uint64(0x0F0F0F0F0F0F0F0F)
+
+
+def _sketches(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """For each line, its number of words in each of 16 hash buckets, modulo 16, in four bits each."""
+    counts = np.bincount(line * 16 + (hashes & np.uint64(15)).astype(np.int64), minlength=16 * lines).reshape(-1, 16) & 15
+    return np.bitwise_or.reduce(counts.astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64), axis=1)
+
+
+def _least_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """At least so many words are in only one of two lines: the sum of the distances between their counts, round the circle of 16."""
+    gap = ((a | _HIGH) - (b & ~_HIGH)) ^ ((a ^ ~b) & _HIGH)
+    back = (gap >> np.uint64(3)) & _NIBBLES
+    gap = (gap ^ (back * np.uint64(15))) + back
+    return ((((gap & _PAIRS) + ((gap >> np.uint64(4)) & _PAIRS)) * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int64)
+
+
 def _line_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the number of its line among all texts' lines; for each text, the number of its first line."""
     breaks = np.flatnonzero(words.data == 10)
@@ -89,7 +108,7 @@ def _records(piece: pa.RecordBatch, counts: np.ndarray, seen: set[int]) -> pa.Re
         sets = sketch = np.zeros(0, np.uint64)
     else:
         sets = np.add.reduceat(mix(hashes + np.uint64(1)), head)
-        sketch = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), head)
+        sketch = _sketches(hashes, np.repeat(np.arange(len(head)), size), len(head))
     copy = np.zeros(len(head), bool)
     for i, s in enumerate(sets.tolist()):
         copy[i] = s in seen
@@ -122,9 +141,10 @@ def _candidates(word: np.ndarray, size: np.ndarray, place: np.ndarray, sketch: n
     while len(left := left[left + step < last[left]]):
         right = left + step
         need = _overlap(size[left] + size[right])
-        good = 1 + np.minimum(size[left] - place[left], size[right] - place[right]) - 1 >= need
-        good &= np.bitwise_count(sketch[left] ^ sketch[right]) <= size[left] + size[right] - 2 * need
-        marks[left[good]] = marks[right[good]] = True
+        good = np.flatnonzero(np.minimum(size[left] - place[left], size[right] - place[right]) >= need)
+        a, b = left[good], right[good]
+        close = _least_difference(sketch[a], sketch[b]) <= size[a] + size[b] - 2 * need[good]
+        marks[a[close]] = marks[b[close]] = True
         step += 1
     return marks
 
@@ -207,21 +227,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return copies.union(similar).distinct()
 
 
-def _with_removed(docs: DataFrame) -> DataFrame:
+def _with_removed(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``keyed``, which has the ``doc_id`` and ``text_hash`` of ``docs``, with the numbers of the ``removed`` lines."""
     removed = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line")).alias("removed"))
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
     return keyed.join(removed, ["doc_id", "text_hash"], "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
 
 
 def line_summary(docs: DataFrame) -> DataFrame:
     """Per document: ``n_lines``, ``n_removed`` and the numbers of the ``removed`` lines; a null text has no lines."""
-    lines = F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0))
-    rows = _with_removed(docs.select("doc_id", "text"))
-    return rows.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(lines).cast("long").alias("n_lines"), F.size("removed").cast("long").alias("n_removed"), "removed")
+    lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("long")
+    # Lines are counted before the join, so it moves no texts.
+    rows = _with_removed(docs, docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("n_lines")))
+    return rows.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones.  A document may end up empty; all other columns stay as they are."""
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed", i))
     text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return _with_removed(docs).withColumn("text", text).select(*docs.columns)
+    return _with_removed(docs, docs.withColumn("text_hash", F.xxhash64("text"))).withColumn("text", text).select(*docs.columns)
