@@ -37,7 +37,7 @@ STRETCH = 128
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 
-REMEMBERED = 900_000
+REMEMBERED = 500_000
 
 _LOW, _WORD, _SHIFT = np.uint64(1 << 31), np.uint64(32), np.uint64(SCALE)
 _HEADER = np.dtype([("ids", "<u8"), ("lanes", "<u4"), ("points", "<u4"), ("words", "<u8")])
@@ -135,8 +135,14 @@ def _tokenize(texts: list[str | None], tokenizer: str) -> tuple[np.ndarray, np.n
 _WORDS = re.compile(r"[^ \t\n\r]+")
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) with ``end_id`` after each text; null: empty."""
+def id_type(tokenizer: str, end_id: int) -> np.dtype:
+    """The narrowest integer type that holds all ids of a vocabulary file."""
+    ids = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()
+    return np.dtype("<u2" if max(end_id, *ids) < 1 << 16 else "<u4")
+
+
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """``doc_id`` and ``ids`` (integers of type ``kind``) with ``end_id`` after each text; null: empty."""
     with open(tokenizer, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -144,20 +150,20 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for piece in pieces(batches, "text", 4 << 20):
             ids, sizes = _tokenize(piece["text"].to_pylist(), content.value)
             ends = np.cumsum(sizes + 1)
-            data = np.full(ends[-1], end_id, "<u4")
+            data = np.full(ends[-1], end_id, kind)
             data[ranges(ends - sizes - 1, sizes)] = ids
-            offsets = np.append(0, 4 * ends).astype(np.int64)
+            offsets = np.append(0, kind.itemsize * ends).astype(np.int64)
             column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays([piece["doc_id"], column.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def _count(tokens: DataFrame) -> DataFrame:
+def _count(tokens: DataFrame, kind: np.dtype) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for piece in pieces(batches, "ids"):
-            own = np.bincount(np.frombuffer(b"".join(piece["ids"].to_pylist()), "<u4"), minlength=len(total))
+            own = np.bincount(np.frombuffer(b"".join(piece["ids"].to_pylist()), kind), minlength=len(total))
             own[: len(total)] += total
             total = own
         seen = np.flatnonzero(total)
@@ -177,8 +183,9 @@ def _frequencies(counts: DataFrame) -> Frequencies:
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of all texts under ``path``, in ascending ``doc_id`` order (null first; equal ids in any order)."""
-    tokens = store(tokenize(docs, tokenizer, end_id).select("doc_id", "ids"), "token-ids")
-    counts = store(_count(tokens), "token-counts")
+    ids_as = id_type(tokenizer, end_id)
+    tokens = store(tokenize(docs, tokenizer, end_id, ids_as).select("doc_id", "ids"), "token-ids")
+    counts = store(_count(tokens, ids_as), "token-counts")
     counts.coalesce(1).write.parquet(f"{path}/frequencies")
     table = docs.sparkSession.sparkContext.broadcast(_frequencies(counts))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -188,8 +195,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         part = doc_type = None
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(i for _, i in held), "<u4")
-            row = [part, number, before, [d for d, _ in held], [len(i) // 4 for _, i in held], encode_block(ids, table.value), zlib.crc32(ids)]
+            ids = np.frombuffer(b"".join(i for _, i in held), ids_as).astype("<u4")
+            row = [part, number, before, [d for d, _ in held], [len(i) // ids_as.itemsize for _, i in held], encode_block(ids, table.value), zlib.crc32(ids)]
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(doc_type), pa.list_(pa.int64()), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["part", "block", "before", "docs", "sizes", "payload", "checksum"])
 
@@ -197,7 +204,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             doc_type = batch["doc_id"].type
             for part, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 held.append((doc_id, ids))
-                count += len(ids) // 4
+                count += len(ids) // ids_as.itemsize
                 if count >= BLOCK_IDS:
                     yield block()
                     held, count, before, number = [], 0, before + count, number + 1
