@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,10 +165,31 @@ def _groups(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[
         yield pa.Table.from_batches(kept)
 
 
+def _same_as_before(columns: list[pa.ChunkedArray]) -> np.ndarray:
+    """Marks rows that equal the row before them in all columns."""
+    same = np.zeros(len(columns[0]), bool)
+    if len(same) > 1:
+        same[1:] = np.logical_and.reduce([pa.compute.equal(c[1:], c[:-1]).to_numpy() for c in columns])
+    return same
+
+
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, ordered by ``doc_id`` and ``text_hash``, each pair of them once."""
+    last = None
+    for batch in batches:
+        same = _same_as_before([pa.chunked_array([batch[c]]) for c in ("doc_id", "text_hash")])
+        if len(same):
+            same[0] = (batch["doc_id"][0].as_py(), batch["text_hash"][0].as_py()) == last
+            last = batch["doc_id"][-1].as_py(), batch["text_hash"][-1].as_py()
+        yield batch.filter(pa.array(~same)) if same.any() else batch
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``line`` (from 0) of every line that an earlier one is similar to.
 
     Lines without words never match, and neither do those of rows without an id.
+    Rows with equal ``doc_id`` and text are one document, which is never its own
+    earlier match: what is listed for it holds for each of its rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -175,8 +197,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for piece in pieces(batches, "text"):
-            # Copies are told by order, so a task's rows are taken in order of their id.
+        for piece in pieces(_without_repeated_rows(batches), "text"):
+            # Copies are told by order, so a task's rows are taken in the order that all lines have.
             yield _records(piece, counts.value, seen)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,14 +207,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             # Rows of one word and set stand together, the earliest first.
             again = np.append(False, (word[1:] == word[:-1]) & (sets[1:] == sets[:-1]))[: len(word)]
             rest = np.flatnonzero(~again & (size > 0))
+            # The same line comes once from every task that read a row of its document.
+            same = again & _same_as_before([table[c] for c in ("doc_id", "text_hash", "line")])
             # Equal sets meet under each of their rare words; the first is enough to tell.
-            copy = (size == 0) | again & (place == 0)
+            copy = (size == 0) | again & ~same & (place == 0)
             close = rest[_candidates(word[rest], size[rest].astype(np.int64), place[rest], sketch[rest].view(np.uint64))]
             rows = pa.array(np.concatenate([np.flatnonzero(copy), close]))
             out = table.select(["word", "doc_id", "text_hash", "line"]).take(rows)
             yield from out.append_column("copy", pa.array(np.arange(len(rows)) < copy.sum())).to_batches()
 
-    records = docs.sortWithinPartitions("doc_id").mapInArrow(emit, _RECORD.format(kind))
+    records = docs.sortWithinPartitions("doc_id", "text_hash").mapInArrow(emit, _RECORD.format(kind))
     records = records.repartition("word").sortWithinPartitions("word", "set_hash", "doc_id", "text_hash", "line")
     found = store(records.mapInArrow(meet, f"word long, doc_id {kind}, text_hash long, line int, copy boolean"), "line-candidates")
     copies = found.where("copy").select("doc_id", "text_hash", "line")
@@ -211,7 +235,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, 20_000):
             last, earlier, rows = None, [], []
+            same = _same_as_before([table[c] for c in ("word", "doc_id", "text_hash", "line")]).tolist()
             for i, (word, content) in enumerate(zip(table["word"].to_pylist(), table["content"].to_pylist())):
+                if same[i]:
+                    continue
                 if word != last:
                     last, earlier = word, []
                 own = frozenset(content.encode().split())
@@ -242,7 +269,10 @@ def line_summary(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that repeat earlier ones.  A document may end up empty; all other columns stay as they are."""
+    """``docs`` without the lines that repeat earlier ones.  A document may end up empty; all other columns stay as they are.
+
+    Repeated rows of a document stay, each with the same text left.
+    """
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed", i))
     text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
     return _with_removed(docs, docs.withColumn("text_hash", F.xxhash64("text"))).withColumn("text", text).select(*docs.columns)

@@ -135,6 +135,15 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.line_summary(nothing).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_lines_of_a_repeated_row_stay(spark, parts):
+    first, near = "one two three four five six\nseven eight nine", "one two three four five six\nnew words here only"
+    rows = [(1, first), (2, near), (2, near), (1, first), (2, "seven eight nine\nmore"), (1, first), (3, "one two three four five six again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    kept = sorted(tuple(r) for r in lines.remove_repeated_lines(docs).collect())
+    assert kept == [(1, first)] * 3 + [(2, "more"), (2, "new words here only"), (2, "new words here only"), (3, "")]
+
+
 def test_benchmark_leaks(spark, docs, texts, nothing):
     long = texts[5].split()
     items = [(1, " ".join(long[50:90])), (2, " ".join([*long[200:240], "new"])), (3, " ".join(long[::7][:40])), (4, None), (5, ""), (6, "short")]
