@@ -23,7 +23,8 @@ KINDS = {
 #: For kinds of one character class, the same matches found faster: too short ones are passed over.
 _FAST = {"access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 
-#: A value in this many owners' texts, or this many repositories, is a copied example.
+#: A value in this many owners' texts is a copied example.  If it is in many repositories, two owners are enough;
+#: one owner may use a credential in any number of repositories.
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 20
 
@@ -86,7 +87,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     )))
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     each = rows.select("row", "repository", "owner", F.explode("found").alias("f")).select("row", "repository", "owner", "f.*")
-    common = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    common = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
     verdict = ownership(each).select("hash", common.alias("copied"))
     # The secret ends the match, but for a closing quote, which no pattern takes in.
     live = F.struct((F.col("until") - F.col("size")).alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit("live").alias("kind"), F.col("until"))

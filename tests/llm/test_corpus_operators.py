@@ -193,6 +193,13 @@ def test_secrets_by_ownership(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def test_a_secret_in_many_texts_of_one_owner_is_live(spark):
+    # Both credentials are made up for the test.
+    rows = [(i, "token=Zx81kQ0pLm44", "s1") for i in range(25)] + [(i, "token=Yw72jR9qKn33", f"s{i % 2}") for i in range(25, 50)]
+    found = by_id(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("doc_id", "spans", "n_copied"))
+    assert found == {i: ("assign:0:18,live:6:18", 0) if i < 25 else ("assign:0:18", 1) for i in range(50)}
+
+
 def test_surrogates_are_consistent_and_distinct(spark, nothing):
     # All persons and numbers here are made up for the test.
     rows = [(1, "Maria Lopez (maria.l@x.org) met John Smith, card 4111-1111-1111-1111."), (2, "MARIA.L@X.ORG: 4111 1111 1111 1111, Maria Lopez"), (3, None), (4, "clean")]
