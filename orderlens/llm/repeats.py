@@ -5,7 +5,8 @@ window of ``least`` bytes is filed under one of its own short substrings, its
 anchor: the one with the smallest hash.  Equal windows have the same anchor, so
 each file can be searched on its own.  Neighbouring windows with one anchor form
 a context.  Equal contexts are only counted; the different contexts of an anchor
-meet in one enhanced suffix array (:mod:`orderlens.llm.suffixes`).
+meet in one enhanced suffix array (:mod:`orderlens.llm.suffixes`).  Where they
+are too many for one array, their windows are counted by hash instead.
 
 Substrings that make up a large share of the corpus are chosen as anchors only
 for windows that hold nothing else.  Those windows lie inside a common passage,
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.shared import pieces, range_hashes, store, text_bytes, with_text_key
+from orderlens.llm.shared import pieces, range_hashes, ranges, store, text_bytes, with_text_key
 from orderlens.llm.suffixes import maximal_repeats
 
 LEAST_BYTES = 400
@@ -34,6 +35,9 @@ COMMON_SHARE = 1 / 20_000
 #: Bytes of contexts that go into one suffix array; an anchor's contexts stay together.
 ARRAY_BYTES = 1 << 20
 
+#: Anchors with more bytes of different contexts are searched window by window, over many tasks.
+ANCHOR_BYTES = 4 << 20
+
 _BUCKET_BITS = 20
 
 
@@ -90,14 +94,15 @@ def _contexts(data: np.ndarray, offsets: np.ndarray, least: int, size: int, comm
     return hashes[chosen[inside[heads]].astype(np.int64)], inside[heads], inside[tails] + least, text[inside[heads]]
 
 
-def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool = True) -> tuple[DataFrame, DataFrame]:
+def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool = True, anchor_bytes: int = ANCHOR_BYTES) -> tuple[DataFrame, DataFrame]:
     """All contexts (``key``, ``anchor``, ``context``, ``start``, ``size``) and the repeats found in the different ones.
 
     Repeats have ``anchor``, ``context``, ``group``, ``start`` and ``size``:
     rows with equal ``group`` are the occurrences of one maximal repeat, as
     places in contexts.  Without ``nested``, each place is given only with its
     longest repeat, which covers the same bytes.  A context that occurs more than once is a repeat of its
-    own.
+    own.  Without ``nested``, contexts of anchors with more than ``anchor_bytes``
+    of them have one range each, which covers the same bytes and has no ``group``.
     """
     size = max(1, least // 4)
     common = docs.sparkSession.sparkContext.broadcast(_common_buckets(docs, size))
@@ -118,9 +123,8 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool =
     places = store(keyed.mapInArrow(cut, "key struct<a: long, b: long>, anchor long, context long, start long, size long"), "contexts")
     different = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("first"))
     different = store(different, "distinct-contexts")
-    several = different.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1").select("anchor")
-    wanted = different.join(several, "anchor").select("anchor", "context", "first.*")
-    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "context", "start", "size")).alias("wanted"))
+    several = different.groupBy("anchor").agg(F.count("*").alias("contexts"), F.sum("first.size").alias("bytes")).where("contexts > 1")
+    several = store(several.select("anchor", (F.col("bytes") > (2**63 - 1 if nested else anchor_bytes)).alias("large")), "shared-anchors")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -130,7 +134,11 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool =
                 rows += [(w["anchor"], w["context"], text[w["start"] : w["start"] + w["size"]]) for w in wanted]
             yield pa.RecordBatch.from_pydict(dict(zip(("anchor", "context", "bytes"), map(list, zip(*rows)))))
 
-    found = keyed.join(wanted, "key").select("text", "wanted").mapInArrow(read, "anchor long, context long, bytes binary")
+    def strings(anchors: DataFrame) -> DataFrame:
+        wanted = different.join(anchors.select("anchor"), "anchor").select("anchor", "context", "first.*")
+        wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "context", "start", "size")).alias("wanted"))
+        # Equal texts share a key, so a context may come more than once.
+        return keyed.join(wanted, "key").select("text", "wanted").mapInArrow(read, "anchor long, context long, bytes binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchors, contexts, strings in _whole_anchors(batches):
@@ -146,11 +154,36 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool =
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["anchor", "context", "group", "start", "size"])
 
     schema = "anchor long, context long, group long, start long, size long"
-    repeats = found.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(search, schema)
+    repeats = strings(several.where("not large")).repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(search, schema)
     whole = different.where("n > 1").select("anchor", "context", F.col("context").alias("group"), F.lit(0).cast("long").alias("start"), "first.size")
+    if not several.where("large").isEmpty():
+        repeats = repeats.union(_repeated_windows(strings(several.where("large")), least))
     return places, repeats.union(whole)
 
 
+def _repeated_windows(contexts: DataFrame, least: int) -> DataFrame:
+    """For each context, the range covered by windows of ``least`` bytes that occur in it or others more than once.
+
+    All windows of a context hold its anchor, so those found twice cover one range.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_128_digest
+        for piece in pieces(batches, "bytes"):
+            strings = piece["bytes"].to_pylist()
+            count = np.array([len(s) - least + 1 for s in strings], np.int64)
+            hashes = np.frombuffer(b"".join(digest(s[i : i + least]) for s, n in zip(strings, count.tolist()) for i in range(n)), np.int64).reshape(-1, 2)
+            row = pa.array(np.repeat(np.arange(len(strings)), count))
+            columns = [piece["anchor"].take(row), piece["context"].take(row), *map(pa.array, (ranges(np.zeros(len(count), np.int64), count), hashes[:, 0].copy(), hashes[:, 1].copy()))]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "start", "high", "low"])
+
+    contexts = store(contexts.dropDuplicates(["anchor", "context"]), "large-anchors")
+    windows = contexts.mapInArrow(cut, "anchor long, context long, start long, high long, low long")
+    twice = windows.groupBy("high", "low").agg(F.count("*").alias("n")).where("n > 1").select("high", "low")
+    covered = windows.join(twice, ["high", "low"]).groupBy("anchor", "context").agg(F.min("start").alias("start"), F.max("start").alias("last"))
+    return covered.select("anchor", "context", F.lit(None).cast("long").alias("group"), "start", (F.col("last") - F.col("start") + least).alias("size"))
+
+
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Distinct contexts in groups of about ``ARRAY_BYTES``, cut only between anchors."""
     rows: list[tuple[int, int, bytes]] = []
@@ -179,7 +212,7 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def with_repeats(docs: DataFrame, use: Callable[[object, bytes, list[tuple[int, int]]], tuple], schema: str, least: int = LEAST_BYTES) -> DataFrame:
+def with_repeats(docs: DataFrame, use: Callable[[object, bytes, list[tuple[int, int]]], tuple], schema: str, least: int = LEAST_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """``use(doc_id, text, spans)`` for every document, as rows of ``schema``.
 
     ``spans`` are the byte ranges covered by strings of ``least`` bytes that
@@ -187,7 +220,7 @@ def with_repeats(docs: DataFrame, use: Callable[[object, bytes, list[tuple[int,
     merged.  A null text is empty.  Repeated rows are copies of each other, so
     all of their text is repeated if it has ``least`` bytes.
     """
-    places, repeats = repeated_contexts(docs, least, nested=False)
+    places, repeats = repeated_contexts(docs, least, nested=False, anchor_bytes=anchor_bytes)
     spans = repeats.groupBy("anchor", "context").agg(F.collect_set(F.struct("start", F.expr("start + size").alias("end"))).alias("found"))
     spans = places.select("key", "anchor", "context", F.col("start").alias("at")).join(spans, ["anchor", "context"])
     spans = spans.select("key", F.explode("found").alias("f"), "at").select("key", F.struct((F.col("at") + F.col("f.start")).alias("start"), (F.col("at") + F.col("f.end")).alias("end")).alias("span"))
@@ -202,7 +235,7 @@ def with_repeats(docs: DataFrame, use: Callable[[object, bytes, list[tuple[int,
     return with_text_key(docs.select("doc_id", "text")).join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(run, schema)
 
 
-def removal_summary(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
+def removal_summary(docs: DataFrame, least: int = LEAST_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the SHA-256 of the bytes outside repeats."""
 
     def summary(doc_id: object, text: bytes, spans: list[tuple[int, int]]) -> tuple:
@@ -211,4 +244,4 @@ def removal_summary(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         return doc_id, len(text), sum(b - a for a, b in spans), len(spans), kept.hexdigest()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_repeats(docs, summary, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string", least)
+    return with_repeats(docs, summary, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string", least, anchor_bytes)

@@ -120,6 +120,19 @@ def test_repeated_passages(docs, texts, nothing, least):
     assert repeats.removal_summary(nothing, least).count() == 0
 
 
+def test_large_anchors_are_searched_by_window_without_loss(spark, docs, monkeypatch):
+    rng = np.random.default_rng(1)
+    write = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    footer, shared = write(40), write(30)
+    rows = [(i, write(80) + (shared if i % 4 == 0 else "") + footer + write(80)) for i in range(60)]
+    for table in (docs, spark.createDataFrame(rows, "doc_id long, text string")):
+        expected = by_id(repeats.removal_summary(table, 50))
+        with monkeypatch.context() as patch:
+            # No anchor's contexts may meet in one array.
+            patch.setattr(repeats, "maximal_repeats", None)
+            assert by_id(repeats.removal_summary(table, 50, anchor_bytes=0)) == expected
+
+
 def test_repeated_lines(docs, texts, nothing):
     earlier, found = [], by_id(lines.line_summary(docs))
     for i, text in enumerate(texts):
