@@ -43,7 +43,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 #: In order of precedence where matches overlap.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@(?=-*[A-Za-z0-9])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "card": re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w])", re.A),
     "phone": re.compile(r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3}[ -]?\d{3,4}(?!\w)", re.A),
     "ip": re.compile(rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)", re.A),
@@ -88,8 +88,12 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of a value, in the form of :func:`find_entities`' values."""
+    """The replacement of a value, in the form of :func:`find_entities`' values.
+
+    Where a form has few values, many attempts fail; later ones are longer, so a free one is always found.
+    """
     below = _choices(key, kind, value, attempt)
+    longer = attempt // 8
     if kind == "name":
         given = value.split()[0]
         script, gender = _KIND_OF_NAME[given]
@@ -97,12 +101,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         surname = "".join(SYLLABLES[script][below(len(SYLLABLES[script]))] for _ in range(3 + attempt // 4))
         return f"{others[below(len(others))]} {surname.capitalize()}"
     if kind == "ip":
-        return ".".join(str(1 + below(254)) for _ in range(4))
+        return ".".join(str(1 + below(254)) for _ in range(4 + longer))
     if kind == "email":
         name, _, top = value.rpartition(".")
-        return "".join(chr(97 + below(26)) if c.isalpha() else str(below(10)) if c.isdigit() else c for c in name) + "." + top
+        return "".join(chr(97 + below(26)) for _ in range(longer)) + "".join(chr(97 + below(26)) if c.isalpha() else str(below(10)) if c.isdigit() else c for c in name) + "." + top
     # The first digit tells a card's issuer or a phone's region.
-    out = value[0] + "".join(str(below(10)) for _ in value[1:])
+    out = value[0] + "".join(str(below(10)) for _ in range(len(value) - 1 + longer))
     if kind == "card":
         # A card number stays valid, or invalid.
         out = next(c for d in range(10) if (_luhn(c := out[:-1] + str((int(out[-1]) + d) % 10)) == 0) == (_luhn(value) == 0))
@@ -113,7 +117,7 @@ def _written_like(mention: str, kind: str, new: str) -> str:
     """The surrogate with the mention's separators or capitals."""
     if kind in ("card", "phone"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     return new.upper() if kind == "email" and mention.isupper() else new
 
 

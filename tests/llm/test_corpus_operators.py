@@ -226,6 +226,14 @@ def test_surrogates_are_consistent_and_distinct(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_every_value_gets_a_surrogate(spark):
+    # The addresses are made up for the test; the first is junk, and the others use up all that have their form.
+    texts = ["--@--.--", *(f"{i}@{j}.x" for i in range(10) for j in range(10))]
+    found = by_id(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    assert found.pop(0) == ("--@--.--", 0)
+    assert len({t for t, _ in found.values()} - set(texts)) == 100
+
+
 def test_web_archive_round_trip(spark):
     prepare(spark)
     pages = [(1, "u", "é" * 60), (2, None, "é" * 60), (3, "a\r\nb", "y" * 99), (4, "u", "y" * 99), (5, "u", None), (6, "u", "")]
