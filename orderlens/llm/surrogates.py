@@ -2,7 +2,7 @@
 
 A value gets one surrogate everywhere, so texts still tell who is who.  It is
 derived from the value and a secret key, keeps the value's form (digits,
-separators, letter case, card check digit, a name's gender and script), and is
+separators, letter case, check digits of cards and accounts, a name's gender and script), and is
 checked over the corpus: no two values share a surrogate, and none is itself a
 value that occurs.
 """
@@ -21,10 +21,20 @@ from pyspark.sql.types import LongType
 
 from orderlens.llm.shared import pieces, schema_with, store, with_text_key
 
-#: Given names by script and gender.  A given name before a capitalised word marks a person.
+#: Given names by script and gender.  A given name before a capitalised word marks a person, as does a title.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Carmen Claire Elena Emma Julia Laura Lucia Maria Marie Olivia Sarah Sofia Sophie".split(),
-    ("latin", "male"): "Carlos David Felix James John Jean Lucas Luis Martin Michael Paul Peter Pierre Robert Thomas".split(),
+    ("latin", "female"): (
+        "Alice Amanda Amy Ana Andrea Angela Anna Anne Barbara Beatriz Brigitte Camille Carmen Caroline Catherine Charlotte Christine Claire Claudia "
+        "Cristina Deborah Elena Elizabeth Emily Emma Eva Hannah Heike Helen Isabel Isabelle Jennifer Jessica Julia Julie Karen Katharina Laura Linda Lisa "
+        "Lucia Lucía Margaret Maria María Marie Marta Mary Michelle Monika Nancy Nathalie Nicole Olivia Patricia Petra Pilar Rachel Rebecca Sabine Sandra "
+        "Sara Sarah Sofia Sophie Stephanie Susan Susanne Teresa Ursula Valérie"
+    ).split(),
+    ("latin", "male"): (
+        "Alain Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Bernard Brian Carlos Charles Christian Christopher Daniel David Diego Edward Eric "
+        "Felix Fernando Francisco François Frank George Hans Henry Jacques James Javier Jean Joachim John Jonathan Jorge José Joseph Juan Jürgen Kevin Klaus "
+        "Laurent Louis Lucas Luis Manuel Mark Martin Matthew Michael Miguel Nicolas Olivier Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ryan "
+        "Sebastian Stefan Stephen Steven Thomas Timothy Uwe William Wolfgang"
+    ).split(),
     ("cyrillic", "female"): "Анна Вера Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Άννα Ελένη Ειρήνη Κατερίνα Μαρία Σοφία".split(),
@@ -39,31 +49,86 @@ SYLLABLES = {
 }
 
 _KIND_OF_NAME = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
+_UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_SURNAME = rf"(?:[{_UPPER}]['’])?[{_UPPER}][^\W\d_]+(?:['’-][{_UPPER}][^\W\d_]+)*"
+_GIVEN = "|".join(sorted(_KIND_OF_NAME, key=len, reverse=True))
+_TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Κύριος|Κυρία"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 #: In order of precedence where matches overlap.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@(?=-*[A-Za-z0-9])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    # International account numbers; their check digits tell them from other codes.
+    "account": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.A),
     "card": re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w])", re.A),
     "phone": re.compile(r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3}[ -]?\d{3,4}(?!\w)", re.A),
     "ip": re.compile(rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)", re.A),
-    "name": re.compile(rf"\b(?:{'|'.join(_KIND_OF_NAME)}) [^\W\d_]+\b"),
+    # United States, United Kingdom, Spain (persons, then foreigners), and numbers that are named as one.
+    "id": re.compile(
+        r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|\d{8}-?[A-HJ-NP-TV-Z]|[XYZ]-?\d{7}-?[A-Z])(?![\w-])"
+        r"|\b(?i:passport|passeport|pasaporte|reisepass|steuer-id|tax id|national id|account|konto|compte|cuenta)(?i: number| no\.?| nr\.?|nummer)?:? (?P<value>[A-Z]{0,2}\d[\d ]{4,16}\d)(?!\w)",
+        re.A,
+    ),
+    # Without a country code: (415) 555-0132, 415-555-0132, 0171 1234567, 020 7946 0958, 01 23 45 67 89, 612 34 56 78.
+    "local phone": re.compile(
+        r"(?<![\w+])(?<!\d[ .,-])(?:\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}([ .-])\d{3}\1\d{4}|0\d([ .-])\d{2}(?:\2\d{2}){3}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|[67]\d{2}(?: \d{2}){3})(?!\w|[.,-]\d)",
+        re.A,
+    ),
+    "name": re.compile(rf"\b(?P<given>{_GIVEN})(?:[ -](?:{_GIVEN}|[{_UPPER}]\.))* (?:(?:de|del|la|von|van|der|den|di|da|du|le) )*(?P<surname>{_SURNAME})\b"),
+    "titled": re.compile(rf"\b(?:{_TITLES})\.? (?P<value>{_SURNAME})\b"),
 }
 
+_NUMBERS = ("card", "phone", "ip", "account", "id", "local phone")
+
+
+def _account_rest(code: str) -> int:
+    """1 for a valid international account number."""
+    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
+
+
+def _free(found: list[tuple[int, int, str, str]], start: int, end: int) -> bool:
+    return all(end <= a or b <= start for a, b, _, _ in found)
+
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Start, end, kind and value of every mention, in order.  Mentions of one value may be written differently."""
+    """Start, end, kind and value of every mention, in order.  Mentions of one value may be written differently.
+
+    A surname after a title, or alone after the full name, stands for the first person of that name in the text.
+    """
     found: list[tuple[int, int, str, str]] = []
     digits = any(d in text for d in "0123456789")
+    # Surname: where its person is first named in full, and the value.
+    persons: dict[str, tuple[int, str]] = {}
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text or kind in ("card", "phone", "ip") and not digits:
+        if kind == "email" and "@" not in text or kind in _NUMBERS and not digits:
             continue
         for m in pattern.finditer(text):
-            if kind == "name" and not m[0].split()[1][0].isupper():
+            group = "value" if pattern.groupindex.get("value") and m["value"] else 0
+            (start, end), mention = m.span(group), m[group]
+            if kind == "account":
+                # Words in capitals may follow.
+                while " " in mention and _account_rest(mention.replace(" ", "")) != 1:
+                    mention = mention.rpartition(" ")[0]
+                end = start + len(mention)
+                if len(mention) < 5 or _account_rest(mention.replace(" ", "")) != 1:
+                    continue
+            if not _free(found, start, end):
                 continue
-            if all(m.end() <= a or b <= m.start() for a, b, _, _ in found):
-                value = m[0].lower() if kind == "email" else m[0] if kind in ("ip", "name") else re.sub(r"\D", "", m[0])
-                found.append((m.start(), m.end(), kind, value))
+            if kind == "name":
+                value = f"{m['given']} {m['surname']}"
+                persons.setdefault(m["surname"], (end, value))
+            elif kind == "titled":
+                value = persons.get(mention, (0, mention))[1]
+            elif kind in ("account", "id"):
+                value = re.sub(r"[ -]", "", mention)
+            else:
+                value = mention.lower() if kind == "email" else mention if kind == "ip" else re.sub(r"\D", "", mention)
+            found.append((start, end, {"titled": "name", "local phone": "phone"}.get(kind, kind), value))
+    if persons:
+        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(persons, key=len, reverse=True)))})\b", text):
+            named, value = persons[m[0]]
+            if m.start() >= named and _free(found, *m.span()):
+                found.append((*m.span(), "name", value))
     return sorted(found)
 
 
@@ -95,16 +160,23 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     below = _choices(key, kind, value, attempt)
     longer = attempt // 8
     if kind == "name":
-        given = value.split()[0]
-        script, gender = _KIND_OF_NAME[given]
-        others = [n for n in GIVEN_NAMES[script, gender] if n != given]
+        given = value.split()[0] if " " in value else None
+        script, gender = _KIND_OF_NAME[given] if given else ("cyrillic" if "Ѐ" <= value[0] else "greek" if "Ͱ" <= value[0] else "latin", None)
         surname = "".join(SYLLABLES[script][below(len(SYLLABLES[script]))] for _ in range(3 + attempt // 4))
+        if not given:
+            return surname.capitalize()
+        others = [n for n in GIVEN_NAMES[script, gender] if n != given]
         return f"{others[below(len(others))]} {surname.capitalize()}"
     if kind == "ip":
         return ".".join(str(1 + below(254)) for _ in range(4 + longer))
     if kind == "email":
         name, _, top = value.rpartition(".")
         return "".join(chr(97 + below(26)) for _ in range(longer)) + "".join(chr(97 + below(26)) if c.isalpha() else str(below(10)) if c.isdigit() else c for c in name) + "." + top
+    if kind in ("account", "id"):
+        # An account's country stays.
+        kept = 4 if kind == "account" else 0
+        out = "".join(chr(65 + below(26)) if c.isalpha() else str(below(10)) for c in value[kept:] + "0" * longer)
+        return f"{value[:2]}{98 - _account_rest(value[:2] + '00' + out):02}{out}" if kept else out
     # The first digit tells a card's issuer or a phone's region.
     out = value[0] + "".join(str(below(10)) for _ in range(len(value) - 1 + longer))
     if kind == "card":
@@ -114,10 +186,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def _written_like(mention: str, kind: str, new: str) -> str:
-    """The surrogate with the mention's separators or capitals."""
-    if kind in ("card", "phone"):
-        digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
+    """The surrogate with the mention's separators or capitals; of a name, only the surname where the mention has no more."""
+    if kind in ("card", "phone", "account", "id"):
+        signs = iter(new)
+        return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
+    if kind == "name" and " " not in mention:
+        return new.split()[-1]
     return new.upper() if kind == "email" and mention.isupper() else new
 
 

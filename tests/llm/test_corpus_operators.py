@@ -226,6 +226,29 @@ def test_surrogates_are_consistent_and_distinct(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_personal_data_in_many_forms():
+    # All persons and numbers here are made up for the test.
+    for value in [
+        "(415) 555-0132", "415-555-0132", "0171 1234567", "020 7946 0958", "01 23 45 67 89", "612 34 56 78", "+1 (415) 555-0132", "078-05-1120", "QQ 12 34 56 C",
+        "12345678Z", "X-1234567-L", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "Jennifer O'Neill", "John F. Smith", "Ludwig",
+    ]:
+        text = f"It is {'Herr ' * (value == 'Ludwig')}{value} AND more"
+        (start, end, kind, found), = surrogates.find_entities(text)
+        assert text[start:end] == value
+        new = surrogates.surrogate(b"key", kind, found)
+        assert new != found and (kind != "account" or surrogates._account_rest(new) == 1)
+    for text in ["in 2024-10-11 at 10.30", "1,234,567.89 or 10 000 000", "version 1.2.3", "Maria went home"]:
+        assert surrogates.find_entities(text) == []
+
+
+def test_a_later_surname_follows_the_person(spark):
+    # The persons are made up for the test.
+    docs = spark.createDataFrame([(1, "John Smith came. Mr Smith sat, and Smith spoke to Dr. Jones.")], "doc_id long, text string")
+    text, n = by_id(surrogates.replace_personal_data(docs, "key"))[1]
+    _, surname, title, lone, other = re.fullmatch(r"(\w+) (\w+) came. Mr (\w+) sat, and (\w+) spoke to Dr. (\w+).", text).groups()
+    assert n == 4 and surname == title == lone != other and not {"Smith", "Jones"} & {surname, other}
+
+
 def test_every_value_gets_a_surrogate(spark):
     # The addresses are made up for the test; the first is junk, and the others use up all that have their form.
     texts = ["--@--.--", *(f"{i}@{j}.x" for i in range(10) for j in range(10))]
