@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontaminate, lines, quality, repeats, secrets, simhash, surrogates, token_files, warc
+from orderlens.llm import bpe, decontaminate, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
 from orderlens.llm.shared import new_folder, read_table
 
-#: Closes each document in token files.
+#: Closes each document in token files and packed sequences.
 END_ID = 1
 
+#: Tokens of a training sequence.
+SEQUENCE = 4096
+
 
 def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -85,3 +88,10 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go when all documents share as few training sequences as possible."""
+    docs = read_table(spark, root, "documents")
+    pieces = packing.cut_documents(docs, _vocabulary("word_bpe_49k.json", tokenizers), END_ID, SEQUENCE)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE)
