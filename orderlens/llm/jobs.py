@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontaminate, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
+from orderlens.llm import bpe, decontaminate, divergence, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
 from orderlens.llm.shared import new_folder, read_table
 
 #: Closes each document in token files and packed sequences.
@@ -95,3 +95,8 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     docs = read_table(spark, root, "documents")
     pieces = packing.cut_documents(docs, _vocabulary("word_bpe_49k.json", tokenizers), END_ID, SEQUENCE)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))

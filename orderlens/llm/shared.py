@@ -89,16 +89,30 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def sections(data: np.ndarray, offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of stretches of about ``limit`` bytes that end before a space, and where each text starts in them."""
+    start = 0
+    while start < len(data):
+        end = min(start + limit, len(data))
+        while end < len(data) and data[end] != 0x20:
+            end += 1
+        yield start, end, np.clip(offsets, start, end) - start
+        start = end
+
+
 _SOLID = np.ones(256, bool)
 _SOLID[list(SPACES)] = False
 
 
 class Words:
-    """The words of many texts as arrays: byte range, text number and 64-bit hash of each."""
+    """The words of many texts as arrays: byte range, text number and 64-bit hash of each.
+
+    ``kind`` tells which bytes belong to words; by default all but white space.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = _SOLID):
         self.data, self.offsets = data, offsets
-        self.solid = solid = _SOLID[data]
+        self.solid = solid = kind[data]
         first, last = solid.copy(), solid.copy()
         if len(data):
             first[1:] &= ~solid[:-1]

@@ -15,12 +15,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from orderlens.llm.memory import Lists, Numbers
-from orderlens.llm.shared import range_hashes, sums
+from orderlens.llm.shared import range_hashes, sections, sums
 
 #: How such a vocabulary file splits words; words of any other file are encoded whole.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-#: Bytes of text turned into arrays at once, cut at a space; the arrays take about 60 times as much memory.
+#: Bytes of text turned into arrays at once; the arrays take about 60 times as much memory.
 SECTION = 4 << 20
 
 #: A worker forgets all words once it remembers this many.
@@ -104,15 +104,11 @@ def encode_words(data: np.ndarray, offsets: np.ndarray, tokenizer: str) -> tuple
     ``data`` and ``offsets`` are the texts' bytes and where each starts;
     ``tokenizer`` is the content of the vocabulary file.
     """
-    ids, sizes, start = [np.zeros(0, np.int32)], np.zeros(len(offsets) - 1, np.int64), 0
-    while start < len(data):
-        end = start + SECTION
-        while end < len(data) and data[end] != 0x20:
-            end += 1
-        some, counts = _encode_section(data[start:end], np.clip(offsets, start, min(end, len(data))) - start, tokenizer)
+    ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(offsets) - 1, np.int64)
+    for start, end, bounds in sections(data, offsets, SECTION):
+        some, counts = _encode_section(data[start:end], bounds, tokenizer)
         ids.append(some)
         sizes += counts
-        start = end
     return np.concatenate(ids), sizes
 
 
