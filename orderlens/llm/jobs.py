@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontaminate, divergence, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
+from orderlens.llm import alignment, bpe, decontaminate, divergence, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
 from orderlens.llm.shared import new_folder, read_table
 
 #: Closes each document in token files and packed sequences.
@@ -100,3 +100,10 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language are from each other in their words, and the words that set each apart."""
     return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's tokens by a byte-level vocabulary and by a piece model match, and how usual these matches are."""
+    files = (_vocabulary(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    counts = alignment.link_counts(alignment.align(read_table(spark, root, "documents"), *files, digest=True))
+    return counts.withColumnRenamed("groups", "groups_sha256")
