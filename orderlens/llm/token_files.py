@@ -17,9 +17,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.shared import IdTable, pieces, ranges, store, sums
+from orderlens.llm.shared import pieces, ranges, store, text_bytes
+from orderlens.llm.word_tokens import encode_words
 
 #: Frequencies add up to 2 ** SCALE.
 SCALE = 20
@@ -37,8 +35,6 @@ STRETCH = 128
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
 
-REMEMBERED = 500_000
-
 _LOW, _WORD, _SHIFT = np.uint64(1 << 31), np.uint64(32), np.uint64(SCALE)
 _HEADER = np.dtype([("ids", "<u8"), ("lanes", "<u4"), ("points", "<u4"), ("words", "<u8")])
 
@@ -108,33 +104,6 @@ def decode_block(payload: bytes, table: Frequencies) -> np.ndarray:
     return out.reshape(-1)[:n]
 
 
-@cache
-def _words(tokenizer: str) -> tuple[Tokenizer, list[IdTable]]:
-    return Tokenizer.from_str(tokenizer), [IdTable()]
-
-
-def _tokenize(texts: list[str | None], tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and each text's number of ids, for a tokenizer that drops white space.
-
-    Such a tokenizer treats words between blanks alone, so each is encoded once.
-    """
-    library, tables = _words(tokenizer)
-    if len(tables[0].number) > REMEMBERED:
-        tables[0] = IdTable()
-    table = tables[0]
-    cut = [_WORDS.findall(t or "") for t in texts]
-    new = list(set().union(*cut).difference(table.number))
-    for at in range(0, len(new), 10_000):
-        some = new[at : at + 10_000]
-        found = library.encode(some, is_pretokenized=True, add_special_tokens=False)
-        table.add(some, np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-    ids, sizes = table.get(chain.from_iterable(cut))
-    return ids, sums(sizes, map(len, cut))
-
-
-_WORDS = re.compile(r"[^ \t\n\r]+")
-
-
 def id_type(tokenizer: str, end_id: int) -> np.dtype:
     """The narrowest integer type that holds all ids of a vocabulary file."""
     ids = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()
@@ -142,13 +111,13 @@ def id_type(tokenizer: str, end_id: int) -> np.dtype:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, kind: np.dtype) -> DataFrame:
-    """``doc_id`` and ``ids`` (integers of type ``kind``) with ``end_id`` after each text; null: empty."""
+    """``doc_id`` and ``ids`` (integers of type ``kind``) with ``end_id`` after each text; null: empty.  See :mod:`orderlens.llm.word_tokens`."""
     with open(tokenizer, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 4 << 20):
-            ids, sizes = _tokenize(piece["text"].to_pylist(), content.value)
+            ids, sizes = encode_words(*text_bytes(piece["text"]), content.value)
             ends = np.cumsum(sizes + 1)
             data = np.full(ends[-1], end_id, kind)
             data[ranges(ends - sizes - 1, sizes)] = ids
