@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import approximate, discounts, employees, orders, products, publish, quality, revenue, shipping, suppliers, trends
-from orderlens.workspace import workspace
+from orderlens.plans import approximate, baskets, customers, discounts, employees, forecast, orders, products, publish, quality
+from orderlens.plans import returns, revenue, shipping, suppliers, trends
+from orderlens.sources.tables import read_table
+from orderlens.workspace import materialize, workspace
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +246,34 @@ def discount_band_by_year(spark, root):
     return discounts.discount_band_by_year(_fact(spark, root))
 
 
+# Baskets, demand and returns.
+def products_bought_together(spark, root):
+    tables = _tables(spark, root)
+    return baskets.products_bought_together(tables.order_details, tables.products)
+
+
+def product_demand_forecast(spark, root):
+    tables = _tables(spark, root)
+    return forecast.product_demand_forecast(tables.sales_orders, tables.order_details)
+
+
+def revenue_after_returns(spark, root):
+    fact = _fact(spark, root)
+    checked = materialize(spark, returns.checked_returns(read_table(spark, root, "order_returns"), fact, _tables(spark, root).order_details), "returns")
+    publish.publish(returns.rejected_returns(checked), "quarantined_returns")
+    return returns.revenue_after_returns(fact, checked)
+
+
+# Customers.
+def top_customers_by_revenue(spark, root):
+    return customers.top_customers_by_revenue(_fact(spark, root), read_table(spark, root, "order_customers"), read_table(spark, root, "sales_customers"))
+
+
+def customer_cohort_retention(spark, root):
+    buyers = (read_table(spark, root, name) for name in ("order_customers", "sales_customers"))
+    return customers.cohort_retention(_tables(spark, root).sales_orders, *buyers)
+
+
 # Suppliers.
 def supplier_order_score(spark, root):
     return suppliers.supplier_order_score(_tables(spark, root))
@@ -317,3 +347,11 @@ def late_arrival_report(spark, root):
 # Stored reports.
 def published_reports_refresh(spark, root):
     return publish.refresh_all_reports(spark, root)
+
+
+def stored_reports_reconciliation(spark, root):
+    return publish.reconcile_reports(spark, root)
+
+
+def employee_quarterly_kpi(spark, root):
+    return publish.refresh_employee_quarterly_kpi(spark, root)

@@ -2,12 +2,14 @@
 
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
 merge per task and per key without shuffling the distinct values; quantiles
-use Greenwald-Khanna summaries (``percentile_approx``).  Both are mergeable,
-so results do not depend on partitioning beyond their error bounds.
+use Greenwald-Khanna summaries (``percentile_approx``); heavy hitters use
+frequent-item sketches (``approx_top_k``).  All are mergeable, so results do not depend on partitioning beyond their error bounds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +54,16 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def heavy_hitter_products(lines: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Products holding at least ``threshold`` of all order lines with a product id.
+    """Products holding at least ``threshold`` of all order lines with a product id, with their estimated share.
 
-    Counts are exact: a per-product count aggregates partially in every task
-    (a product with a tenth of all lines becomes one partial row per task)
-    and the divisor is a scalar subquery, so the estimate's error is zero
-    and the output holds exactly the products at or above the threshold.
+    Each task keeps a sketch of its most frequent products, and only the
+    sketches are merged: one scan, and no shuffle of product ids.  A sketch
+    that tracks ``n`` products overstates a count by at most 3.5 / n of all
+    lines, here 3.5 % of the threshold, and never understates it, so no
+    product at or above the threshold is missed.
     """
+    most, tracked = math.ceil(1.1 / threshold), math.ceil(100 / threshold)
     known = lines.where(F.col("product_id").isNotNull())
-    total = known.agg(F.count(F.lit(1))).scalar()
-    out = (
-        known.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("product_id", (F.col("n").cast("double") / total.cast("double")).alias("est_share"))
-        .where(F.col("est_share") >= F.lit(threshold))
-    )
-    return typed(out, [("product_id", "bigint"), ("est_share", "double")])
+    sketch = known.agg(F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    shares = sketch.select(F.inline("top"), "total").select(F.col("item").alias("product_id"), (F.col("count") / F.col("total")).alias("est_share"))
+    return typed(shares.where(F.col("est_share") >= F.lit(threshold)), [("product_id", "bigint"), ("est_share", "double")])

@@ -231,6 +231,55 @@ def employee_kpi_by_year(fact: DataFrame, as_of=None) -> DataFrame:
     return _kpi(fact, limit_current_year=True, own_divisors=True, as_of=as_of)
 
 
+def employee_quarterly_kpi(fact: DataFrame, as_of=None) -> DataFrame:
+    """Salesperson KPI: shipped revenue overall, in the latest order's quarter and in each of the two before it.
+
+    Each quarter's ratio divides by the company total of that quarter.
+    """
+    fact, anchor = anchored(fact, as_of=as_of)
+    quarters = lambda date: F.year(date) * 4 + F.quarter(date)
+    aged = fact.withColumn("__age", quarters(anchor) - quarters("order_date"))
+    shipped = F.col("shipped_date").isNotNull()
+    names = ["curr_quarter", "1q_ago", "2q_ago"]
+    condition_sum = lambda cond: F.sum(F.when(cond, F.col("revenue")).otherwise(F.lit(0).cast("decimal(38,4)")))
+    grouped = aged.groupBy(*EMPLOYEE).agg(
+        condition_sum(shipped).alias("total"), *(condition_sum(shipped & (F.col("__age") == i)).alias(f"rev_{n}") for i, n in enumerate(names))
+    )
+    totals = grouped.agg(F.struct(*(F.sum(f"rev_{n}").alias(n) for n in names))).scalar()
+    share = {n: ratio(f"rev_{n}", totals[n]) for n in names}
+    out = grouped.select(
+        F.col("employees_id").alias("emp_id"),
+        F.col("full_name_emp").alias("emp_name"),
+        F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("total_rev"),
+        *(f"rev_{n}" for n in names),
+        share["curr_quarter"].alias("curr_quarter_ratio"),
+        share["1q_ago"].alias("ratio_1q_ago"),
+        share["2q_ago"].alias("ratio_2q_ago"),
+    ).orderBy(desc("total_rev"))
+    money = [(f"rev_{n}", "decimal(38,4)") for n in names]
+    ratios = [(c, "double") for c in ("curr_quarter_ratio", "ratio_1q_ago", "ratio_2q_ago")]
+    return typed(out, [("emp_id", "bigint"), ("emp_name", "string"), ("total_rev", "double"), *money, *ratios])
+
+
+EMPLOYEE_QUARTERLY_KPI_SQL = FACT_WITH_SQL + """
+, a AS (SELECT *, year(order_date) * 4 + quarter(order_date) AS q FROM sales_fact),
+g AS (
+  SELECT employees_id, full_name_emp,
+         sum(CASE WHEN shipped_date IS NOT NULL THEN revenue ELSE 0 END) AS total,
+         sum(CASE WHEN shipped_date IS NOT NULL AND q = (SELECT max(q) FROM a) THEN revenue ELSE 0 END) AS q0,
+         sum(CASE WHEN shipped_date IS NOT NULL AND q = (SELECT max(q) FROM a) - 1 THEN revenue ELSE 0 END) AS q1,
+         sum(CASE WHEN shipped_date IS NOT NULL AND q = (SELECT max(q) FROM a) - 2 THEN revenue ELSE 0 END) AS q2
+  FROM a GROUP BY ALL
+)
+SELECT employees_id AS emp_id, full_name_emp AS emp_name, coalesce(CAST(total AS DOUBLE), 0) AS total_rev,
+       CAST(q0 AS DECIMAL(38,4)) AS rev_curr_quarter, CAST(q1 AS DECIMAL(38,4)) AS rev_1q_ago, CAST(q2 AS DECIMAL(38,4)) AS rev_2q_ago,
+       CAST(q0 AS DOUBLE) / nullif((SELECT CAST(sum(q0) AS DOUBLE) FROM g), 0) AS curr_quarter_ratio,
+       CAST(q1 AS DOUBLE) / nullif((SELECT CAST(sum(q1) AS DOUBLE) FROM g), 0) AS ratio_1q_ago,
+       CAST(q2 AS DOUBLE) / nullif((SELECT CAST(sum(q2) AS DOUBLE) FROM g), 0) AS ratio_2q_ago
+FROM g ORDER BY total_rev DESC
+"""
+
+
 def employee_shipping_times(fact: DataFrame) -> DataFrame:
     """Fastest, average (truncated) and slowest days to ship per salesperson, per fact row."""
     out = fact.groupBy(*EMPLOYEE).agg(

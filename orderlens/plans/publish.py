@@ -12,16 +12,21 @@ that names its source folder in ``spark.orderlens.source``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.config import warehouse_dir
+from orderlens.functions.measures import gross_value, net_value
+from orderlens.operators.lookup import bounded_broadcast
 from orderlens.plans.discounts import discount_impact
-from orderlens.plans.employees import employee_category_mix, employee_kpi
+from orderlens.plans.employees import employee_category_mix, employee_kpi, employee_quarterly_kpi
+from orderlens.plans.fact import PRODUCT_BROADCAST_ROWS, sales_fact
 from orderlens.plans.products import product_trailing_months
 from orderlens.plans.trends import monthly_revenue_trend
+from orderlens.sources.tables import SalesTables, load_tables
 from orderlens.workspace import Workspace, workspace
 
 SOURCE_CONF = "spark.orderlens.source"
@@ -33,6 +38,8 @@ EMPLOYEES_PROFIT_CAT = "employees_profit_cat"
 MONTHLY_REVENUE_TREND = "monthly_revenue_trend"
 KPI_EMPLOYEE = "kpi_employee"
 PRODUCT_PERFORMANCE = "product_performance"
+KPI_EMPLOYEE_QUARTERLY = "kpi_employee_quarterly"
+SALES_FACT = "sales_fact"
 
 
 def report_root(spark: SparkSession, root: str | None = None) -> str:
@@ -102,12 +109,16 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _session_workspace(spark: SparkSession | None, source: str | None) -> Workspace:
-    spark = spark or SparkSession.active()
-    source = source or spark.conf.get(SOURCE_CONF, None)
+def _session_source(spark: SparkSession) -> str:
+    source = spark.conf.get(SOURCE_CONF, None)
     if not source:
         raise ValueError(f"no source folder: pass one or set {SOURCE_CONF}")
-    return workspace(spark, source, current=True)
+    return source
+
+
+def _session_workspace(spark: SparkSession | None, source: str | None) -> Workspace:
+    spark = spark or SparkSession.active()
+    return workspace(spark, source or _session_source(spark), current=True)
 
 
 def refresh_employee_kpi(spark: SparkSession | None = None, source: str | None = None, root: str | None = None) -> DataFrame:
@@ -148,24 +159,65 @@ def refresh_monthly_revenue_trend(
     return publish(monthly_revenue_trend(ws.fact), MONTHLY_REVENUE_TREND, root).orderBy("ordermonth")
 
 
+def refresh_employee_quarterly_kpi(spark: SparkSession | None = None, source: str | None = None, root: str | None = None) -> DataFrame:
+    """Rebuild the ``kpi_employee_quarterly`` table."""
+    ws = _session_workspace(spark, source)
+    return publish(employee_quarterly_kpi(ws.fact), KPI_EMPLOYEE_QUARTERLY, root).orderBy(F.col("total_rev").desc_nulls_last())
+
+
+def _publish_reports(tables: SalesTables, fact: DataFrame, root: str | None) -> dict[str, DataFrame]:
+    reports = {
+        DISCOUNT_REPORT: discount_impact(tables),
+        EMPLOYEES_PROFIT_CAT: employee_category_mix(fact),
+        MONTHLY_REVENUE_TREND: monthly_revenue_trend(fact),
+        KPI_EMPLOYEE: employee_kpi(fact),
+        PRODUCT_PERFORMANCE: product_trailing_months(fact),
+    }
+    return {name: publish(report, name, root) for name, report in reports.items()}
+
+
 def refresh_all_reports(spark: SparkSession | None = None, source: str | None = None, root: str | None = None) -> DataFrame:
     """Build the fact once and republish the five stored report tables.
 
-    Returns one row per table with its name, location and stored row count.
+    Returns one row per table with its name, the folder that holds its
+    present rows, and their number.
     """
     ws = _session_workspace(spark, source)
-    session = ws.spark
-    published = [
-        (DISCOUNT_REPORT, publish(discount_impact(ws.tables), DISCOUNT_REPORT, root)),
-        (EMPLOYEES_PROFIT_CAT, publish(employee_category_mix(ws.fact), EMPLOYEES_PROFIT_CAT, root)),
-        (MONTHLY_REVENUE_TREND, publish(monthly_revenue_trend(ws.fact), MONTHLY_REVENUE_TREND, root)),
-        (KPI_EMPLOYEE, publish(employee_kpi(ws.fact), KPI_EMPLOYEE, root)),
-        (PRODUCT_PERFORMANCE, publish(product_trailing_months(ws.fact), PRODUCT_PERFORMANCE, root)),
-    ]
-    summary = None
-    for name, stored in published:
-        row = stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
-            F.lit(name).alias("table_name"), F.lit(table_location(session, name, root)).alias("location"), "stored_rows"
+    rows = [
+        stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(_VERSIONS[name][-1]).alias("location"), "stored_rows"
         )
-        summary = row if summary is None else summary.unionByName(row)
-    return summary
+        for name, stored in _publish_reports(ws.tables, ws.fact, root).items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def reconcile_reports(spark: SparkSession | None = None, source: str | None = None, root: str | None = None) -> DataFrame:
+    """Rebuild the stored fact and the five report tables, then set each table's total against its sources.
+
+    The fact is built anew from the source files and stored as table
+    ``sales_fact``, which other sessions and tools can read by name too.
+    Each report is read back by name.  Its rows are rounded, so its total may
+    be off by as much for each row.
+    """
+    spark = spark or SparkSession.active()
+    tables = load_tables(spark, source or _session_source(spark))
+    publish(sales_fact(tables), SALES_FACT, root)
+    fact = read_published(spark, SALES_FACT)
+    _publish_reports(tables, fact, root)
+    sold = tables.order_details.join(bounded_broadcast(tables.products.select("product_id"), PRODUCT_BROADCAST_ROWS), "product_id", "left_semi")
+    checks = [
+        (DISCOUNT_REPORT, "total_profit", 0.01, sold, net_value()),
+        (EMPLOYEES_PROFIT_CAT, "profit_cat", 1.0, fact, gross_value("price", "quantity")),
+        (MONTHLY_REVENUE_TREND, "cur_rev", 0.01, fact, F.col("revenue")),
+        (KPI_EMPLOYEE, "total_rev", 0.01, fact.where("shipped_date IS NOT NULL"), F.col("revenue")),
+        (PRODUCT_PERFORMANCE, "total_revenue", 0.01, fact.where("product_id IS NOT NULL"), F.col("revenue")),
+    ]
+    total = lambda value: F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+    rows = []
+    for name, column, rounding, rows_of, value in checks:
+        stored = read_published(spark, name).agg(F.count(F.lit(1)).alias("stored_rows"), total(column).alias("stored_total"))
+        both = stored.withColumn("source_total", rows_of.agg(total(value)).scalar())
+        close = F.abs(F.col("stored_total") - F.col("source_total")) <= F.col("stored_rows") * rounding
+        rows.append(both.select(F.lit(name).alias("table_name"), "*", close.alias("reconciled")))
+    return reduce(DataFrame.unionByName, rows)

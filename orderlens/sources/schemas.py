@@ -89,3 +89,30 @@ SCHEMAS = {
     "employees": EMPLOYEES,
     "country_regions": COUNTRY_REGIONS,
 }
+
+# Tables that only some reports need.
+SALES_CUSTOMERS = _schema(
+    ("customer_id", LongType()),
+    ("customer_name", StringType()),
+)
+
+ORDER_CUSTOMERS = _schema(
+    ("order_id", LongType()),
+    ("customer_id", LongType()),
+)
+
+ORDER_RETURNS = _schema(
+    ("return_id", LongType()),
+    ("order_id", LongType()),
+    ("product_id", LongType()),
+    ("unit_price", PRICE),
+    ("quantity", IntegerType()),
+    ("discount", DISCOUNT),
+    ("returned_date", DateType()),
+)
+
+FURTHER_SCHEMAS = {
+    "sales_customers": SALES_CUSTOMERS,
+    "order_customers": ORDER_CUSTOMERS,
+    "order_returns": ORDER_RETURNS,
+}

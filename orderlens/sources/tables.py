@@ -13,7 +13,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.schemas import FURTHER_SCHEMAS, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((SCHEMAS | FURTHER_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 def source_state(spark: SparkSession, root: str) -> tuple:

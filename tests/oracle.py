@@ -10,6 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["sales_orders", "order_details", "products", "categories", "suppliers", "employees", "country_regions"]
+TABLES += ["sales_customers", "order_customers", "order_returns"]
 
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:

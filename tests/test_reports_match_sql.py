@@ -7,11 +7,17 @@ import os
 import pytest
 
 from orderlens import jobs
-from orderlens.plans import discounts, employees, fact, orders, products, quality, revenue, shipping, suppliers, trends
+from orderlens.plans import baskets, customers, discounts, employees, fact, forecast, orders, products, quality, returns, revenue, shipping, suppliers, trends
 from tests.conftest import data_dir
 from tests.oracle import compare_rows, duckdb_connection
 
 CASES = {
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "revenue_after_returns": (jobs.revenue_after_returns, returns.REVENUE_AFTER_RETURNS_SQL),
+    "top_customers_by_revenue": (jobs.top_customers_by_revenue, customers.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, customers.COHORT_RETENTION_SQL),
+    "product_demand_forecast": (jobs.product_demand_forecast, forecast.PRODUCT_DEMAND_FORECAST_SQL),
+    "employee_quarterly_kpi": (jobs.employee_quarterly_kpi, employees.EMPLOYEE_QUARTERLY_KPI_SQL),
     "sales_fact": (jobs.sales_fact, fact.SALES_FACT_SQL),
     "sales_fact_product_supplier": (jobs.sales_fact_product_supplier, fact.SALES_FACT_PRODUCT_SUPPLIER_SQL),
     "revenue_profit_total": (jobs.revenue_profit_total, revenue.REVENUE_PROFIT_TOTAL_SQL),
