@@ -2,7 +2,7 @@
 monthly results.
 
 Micro-batches arrive through Structured Streaming's ``foreachBatch``; each
-batch is merged into keyed Parquet tables with a staged, replayable commit
-(see :mod:`orderlens.streaming.keyed_table`), and the stream's checkpoint
+batch is appended to keyed Parquet tables
+(see :mod:`orderlens.streaming.change_table`), and the stream's checkpoint
 records which batches were applied.
 """

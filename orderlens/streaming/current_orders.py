@@ -1,35 +1,39 @@
 """Current state of every order, maintained from arriving order versions.
 
-Each batch of versions is merged with the stored rows of the same orders:
-the newest ``updated_at`` wins, so a late older version and an exact repeat
-change nothing, and replaying a batch gives the same table.
-
-The merge can also emit the batch's effect on per-month order counts: for
-every order whose current row changed, -1 for its previous (month, shipped)
-state and +1 for its new one.  These deltas are stored per batch, so monthly
-counts are a sum over a tiny table and are never recounted from all orders.
+Each batch appends its order versions.  An order's current row is its
+version with the newest ``updated_at``, so a late older version and an exact
+repeat change nothing, and the result does not depend on how the versions
+were split into batches.
+
+A batch can also store its effect on per-month order counts: -1 for the
+state in which it found each order and +1 for the one in which it left it.
+Monthly counts are then the sum of a tiny table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.functions.measures import month_text
 from orderlens.operators.latest import latest_version
 from orderlens.plans.common import typed
 from orderlens.sources.schemas import SALES_ORDERS
-from orderlens.streaming.keyed_table import KeyedTable
+from orderlens.streaming.change_table import ChangeTable, all_rows, newest_version
 
-COLUMNS = SALES_ORDERS.fieldNames()
+STATUS = StructType([StructField("ordermonth", StringType()), StructField("orders", LongType()), StructField("shipped_orders", LongType())])
 
 
-def current_orders_table(spark: SparkSession, location: str, buckets: int = 64) -> KeyedTable:
+def current_orders_table(spark: SparkSession, location: str, buckets: int = 64) -> ChangeTable:
     """The stored current-orders table at ``location``."""
-    return KeyedTable(spark, location, "order_id", SALES_ORDERS, buckets)
+    return ChangeTable(spark, location, SALES_ORDERS, "order_id", newest_version("order_id", "updated_at"), buckets)
+
+
+def status_table(spark: SparkSession, location: str) -> ChangeTable:
+    """The stored changes of per-month order counts at ``location``."""
+    return ChangeTable(spark, location, STATUS, "ordermonth", all_rows, buckets=1)
 
 
 def _status(df: DataFrame, sign: int) -> DataFrame:
@@ -40,64 +44,30 @@ def _status(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def merge_order_versions(
-    table: KeyedTable, versions: DataFrame, batch_id: int, status_deltas: str | None = None
-) -> None:
-    """Merge one batch of order versions into ``table`` (idempotent per ``batch_id``).
+def _summed(df: DataFrame) -> DataFrame:
+    return df.groupBy("ordermonth").agg(F.sum("orders").alias("orders"), F.sum("shipped_orders").alias("shipped_orders"))
 
-    With ``status_deltas`` the batch's change to per-month order and shipped
-    counts is stored there as partition ``batch=<batch_id>``.
-    """
-    # The micro-batch is read by several steps; keep it for the duration.
-    batch = versions.select(*COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = batch.select("order_id").distinct()
-
-    def build(t: KeyedTable, touched: list[int]):
-        stored = t.read(touched).select(*COLUMNS)
-        merged = latest_version(stored.unionByName(batch), "order_id", "updated_at").select(*COLUMNS)
-        extras = {}
-        if status_deltas:
-            before = stored.join(keys, "order_id", "left_semi")
-            after = merged.join(keys, "order_id", "left_semi")
-            changed_before = before.join(after, COLUMNS, "left_anti")
-            changed_after = after.join(before, COLUMNS, "left_anti")
-            deltas = (
-                _status(changed_after, 1)
-                .unionByName(_status(changed_before, -1))
-                .groupBy("ordermonth")
-                .agg(F.sum("orders").alias("orders"), F.sum("shipped_orders").alias("shipped_orders"))
-            )
-            extras["status_deltas"] = deltas
-        return merged, extras
-
-    side = {"status_deltas": status_deltas} if status_deltas else None
-    try:
-        table.apply(batch_id, build, keys, side_outputs=side)
-    finally:
-        batch.unpersist()
-
-
-def monthly_status_counts(spark: SparkSession, status_deltas: str) -> DataFrame:
-    """Per order month: current orders, shipped and unshipped, from the stored deltas."""
-    try:
-        deltas = spark.read.parquet(status_deltas)
-    except AnalysisException:
-        deltas = spark.createDataFrame([], "ordermonth string, orders bigint, shipped_orders bigint")
-    out = (
-        deltas.groupBy("ordermonth")
-        .agg(F.sum("orders").alias("orders"), F.sum("shipped_orders").alias("shipped_orders"))
-        .where(F.col("orders") > 0)
-        .withColumn("unshipped_orders", F.col("orders") - F.col("shipped_orders"))
-        .orderBy("ordermonth")
-    )
+
+def merge_order_versions(table: ChangeTable, versions: DataFrame, batch_id: int, status: ChangeTable | None = None) -> None:
+    """Add one batch of order versions to ``table``, and its change of the monthly counts to ``status`` (idempotent per ``batch_id``)."""
+    table.append(batch_id, latest_version(versions, "order_id", "updated_at"))
+    if status and status.last_batch() < batch_id:
+        keys = table.batch(batch_id)
+        changes = _status(table.rows(keys, before=batch_id + 1), 1).unionByName(_status(table.rows(keys, before=batch_id), -1))
+        status.append(batch_id, _summed(changes).where("orders <> 0 OR shipped_orders <> 0"))
+
+
+def monthly_status_counts(status: ChangeTable) -> DataFrame:
+    """Per order month: current orders, shipped and unshipped."""
+    out = _summed(status.rows()).where("orders > 0").withColumn("unshipped_orders", F.col("orders") - F.col("shipped_orders")).orderBy("ordermonth")
     return typed(out, [("ordermonth", "string"), ("orders", "bigint"), ("shipped_orders", "bigint"), ("unshipped_orders", "bigint")])
 
 
 def start_current_orders_stream(
     versions: DataFrame,
-    table: KeyedTable,
+    table: ChangeTable,
     checkpoint: str,
-    status_deltas: str | None = None,
+    status: ChangeTable | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a stream that merges every micro-batch of ``versions`` into ``table``.
@@ -106,9 +76,8 @@ def start_current_orders_stream(
     The checkpoint records applied batches; after a restart Spark replays the
     last unfinished batch with the same id, which the merge absorbs.
     """
-    writer = versions.writeStream.foreachBatch(
-        lambda df, batch_id: merge_order_versions(table, df, batch_id, status_deltas)
-    ).option("checkpointLocation", checkpoint)
+    writer = versions.writeStream.foreachBatch(lambda df, batch_id: merge_order_versions(table, df, batch_id, status))
+    writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -1,35 +1,25 @@
 """Incremental maintenance of the stored sales fact.
 
-State under ``location``:
-
-* ``orders``: current version of every order received (keyed by order id),
-* ``lines/batch=<n>/``: the order lines received in batch ``n``,
-* ``fact``: the sales fact, keyed by order id,
-* ``progress/batch=<n>``: written once batch ``n`` is fully applied.
-
-A batch of new order versions and new lines touches a set of orders.  Only
-the hash buckets holding those orders are rebuilt: their fact rows are
-recomputed with :func:`orderlens.plans.fact.sales_fact` from the merged
-current versions and *all* lines received so far for those orders, and the
-other orders of the bucket keep their rows.  Every step is staged before it
-changes stored data (see :mod:`orderlens.streaming.keyed_table`), and the
-lines of a batch are stored as their own partition, so replaying a batch
-after a stop neither loses nor doubles rows.
+A batch of new order versions and lines touches some orders.  The fact rows
+of these orders are computed anew, from all versions and lines received for
+them so far, and appended; an order's present rows are those of the last batch
+that touched it.  Nothing else is written (see
+:mod:`orderlens.streaming.change_table`).
+
+Versions, lines and fact rows are three tables, appended in this order.  After
+a stop, replaying the batch repeats only the steps that are missing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from orderlens.operators.latest import latest_version
 from orderlens.plans.fact import FACT_COLUMNS, sales_fact
-from orderlens.sources.schemas import ORDER_DETAILS, SALES_ORDERS
+from orderlens.sources.schemas import ORDER_DETAILS
 from orderlens.sources.tables import SalesTables
-from orderlens.streaming.keyed_table import BUCKET, KeyedTable
+from orderlens.streaming.change_table import ChangeTable, all_rows, newest_batch
+from orderlens.streaming.current_orders import current_orders_table, merge_order_versions
 
 FACT_SCHEMA = StructType(
     [
@@ -47,90 +37,24 @@ FACT_SCHEMA = StructType(
 
 
 class IncrementalFact:
-    """The stored sales fact plus the state needed to update it batch by batch."""
+    """The stored sales fact plus the orders and lines needed to update it batch by batch."""
 
     def __init__(self, spark: SparkSession, location: str, dimensions: SalesTables, buckets: int = 64):
-        self.spark = spark
-        self.location = location.rstrip("/")
+        location = location.rstrip("/")
         self.dimensions = dimensions
-        self.buckets = buckets
-        self.orders = KeyedTable(spark, f"{self.location}/orders", "order_id", SALES_ORDERS, buckets)
-        self.fact_table = KeyedTable(spark, f"{self.location}/fact", "order_id", FACT_SCHEMA, buckets)
-
-    @property
-    def lines_path(self) -> str:
-        return f"{self.location}/lines"
-
-    def _progress_path(self, batch_id: int) -> str:
-        return f"{self.location}/progress/batch={batch_id}"
-
-    def is_applied(self, batch_id: int) -> bool:
-        """True once ``batch_id`` has been fully applied."""
-        try:
-            return self.spark.read.schema("batch long").json(self._progress_path(batch_id)).count() > 0
-        except AnalysisException:
-            return False
-
-    def _stored_lines(self, touched: list[int], exclude_batch: int) -> DataFrame:
-        schema = StructType(list(ORDER_DETAILS.fields)).add("batch", LongType()).add(BUCKET, IntegerType())
-        try:
-            stored = self.spark.read.schema(schema).parquet(self.lines_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], ORDER_DETAILS)
-        return stored.where(F.col(BUCKET).isin(touched) & (F.col("batch") != F.lit(exclude_batch))).select(
-            *ORDER_DETAILS.fieldNames()
-        )
+        self.orders = current_orders_table(spark, f"{location}/orders", buckets)
+        self.lines = ChangeTable(spark, f"{location}/lines", ORDER_DETAILS, "order_id", all_rows, buckets)
+        self.fact_table = ChangeTable(spark, f"{location}/fact", FACT_SCHEMA, "order_id", newest_batch("order_id"), buckets)
 
     def apply(self, batch_id: int, versions: DataFrame, lines: DataFrame) -> None:
-        """Apply one batch of new order versions and new order lines (idempotent per id)."""
-        if self.is_applied(batch_id):
+        """Apply one batch of new order versions and new order lines (idempotent per id; ids increase)."""
+        if self.fact_table.last_batch() >= batch_id:
             return
-        # The batch is read by several steps; keep it for the duration.
-        versions = versions.select(*SALES_ORDERS.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        lines = lines.select(*ORDER_DETAILS.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = versions.select("order_id").unionByName(lines.select("order_id")).where(F.col("order_id").isNotNull())
-
-        def merged_orders(touched: list[int]) -> DataFrame:
-            stored = self.orders.read(touched).select(*SALES_ORDERS.fieldNames())
-            return latest_version(stored.unionByName(versions), "order_id", "updated_at")
-
-        def build_fact(t: KeyedTable, touched: list[int]):
-            touched_orders = keys.distinct()
-            orders_now = merged_orders(touched)
-            lines_now = self._stored_lines(touched, batch_id).unionByName(lines)
-            recomputed = sales_fact(
-                self.dimensions.replace(
-                    sales_orders=orders_now.join(touched_orders, "order_id", "left_semi"),
-                    order_details=lines_now.join(touched_orders, "order_id", "left_semi"),
-                ),
-            )
-            kept = t.read(touched).select(*FACT_SCHEMA.fieldNames()).join(touched_orders, "order_id", "left_anti")
-            batch_lines = t.with_bucket(lines.where(F.col("order_id").isNotNull()))
-            return kept.unionByName(recomputed), {"lines": batch_lines}
-
-        def build_orders(t: KeyedTable, touched: list[int]):
-            return merged_orders(touched), {}
-
-        try:
-            stage = self.fact_table.apply(batch_id, build_fact, keys, side_outputs={})
-            self.orders.apply(batch_id, build_orders, keys)
-            self._publish_lines(batch_id, stage)
-            self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
-                self._progress_path(batch_id)
-            )
-        finally:
-            versions.unpersist()
-            lines.unpersist()
-
-    def _publish_lines(self, batch_id: int, stage: str) -> None:
-        staged = self.spark.read.parquet(f"{stage}/lines")
-        (
-            staged.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", BUCKET)
-            .parquet(self.lines_path)
-        )
+        merge_order_versions(self.orders, versions, batch_id)
+        self.lines.append(batch_id, lines.where("order_id IS NOT NULL"))
+        touched = self.orders.batch(batch_id).select("order_id").union(self.lines.batch(batch_id).select("order_id")).distinct()
+        known = self.dimensions.replace(sales_orders=self.orders.rows(touched), order_details=self.lines.rows(touched))
+        self.fact_table.append(batch_id, sales_fact(known))
 
     def fact(self) -> DataFrame:
         """The stored fact rows."""

@@ -1,82 +1,90 @@
-"""Monthly gross revenue kept current while order lines stream in.
-
-Each micro-batch of lines is joined to the current version of only the
-orders it mentions (a semi join of the order versions with the batch's order
-ids, then the latest version per order) and reduced to one row per order
-month.  That per-batch delta is stored as its own partition, so replaying a
-batch after a restart replaces its delta instead of adding it twice, and no
-line is dropped for arriving late.  After each batch the small result table
-(one row per month) is rebuilt from the deltas.
+"""Monthly gross revenue kept current while order lines and order versions stream in.
+
+Every order has a state that survives restarts: its month by its newest
+version, and the revenue and number of its lines so far.  Lines that come
+before their order wait there, and when a newer version moves an order to
+another month, its revenue moves along.  No line is ever too late.
+
+Each micro-batch takes what it changed out of the old months and adds it to
+the new ones.  These few rows are appended to a table, and the monthly result
+is their sum.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from orderlens.functions.measures import gross_value, month_text
 from orderlens.plans.common import typed
-from orderlens.plans.fact import current_orders
+from orderlens.streaming.change_table import ChangeTable, all_rows
 
-RESULT_COLUMNS = [("ordermonth", "string"), ("revenue", "decimal(38,4)"), ("lines", "bigint")]
+#: Revenue, lines with a value, and all lines.  Revenue without any valued line is NULL, not 0.
+CHANGES = StructType(
+    [StructField("ordermonth", StringType()), StructField("revenue", DecimalType(38, 4)), StructField("valued", LongType()), StructField("lines", LongType())]
+)
+STATE = StructType([*CHANGES.fields, StructField("version", StringType())])
 
 
-def monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order month: gross value and line rows of the lines of known orders (batch form)."""
-    touched = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    versions = orders.join(touched, "order_id", "left_semi")
-    months = current_orders(versions, ["order_date"]).select("order_id", month_text("order_date").alias("ordermonth"))
-    out = (
-        lines.join(months, "order_id", "inner")
-        .groupBy("ordermonth")
-        .agg(F.sum(gross_value()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+def revenue_table(spark: SparkSession, location: str) -> ChangeTable:
+    """The stored changes of monthly revenue at ``location``."""
+    return ChangeTable(spark, location, CHANGES, "ordermonth", all_rows, buckets=1)
+
+
+def _events(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lines and order versions as one stream; text keeps versions in order whatever the session's time zone."""
+    empty = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    sold = lines.select("order_id", gross_value().cast("decimal(38,4)").alias("value"), empty("ordermonth", "string"), empty("version", "string"))
+    seen = versions.select(
+        "order_id", empty("value", "decimal(38,4)"), month_text("order_date").alias("ordermonth"), F.date_format("updated_at", "yyyyMMddHHmmssSSSSSS").alias("version")
     )
-    return typed(out, RESULT_COLUMNS)
-
-
-def monthly_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
-    """The monthly result: the sum of all stored per-batch deltas."""
-    try:
-        stored = spark.read.parquet(deltas)
-    except AnalysisException:
-        return spark.createDataFrame([], "ordermonth string, revenue decimal(38,4), lines bigint")
-    out = stored.groupBy("ordermonth").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
-    return typed(out, RESULT_COLUMNS)
-
-
-def apply_line_batch(lines: DataFrame, orders: DataFrame, deltas: str, result: str, batch_id: int) -> None:
-    """Store the delta of one micro-batch (replacing any earlier attempt) and rebuild the result."""
-    spark = lines.sparkSession
-    batch = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            monthly_revenue(batch, orders)
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(deltas)
-        )
-    finally:
-        batch.unpersist()
-    monthly_from_deltas(spark, deltas).write.mode("overwrite").parquet(result)
+    return sold.unionByName(seen).where("order_id IS NOT NULL")
+
+
+def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one order's state; give what it was, negated, and what it is now."""
+    month, revenue, valued, lines, version = before = state.get if state.exists else (None, Decimal(0), 0, 0, "")
+    for batch in batches:
+        for value, new_month, new_version in zip(batch["value"], batch["ordermonth"], batch["version"]):
+            if new_version is not None:
+                if new_version > version:
+                    month, version = new_month, new_version
+            else:
+                lines += 1
+                if value is not None:
+                    revenue, valued = revenue + value, valued + 1
+    state.update((month, revenue, valued, lines, version))
+    rows = [(m, sign * r, sign * v, sign * n) for sign, (m, r, v, n, _) in ((-1, before), (1, (month, revenue, valued, lines, version))) if m is not None and n]
+    yield pd.DataFrame(rows, columns=CHANGES.fieldNames())
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("ordermonth").agg(*(F.sum(c).alias(c) for c in ("revenue", "valued", "lines")))
+
+
+def monthly_revenue(table: ChangeTable) -> DataFrame:
+    """Per order month: gross value and number of the lines of known orders."""
+    out = _summed(table.rows()).where("lines > 0").withColumn("revenue", F.when(F.col("valued") > 0, F.col("revenue"))).orderBy("ordermonth")
+    return typed(out, [("ordermonth", "string"), ("revenue", "decimal(38,4)"), ("lines", "bigint")])
 
 
 def start_monthly_revenue_stream(
-    lines: DataFrame, orders: DataFrame, result: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, versions: DataFrame, table: ChangeTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the stream; after every trigger ``result`` holds the complete monthly table.
+    """Start the stream; after every trigger :func:`monthly_revenue` of ``table`` is up to date.
 
-    ``lines`` is a streaming DataFrame of order lines and ``orders`` the order
-    versions (static).  Per-batch deltas are kept next to the checkpoint.
+    ``lines`` and ``versions`` are streaming DataFrames of order lines and
+    order versions.  Set the session's state store provider to RocksDB where
+    there are more orders than fit in memory.
     """
-    deltas = f"{checkpoint.rstrip('/')}-deltas"
-    writer = lines.writeStream.foreachBatch(
-        lambda df, batch_id: apply_line_batch(df, orders, deltas, result, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    changes = _events(lines, versions).groupBy("order_id").applyInPandasWithState(_follow, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.append(batch_id, _summed(df)))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

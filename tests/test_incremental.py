@@ -1,24 +1,26 @@
 """Batch-by-batch maintenance equals recomputing from everything received.
 
 The order versions and lines are made up for the test.  Batches arrive out
-of order, carry exact repeats and late older versions, are replayed, and one
-batch is staged by a first run that stops before publishing.
+of order, carry exact repeats and late older versions, are replayed, and some
+are cut off by a stop while a table is being written.
 """
 
 from __future__ import annotations
 
+import random
 import tempfile
 from datetime import date, datetime
-from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 
 from orderlens.plans import fact as fact_plan
 from orderlens.plans.publish import publish, read_published
 from orderlens.sources.schemas import ORDER_DETAILS, SALES_ORDERS
-from orderlens.streaming import keyed_table
-from orderlens.streaming.current_orders import current_orders_table, merge_order_versions, monthly_status_counts
+from orderlens.streaming.change_table import ChangeTable
+from orderlens.streaming.current_orders import current_orders_table, merge_order_versions, monthly_status_counts, status_table
 from orderlens.streaming.incremental_fact import IncrementalFact
+from orderlens.streaming.orders_by_day import OrdersByDay
 from tests.fixture import fixture_tables
 from tests.oracle import compare_rows
 
@@ -48,71 +50,108 @@ def _latest_brute_force(batches):
     return sorted(best.values())
 
 
+class Stop(Exception):
+    """Stands for the loss of the process."""
+
+
+def _stop_before_commit(monkeypatch, folder):
+    """The next batch of the table in ``folder`` is written, but the process stops before its commit."""
+    commit = ChangeTable._commit
+
+    def stopping(self, batch_id, attempt):
+        if self.location.endswith(folder):
+            raise Stop
+        commit(self, batch_id, attempt)
+
+    monkeypatch.setattr(ChangeTable, "_commit", stopping)
+
+
+def _files(location):
+    return {str(p): p.stat().st_mtime_ns for p in Path(location).rglob("*.parquet")}
+
+
 def test_current_orders_merge_is_order_and_replay_independent(spark):
     location = tempfile.mkdtemp(prefix="orderlens-current-")
-    table = current_orders_table(spark, location, buckets=4)
-    deltas = f"{location}/deltas"
+    table, status = current_orders_table(spark, f"{location}/orders", buckets=4), status_table(spark, f"{location}/status")
     order = [0, 2, 1]
     for batch_id, idx in enumerate(order):
-        merge_order_versions(table, _rows(spark, VERSION_BATCHES[idx], SALES_ORDERS), batch_id, deltas)
+        merge_order_versions(table, _rows(spark, VERSION_BATCHES[idx], SALES_ORDERS), batch_id, status)
     # Replaying an applied batch changes nothing.
-    merge_order_versions(table, _rows(spark, VERSION_BATCHES[order[1]], SALES_ORDERS), 1, deltas)
+    merge_order_versions(table, _rows(spark, VERSION_BATCHES[order[1]], SALES_ORDERS), 1, status)
     got = sorted(tuple(r) for r in table.rows().collect())
     assert got == _latest_brute_force(VERSION_BATCHES)
-    counts = {r.ordermonth: (r.orders, r.shipped_orders, r.unshipped_orders) for r in monthly_status_counts(spark, deltas).collect()}
+    counts = {r.ordermonth: (r.orders, r.shipped_orders, r.unshipped_orders) for r in monthly_status_counts(status).collect()}
     assert counts == {"2023-01": (1, 1, 0), "2023-02": (1, 0, 1), "2023-03": (1, 0, 1)}
+    # A compacted table holds the same rows and takes the next batch.
+    compact = table.compact(f"{location}/compact")
+    assert compact.history().count() == 3 and compact.last_batch() == 2
+    merge_order_versions(compact, _rows(spark, [_v(9, "2023-05-01 10:00")], SALES_ORDERS), 3)
+    assert sorted(r.order_id for r in compact.rows().collect()) == [1, 2, 3, 9]
 
 
-def test_incremental_fact_survives_a_stop_between_stage_and_publish(spark, monkeypatch):
+def _book(spark):
+    """An order book in three batches, some lines before their order."""
     t = fixture_tables(spark)
-    versions = t.sales_orders.collect()
-    lines = t.order_details.collect()
-    batches = [
-        ([v for v in versions if v.order_id in (1, 2)], [ln for ln in lines if ln.order_id in (2, 3)]),
-        ([v for v in versions if v.order_id in (3, 4, 5)], [ln for ln in lines if ln.order_id in (1, 4)]),
-        ([v for v in versions if v.order_id in (6,)], [ln for ln in lines if ln.order_id in (5,)]),
-    ]
-    location = tempfile.mkdtemp(prefix="orderlens-incremental-")
+    versions, lines = t.sales_orders.collect(), t.order_details.collect()
+    parts = [((1, 2), (2, 3)), ((3, 4, 5), (1, 4)), ((6,), (5,))]
+    pick = lambda rows, ids, schema: _rows(spark, [tuple(r) for r in rows if r.order_id in ids], schema)
+    return t, [(pick(versions, v, SALES_ORDERS), pick(lines, x, ORDER_DETAILS)) for v, x in parts]
 
-    def apply(handle, batch_id):
-        vs, ls = batches[batch_id]
-        handle.apply(batch_id, _rows(spark, [tuple(v) for v in vs], SALES_ORDERS), _rows(spark, [tuple(x) for x in ls], ORDER_DETAILS))
-
-    first = IncrementalFact(spark, location, t, buckets=4)
-    apply(first, 0)
-    # Stop after the fact of batch 1 is staged but before it is published.
-    real_apply = keyed_table.KeyedTable.apply
-
-    class Stop(Exception):
-        pass
-
-    def stop_before_publish(self, batch_id, build, keys, side_outputs=None):
-        if self.location.endswith("/fact") and batch_id == 1:
-            based_on = self.last_published()
-            touched = self.touched_buckets(keys)
-            rows, extras = build(self, touched)
-            stage = self._stage_path(batch_id)
-            self.with_bucket(rows).write.mode("overwrite").partitionBy(keyed_table.BUCKET).parquet(f"{stage}/data")
-            for name, df in extras.items():
-                df.write.mode("overwrite").parquet(f"{stage}/{name}")
-            marker = [("stopped", b, based_on) for b in touched]
-            spark.createDataFrame(marker, "attempt string, touched int, based_on long").write.json(
-                f"{self._ready_path(batch_id)}/try=stopped"
-            )
-            raise Stop()
-        return real_apply(self, batch_id, build, keys, side_outputs)
-
-    monkeypatch.setattr(keyed_table.KeyedTable, "apply", stop_before_publish)
-    with pytest.raises(Stop):
-        apply(first, 1)
-    monkeypatch.setattr(keyed_table.KeyedTable, "apply", real_apply)
 
+@pytest.mark.parametrize("stopped", ["/orders", "/lines", "/fact"])
+def test_incremental_fact_survives_a_stop_while_writing(spark, monkeypatch, stopped):
+    t, batches = _book(spark)
+    location = tempfile.mkdtemp(prefix="orderlens-incremental-")
+    IncrementalFact(spark, location, t, buckets=4).apply(0, *batches[0])
+    with monkeypatch.context() as patch:
+        _stop_before_commit(patch, stopped)
+        with pytest.raises(Stop):
+            IncrementalFact(spark, location, t, buckets=4).apply(1, *batches[1])
     restarted = IncrementalFact(spark, location, t, buckets=4)
-    for batch_id in range(len(batches)):
-        apply(restarted, batch_id)
-    apply(restarted, 1)
-    expected = fact_plan.sales_fact(t).collect()
-    assert compare_rows(restarted.fact().collect(), expected) == []
+    for batch_id, batch in enumerate(batches):
+        restarted.apply(batch_id, *batch)
+    restarted.apply(1, *batches[1])
+    assert compare_rows(restarted.fact().collect(), fact_plan.sales_fact(t).collect()) == []
+
+
+def test_a_batch_writes_only_the_rows_of_its_orders(spark):
+    t, batches = _book(spark)
+    location = tempfile.mkdtemp(prefix="orderlens-incremental-")
+    fact = IncrementalFact(spark, location, t, buckets=1)
+    for batch_id, batch in enumerate(batches):
+        fact.apply(batch_id, *batch)
+    before = _files(location)
+    one = _rows(spark, [_v(2, "2030-01-01 10:00", city="Rome")], SALES_ORDERS)
+    fact.apply(3, one, _rows(spark, [], ORDER_DETAILS))
+    after = _files(location)
+    assert {k: after.get(k) for k in before} == before
+    assert {r.order_id for r in fact.fact_table.batch(3).collect()} == {2}
+    assert {r.shipped_city for r in fact.fact().where("order_id = 2").collect()} == {"Rome"}
+
+
+def test_orders_by_day_equal_the_newest_versions_and_leave_other_days_alone(spark, monkeypatch):
+    rng = random.Random(2)
+    location = tempfile.mkdtemp(prefix="orderlens-days-")
+    day = lambda: date(2023, 1, rng.randint(1, 9))
+    made = [_v(rng.randint(1, 12), f"2023-02-{rng.randint(10, 28)} {rng.randint(10, 23)}:{i:02}", order_day=day()) for i in range(40)]
+    batches = [made[:15] + made[:3], made[15:30], made[30:] + made[5:9]]
+    table, seen = OrdersByDay(spark, location, buckets=3), []
+    for batch_id, batch in enumerate(batches):
+        old = {r[0]: r for r in _latest_brute_force([seen])}
+        seen += batch
+        if batch_id == 1:
+            with monkeypatch.context() as patch:
+                _stop_before_commit(patch, "/lookup")
+                with pytest.raises(Stop):
+                    table.apply(batch_id, _rows(spark, batch, SALES_ORDERS))
+            table = OrdersByDay(spark, location, buckets=3)
+        table.apply(batch_id, _rows(spark, batch, SALES_ORDERS))
+        table.apply(0, _rows(spark, batches[0], SALES_ORDERS))
+        now = {r[0]: r for r in _latest_brute_force([seen])}
+        assert sorted(tuple(r) for r in table.orders().collect()) == sorted(now.values())
+        assert {(r.order_id, r.order_date) for r in table.lookup.rows().collect()} == {(k, r[3]) for k, r in now.items()}
+        changed = [k for k in now if old.get(k) != now[k]]
+        assert {r.order_date for r in table.days.batch(batch_id).collect()} == {r[k][3] for r in (old, now) for k in changed if k in r}
 
 
 def test_publishing_twice_gives_the_same_rows(spark):

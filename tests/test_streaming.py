@@ -1,4 +1,4 @@
-"""The streaming monthly revenue job over files that land in two waves, with a restart.
+"""The streaming monthly revenue job over files that land in waves, with a restart before each.
 
 The lines and order versions are made up for the test; the second wave holds
 lines loaded long after their order (late lines) and lines of an unknown order.
@@ -11,10 +11,8 @@ import tempfile
 from datetime import date, datetime
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
-
 from orderlens.sources.schemas import ORDER_DETAILS, SALES_ORDERS
-from orderlens.streaming.monthly_revenue import start_monthly_revenue_stream
+from orderlens.streaming.monthly_revenue import monthly_revenue, revenue_table, start_monthly_revenue_stream
 
 
 def _order(order_id, day, updated):
@@ -42,24 +40,31 @@ WAVE_2 = [
 ]
 
 
-def test_monthly_revenue_stream_with_late_lines_and_restart(spark):
+def test_monthly_revenue_follows_lines_and_orders_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="orderlens-stream-")
-    landing, result, checkpoint = (os.path.join(root, x) for x in ("landing", "result", "checkpoint"))
-    orders = spark.createDataFrame(ORDERS, SALES_ORDERS)
-
-    def run():
-        stream = spark.readStream.schema(ORDER_DETAILS).option("maxFilesPerTrigger", 1).parquet(landing)
-        query = start_monthly_revenue_stream(stream, orders, result, checkpoint, trigger={"availableNow": True})
-        query.awaitTermination()
+    landing = {name: os.path.join(root, name) for name in ("lines", "versions")}
 
-    spark.createDataFrame(WAVE_1, ORDER_DETAILS).coalesce(1).write.mode("append").parquet(landing)
-    run()
-    first = {r.ordermonth: (r.revenue, r.lines) for r in spark.read.parquet(result).collect()}
-    assert first == {"2023-01": (D("20"), 2), "2023-03": (D("10"), 1)}
+    def run(lines, versions):
+        """Land some files, then start the stream anew and let it read them."""
+        for rows, schema, path in ((lines, ORDER_DETAILS, landing["lines"]), (versions, SALES_ORDERS, landing["versions"])):
+            spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(path)
+        streams = [
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+            for schema, path in ((ORDER_DETAILS, landing["lines"]), (SALES_ORDERS, landing["versions"]))
+        ]
+        table = revenue_table(spark, f"{root}/revenue")
+        start_monthly_revenue_stream(*streams, table, f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+        result = monthly_revenue(table)
+        assert result.schema["revenue"].dataType.simpleString() == "decimal(38,4)"
+        return {r.ordermonth: (r.revenue, r.lines) for r in result.collect()}
 
-    spark.createDataFrame(WAVE_2, ORDER_DETAILS).repartition(2).write.mode("append").parquet(landing)
-    run()
-    final = {r.ordermonth: (r.revenue, r.lines) for r in spark.read.parquet(result).collect()}
-    assert final == {"2023-01": (D("23"), 3), "2023-03": (D("14"), 3)}
-    assert spark.read.parquet(result).schema["revenue"].dataType.simpleString() == "decimal(38,4)"
-    assert spark.read.parquet(result).where(F.col("ordermonth").isNull()).count() == 0
+    # Order 3's line comes before its order.
+    assert run([*WAVE_1, WAVE_2[1]], ORDERS[:2]) == {"2023-01": (D("20"), 2), "2023-02": (D("10"), 1)}
+    # Order 2 moves to March with its revenue; order 3 arrives, and its line has no price.
+    assert run([], ORDERS[2:]) == {"2023-01": (D("20"), 2), "2023-03": (D("10"), 2)}
+    # Late lines, a line of an unknown order, and an old version that changes nothing.
+    late = _order(2, date(2022, 1, 1), "2022-01-01 09:00")
+    assert run([WAVE_2[0], *WAVE_2[2:]], [late]) == {"2023-01": (D("23"), 3), "2023-03": (D("14"), 3)}
+    # A month whose lines all lack a price has no revenue.
+    priceless = (5, 10, None, 1, D("0"), datetime(2023, 7, 1))
+    assert run([priceless], [_order(5, date(2023, 7, 1), "2023-07-01 09:00")])["2023-07"] == (None, 1)
