@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,14 +24,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderlens.llm.memory import Lists, Numbers
+from orderlens.llm.memory import Lists, Numbers, hold
 from orderlens.llm.shared import distinct, mix, pieces, range_hashes, ranges, store, sums, text_bytes
 
 #: Bytes of text in a block (a longer text is a block of its own), and bytes aligned at once.
-BLOCK, SECTION = 8 << 20, 2 << 20
+BLOCK, SECTION = 4 << 20, 1 << 20
 
 #: A worker forgets all words once it remembers this many.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -72,9 +71,8 @@ class _Worker:
         self.same = np.append(self.same, np.array(same, bool))
 
 
-@cache
 def _worker(byte_tokenizer: str, piece_model: bytes) -> _Worker:
-    return _Worker(byte_tokenizer, piece_model)
+    return hold((byte_tokenizer, piece_model), lambda: _Worker(byte_tokenizer, piece_model))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,12 +1,30 @@
-"""Lists of token ids that a worker remembers by the hash of their text, looked up for a whole batch at once."""
+"""What a worker remembers from batch to batch: values by hash, looked up for a whole batch at once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+
 import numpy as np
 
 from orderlens.llm.shared import ranges
 
 
+_HELD: dict[Hashable, object] = {}
+
+
+def hold(key: Hashable, build: Callable[[], object]) -> object:
+    """A large object that the worker keeps for later tasks.  There is one at most: another key frees it."""
+    if key not in _HELD:
+        release()
+        _HELD[key] = build()
+    return _HELD[key]
+
+
+def release() -> None:
+    """Free what an earlier operator left, as Spark reuses workers for whatever comes next."""
+    _HELD.clear()
+
+
 class Lists:
     """Many short lists in one flat array."""
 
@@ -29,6 +47,9 @@ class Numbers:
     """Numbers 0, 1, ... by 64-bit hash: a hash table in two arrays, with the next free slot for a clash."""
 
     def __init__(self, slots: int = 1 << 16):
+        self.forget(slots)
+
+    def forget(self, slots: int = 1 << 16) -> None:
         self.count, self.hash, self.number = 0, np.zeros(slots, np.uint64), np.full(slots, -1, np.int64)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:

@@ -9,12 +9,11 @@ are encoded whole, as the library splits them by further rules.
 from __future__ import annotations
 
 import json
-from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from orderlens.llm.memory import Lists, Numbers
+from orderlens.llm.memory import Lists, Numbers, hold
 from orderlens.llm.shared import range_hashes, sections, sums
 
 #: How such a vocabulary file splits words; words of any other file are encoded whole.
@@ -73,10 +72,13 @@ def _runs(data: np.ndarray, offsets: np.ndarray, split: bool) -> tuple[np.ndarra
     return low, start, np.flatnonzero(last) + 1
 
 
-@cache
-def _worker(tokenizer: str) -> tuple[Tokenizer, bool, list]:
-    steps = (json.loads(tokenizer).get("pre_tokenizer") or {}).get("pretokenizers", [])
-    return Tokenizer.from_str(tokenizer), any(s.get("pattern") == {"Regex": SPLIT} for s in steps), []
+class _Worker:
+    """The library's tokenizer, whether its words are split by :data:`SPLIT`, and the ids of the words seen so far."""
+
+    def __init__(self, tokenizer: str):
+        steps = (json.loads(tokenizer).get("pre_tokenizer") or {}).get("pretokenizers", [])
+        self.library, self.split = Tokenizer.from_str(tokenizer), any(s.get("pattern") == {"Regex": SPLIT} for s in steps)
+        self.numbers, self.ids = Numbers(), Lists()
 
 
 def _encode(words: list[str], library: Tokenizer, split: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +115,11 @@ def encode_words(data: np.ndarray, offsets: np.ndarray, tokenizer: str) -> tuple
 
 
 def _encode_section(data: np.ndarray, offsets: np.ndarray, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-    library, split, known = _worker(tokenizer)
-    if not known or known[0].count > REMEMBERED:
-        known[:] = Numbers(), Lists()
-    numbers, ids = known
-    low, start, end = _runs(data, offsets, split)
+    worker = hold(tokenizer, lambda: _Worker(tokenizer))
+    if worker.numbers.count > REMEMBERED:
+        worker.numbers, worker.ids = Numbers(), Lists()
+    numbers, ids = worker.numbers, worker.ids
+    low, start, end = _runs(data, offsets, worker.split)
     hashes = range_hashes(low, start, end)
     new = np.flatnonzero(numbers.find(hashes) < 0)
     if len(new):
@@ -125,6 +127,6 @@ def _encode_section(data: np.ndarray, offsets: np.ndarray, tokenizer: str) -> tu
         at, text = new[at], low.tobytes()
         numbers.add(fresh)
         for k in range(0, len(at), 10_000):
-            ids.add(*_encode([text[a:b].decode() for a, b in zip(start[at[k : k + 10_000]], end[at[k : k + 10_000]])], library, split))
+            ids.add(*_encode([text[a:b].decode() for a, b in zip(start[at[k : k + 10_000]], end[at[k : k + 10_000]])], worker.library, worker.split))
     number = numbers.find(hashes)
     return ids.get(number), sums(ids.sizes(number), np.diff(np.searchsorted(start, offsets)))
