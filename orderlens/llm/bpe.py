@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import duckdb
@@ -20,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from orderlens.llm.shared import IdTable, distinct, mix, pieces, ranges, schema_with, sums
+from orderlens.llm.memory import Lists, Numbers, hold
+from orderlens.llm.shared import IdTable, mix, pieces, ranges, schema_with, sums
 
 #: Split pattern of the 50k vocabulary: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,6 +94,7 @@ class Coder:
         self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         self.pattern = regex.compile(pattern)
         self.words, self.pieces = IdTable(), IdTable()
+        self.runs, self.texts = Numbers(), Lists(np.uint8)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         rows = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
@@ -163,7 +164,7 @@ class Coder:
                 self.words.add([word for word, _ in part], ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of ids.  Runs that start at a space are decoded once however often they occur."""
+        """The bytes of each list of ids.  A worker decodes a run that starts at a space once."""
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         if not len(flat):
@@ -176,19 +177,25 @@ class Coder:
         # The hash of a run sums its ids, each mixed with its place in the run.
         place = ranges(np.zeros(len(start), np.int64), size)
         keys = np.add.reduceat(mix(flat.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1 << 63)), start)
-        first, run = distinct(keys)
-        some = ranges(start[first], size[first])
-        self._put("runs", run=np.repeat(np.arange(len(first)), size[first]), place=place[some], id=flat[some])
-        texts = [t.encode("latin-1") for t in self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist()]
-        size = np.array([len(t) for t in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)[ranges((np.cumsum(size) - size)[run], size[run])]
-        offsets = np.append(0, np.cumsum(size[run]))[np.searchsorted(start, np.append(0, ends))]
+        if self.runs.count > REMEMBERED:
+            self.runs, self.texts = Numbers(), Lists(np.uint8)
+        new = np.flatnonzero(self.runs.find(keys) < 0)
+        if len(new):
+            fresh, first = np.unique(keys[new], return_index=True)
+            first = new[first]
+            some = ranges(start[first], size[first])
+            self._put("runs", run=np.repeat(np.arange(len(first)), size[first]), place=place[some], id=flat[some])
+            texts = [t.encode("latin-1") for t in self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist()]
+            self.runs.add(fresh)
+            self.texts.add(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts]))
+        run = self.runs.find(keys)
+        data = self.texts.get(run)
+        offsets = np.append(0, np.cumsum(self.texts.sizes(run)))[np.searchsorted(start, np.append(0, ends))]
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
 
-@cache
 def _coder(ranks: bytes, pattern: str) -> Coder:
-    return Coder(ranks, pattern)
+    return hold((ranks, pattern), lambda: Coder(ranks, pattern))
 
 
 def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
@@ -201,7 +208,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(content.value, pattern)
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", 2 << 20):
             yield piece.append_column("ids", coder.encode(piece["text"].to_pylist()))
 
     return docs.mapInArrow(run, schema_with(docs, "ids", ArrayType(IntegerType())))
