@@ -18,6 +18,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.memory import Numbers, release
 from orderlens.llm.shared import Words, mix, pieces, ranges, store, text_bytes
 
 #: Least similarity: NUMERATOR / DENOMINATOR.
@@ -29,6 +30,9 @@ BUCKET_BITS = 18
 #: Lines that meet in one group.  Words that may have more are split into parts, and every two parts meet.
 GROUP_LINES = 20_000
 
+#: Sets of words that a task remembers before it starts anew; a forgotten one only costs further records.
+SEEN_SETS = 2_000_000
+
 _RECORD = "word long, doc_id {0}, text_hash long, line int, size int, place int, sketch long, set_hash long"
 _NAMES = ["word", "doc_id", "text_hash", "line", "size", "place", "sketch", "set_hash"]
 
@@ -85,7 +89,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]) if rows else np.zeros(1 << BUCKET_BITS, np.int64)
 
 
-def _records(piece: pa.RecordBatch, counts: np.ndarray, seen: set[int]) -> pa.RecordBatch:
+def _records(piece: pa.RecordBatch, counts: np.ndarray, seen: Numbers) -> pa.RecordBatch:
     """One record for each rare word that a line may meet others under.
 
     A set of words met before in the same task gives a single record of size 0:
@@ -110,10 +114,13 @@ def _records(piece: pa.RecordBatch, counts: np.ndarray, seen: set[int]) -> pa.Re
     else:
         sets = np.add.reduceat(mix(hashes + np.uint64(1)), head)
         sketch = _sketches(hashes, np.repeat(np.arange(len(head)), size), len(head))
-    copy = np.zeros(len(head), bool)
-    for i, s in enumerate(sets.tolist()):
-        copy[i] = s in seen
-        seen.add(s)
+    if seen.count > SEEN_SETS:
+        seen.forget()
+    known = seen.find(sets) >= 0
+    fresh, at = np.unique(sets, return_index=True)
+    copy = np.ones(len(head), bool)
+    copy[at] = known[at]
+    seen.add(fresh[~known[at]])
     # A line of n words shares one of its first n - ceil(0.8 n) + 1 with every similar line.
     prefix = np.where(copy, 1, size - -(-size * NUMERATOR // DENOMINATOR) + 1)
     owner, at = np.repeat(np.arange(len(head)), prefix), ranges(head, prefix)
@@ -196,7 +203,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        release()
+        seen = Numbers()
         for piece in pieces(_without_repeated_rows(batches), "text"):
             # Copies are told by order, so a task's rows are taken in the order that all lines have.
             yield _records(piece, counts.value, seen)
@@ -273,6 +281,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Repeated rows of a document stay, each with the same text left.
     """
-    kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("removed", i))
-    text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return _with_removed(docs, docs.withColumn("text_hash", F.xxhash64("text"))).withColumn("text", text).select(*docs.columns)
+    kept = F.filter(F.split("row.text", "\n", -1), lambda x, i: ~F.array_contains("removed", i))
+    text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    # Rows travel whole, so their columns may have any names.
+    rows = _with_removed(docs, docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import boosting
+from orderlens.llm.memory import release
 from orderlens.llm.shared import SPACES, Words, mix, pieces, text_bytes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -117,6 +118,7 @@ def document_statistics(docs: DataFrame, model: boosting.Trees | None = None) ->
     """``doc_id``, the counts and features of each text and the model's score (1 without a model)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches, "text"):
             found = statistics(piece["text"])
             score = model.score(np.stack([found[f] for f in FEATURES], axis=1)) if model else np.ones(len(piece))
@@ -166,6 +168,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataF
     model = fit_quality(docs if labelled_docs is None else labelled_docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches, "text"):
             found = statistics(piece["text"])
             good = (found["n_words"] >= MIN_WORDS) & (100 * found["n_repeat_words"] <= MAX_REPEATED_PERCENT * found["n_words"])
