@@ -73,11 +73,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to WARC files; the records that the files hold."""
+    """Write all pages to WARC files; what the files hold of each, with the payloads' own sizes and digests."""
     path = new_folder(spark, "web-archive")
     warc.write_pages(read_table(spark, root, "pages"), path)
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
-    return warc.read_pages(spark, path).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+    return warc.check_pages(spark, path).select("page_id", "payload_bytes", digest, "record_type", "refers_to", "intact")
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

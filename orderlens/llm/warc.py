@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,6 +106,15 @@ class WarcWriter(DataSourceArrowWriter):
             out.write("".join(f"{m.file}\n" for m in messages if m and m.file).encode())
 
 
+def _payload(content: bytes) -> bytes | None:
+    """The decoded payload of an HTTP response; null if it has none or cannot be decoded."""
+    http, _, body = content.partition(b"\r\n\r\n")
+    try:
+        return gzip.decompress(body) if b"Content-Encoding: gzip" in http else None
+    except (OSError, EOFError, zlib.error):
+        return None
+
+
 class WarcReader(DataSourceReader):
     """Reads whole files; equality filters on header fields are applied before payloads are decoded."""
 
@@ -176,8 +186,7 @@ class WarcReader(DataSourceReader):
             if all(row[c] is not None and (some is None or row[c] in some) for c, some in self.wanted):
                 row["payload_bytes"] = row["payload_bytes"] and int(row["payload_bytes"])
                 if "payload" in self.columns:
-                    http, _, body = take(start, length).partition(b"\r\n\r\n")
-                    row["payload"] = gzip.decompress(body) if b"Content-Encoding: gzip" in http else None
+                    row["payload"] = _payload(take(start, length))
                 yield {c: row[c] for c in self.columns}
 
 
@@ -212,27 +221,45 @@ def write_pages(pages: DataFrame, path: str) -> None:
     """Write one record for each page (``page_id``, ``url``, ``html``) under ``path``, a new folder.
 
     A payload that a page of smaller id has too becomes a ``revisit`` of that
-    page's record, without the payload.  A null html is empty.  Pages without an
-    id are left out, as no record could name them.
+    page's record, without the payload.  A null html is empty.  A page without an
+    id gets a record of its own name, which no other page refers to.  Repeated
+    rows each get a record.
     """
     register(pages.sparkSession)
-    rows = pages.where("page_id is not null").select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")})
-    first = pages.where("page_id is not null").select("page_id", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    first = first.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy(F.sha2("payload", 256).alias("digest"))
+    first = rows.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
     first = first.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     rows = rows.join(first, "digest", "left")
-    again = F.col("first").isNotNull() & (F.col("page_id") != F.col("first"))
+    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     rows.select(
-        name(F.col("page_id")).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), F.col("url").alias("target_uri"),
+        F.coalesce(name(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), F.col("url").alias("target_uri"),
         F.lit("1970-01-01T00:00:00Z").alias("date"), F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
         F.when(again, name(F.col("first"))).alias("refers_to"), F.col("size").alias("payload_bytes"), F.when(~again, F.col("payload")).alias("payload"),
     ).write.format("warc").mode("append").save(path)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """All records under ``path`` with their ``page_id`` and that of the page they refer to."""
+    """All records under ``path`` with their ``page_id`` and that of the page they refer to.
+
+    Spark keeps the filters of a loaded source, so call this once for each set of
+    filters in a query.  Two differently filtered uses of one result would mix.
+    """
     register(spark)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return spark.read.format("warc").load(path).withColumns({"page_id": number("record_id"), "refers_to": number("refers_to")})
+
+
+def check_pages(spark: SparkSession, path: str) -> DataFrame:
+    """All records under ``path``, each ``response`` with the size and digest of the payload that was read.
+
+    ``intact`` tells whether that digest is the one in the record's headers.  A
+    payload that cannot be decoded has neither size nor digest.  A ``revisit``
+    holds no payload, so its headers give both, and ``intact`` is null.
+    """
+    digest = F.concat(F.lit("sha256:"), F.sha2("payload", 256))
+    full = read_pages(spark, path).where("record_type = 'response'").withColumn("intact", F.coalesce(digest == F.col("payload_digest"), F.lit(False)))
+    full = full.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": digest})
+    again = read_pages(spark, path).where("record_type = 'revisit'").withColumn("intact", F.lit(None).cast("boolean"))
+    return full.union(again).drop("payload")
