@@ -150,16 +150,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: in
 
     Every document appears, alone in its group if nothing is near it.  Null
     and empty texts share fingerprint 0 and so one group.  Rows with a null
-    ``doc_id`` are left out; repeated ones appear as often as they do in ``docs``.
+    ``doc_id`` link like any other, but give no group its id: one of such rows
+    alone has a null ``component_id``.  Repeated rows appear as often as in ``docs``.
     """
-    prints = store(fingerprints(docs.where("doc_id is not null"), size), "fingerprints")
+    prints = store(fingerprints(docs, size), "fingerprints")
     members = store(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     blocks = radius + 2
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     block = lambda i: F.shiftrightunsigned("print", edges[i]).bitwiseAND(F.lit((1 << (edges[i + 1] - edges[i])) - 1))
     pairs = list(combinations(range(blocks), 2))
     files = F.array(*[F.shiftleft(F.shiftleft(block(i), 11).bitwiseOR(block(j)), 8).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(pairs)])
-    filed = members.select("print", "first", F.explode(files).alias("file"))
+    filed = members.select("print", F.explode(files).alias("file"))
     shared = filed.groupBy("file").agg(F.count("*").alias("n")).where("n > 1")
     filed = filed.join(shared, "file")
     # A file too large for one task is cut into parts by a hash; every two parts meet in one task.
@@ -172,15 +173,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: in
     filed = filed.withColumn("meeting", F.explode(meets))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for low, high, found, first in _whole_files(batches):
+        for low, high, found in _whole_files(batches):
             a, b = _forest(close_pairs(found, _number(low, high), radius), len(found))
-            yield pa.RecordBatch.from_pydict({"a": first[a], "b": first[b]})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    together = filed.select("file", "meeting", "print", "first").repartition("file", "meeting").sortWithinPartitions("file", "meeting")
-    links = together.mapInArrow(compare, f"a {kind}, b {kind}")
-    groups = connected_components(links)
-    found = members.join(groups, members["first"] == groups["node"], "left").select("print", F.coalesce("component", "first").alias("component_id"))
+            yield pa.RecordBatch.from_pydict({"a": found[a].view(np.int64), "b": found[b].view(np.int64)})
+
+    together = filed.select("file", "meeting", "print").repartition("file", "meeting").sortWithinPartitions("file", "meeting")
+    links = together.mapInArrow(compare, "a long, b long")
+    linked = members.join(connected_components(links).withColumnRenamed("node", "print"), "print")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    linked = linked.join(least, "component").select("print", "least")
+    found = members.join(linked, "print", "left").select("print", F.coalesce("least", "first").alias("component_id"))
     return prints.join(found, "print").select("doc_id", "print", "component_id")
 
 
@@ -192,7 +194,7 @@ def _number(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def _whole_files(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of file, meeting, print and first, cut only between files."""
+    """Arrays of file, meeting and print, cut only between files."""
     kept: list[list[np.ndarray]] = []
     held = 0
     for batch in batches:
@@ -209,8 +211,8 @@ def _whole_files(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iter
 
 
 def _joined(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
-    low, high, prints, first = (np.concatenate(c) for c in zip(*parts))
-    return low, high, prints.view(np.uint64), first
+    low, high, prints = (np.concatenate(c) for c in zip(*parts))
+    return low, high, prints.view(np.uint64)
 
 
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
