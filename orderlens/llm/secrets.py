@@ -34,6 +34,24 @@ _PLACEHOLDER = r"(?i:example|sample|changeme|dummy|placeholder|xxxx|your)"
 _SPAN = "array<struct<start: bigint, rank: int, kind: string, until: bigint, secret: string>>"
 
 
+def _running_sums(values: Column) -> Column:
+    """For each value of an array, the sum of it and all before it.
+
+    An array grows by copying, so the sums are taken within blocks of about the
+    square root of the length, and then over the blocks.
+    """
+    grow = lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value))
+    total = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda a, b: a + b)
+    zero = F.array(F.lit(0).cast("long"))
+    width = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values)))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / width).cast("int")), lambda k: F.slice(values, k * width + 1, width))
+    before = F.aggregate(F.transform(blocks, total), zero, grow)
+    sums = lambda part: F.aggregate(part["block"], F.array(part["before"]), grow)
+    # The first sum of a block is that of the blocks before it, and the last "before" has no block.
+    parts = F.filter(F.arrays_zip(blocks.alias("block"), before.alias("before")), lambda part: part["block"].isNotNull())
+    return F.flatten(F.transform(F.transform(parts, sums), lambda s: F.slice(s, F.lit(2), F.size(s))))
+
+
 def _matches(text: Column, kind: str, rank: int) -> Column:
     """All matches of one kind with their places, counted in code points."""
     pattern, group, least = KINDS[kind]
@@ -42,18 +60,19 @@ def _matches(text: Column, kind: str, rank: int) -> Column:
     between = F.transform(F.split(text, _FAST.get(kind, pattern), -1), F.length)
     whole, secret = F.regexp_extract_all(text, fast, F.lit(0)), F.regexp_extract_all(text, fast, F.lit(group))
     parts = F.arrays_zip(between.alias("gap"), F.transform(whole, F.length).alias("size"), secret.alias("secret"))
-    add = lambda done, p: F.struct(
-        (done["at"] + p["gap"] + F.coalesce(p["size"], F.lit(0))).cast("long").alias("at"),
-        F.when(
-            F.length(p["secret"]) >= least,
-            F.concat(done["found"], F.array(F.struct(
-                (done["at"] + p["gap"]).cast("long").alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                (done["at"] + p["gap"] + p["size"]).cast("long").alias("until"), p["secret"].alias("secret"),
-            ))),
-        ).otherwise(done["found"]).alias("found"),
-    )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("found"))
-    return F.when(text.rlike(_FAST.get(kind, pattern)), F.aggregate(parts, start, add)["found"]).otherwise(F.array().cast(_SPAN))
+    # What follows the last match is no part.
+    parts = F.filter(parts, lambda p: p["size"].isNotNull())
+
+    def placed(parts: Column) -> Column:
+        until = _running_sums(F.transform(parts, lambda p: (p["gap"] + p["size"]).cast("long")))
+        return F.transform(F.arrays_zip(parts.alias("part"), until.alias("until")), lambda p: F.struct(
+            (p["until"] - p["part"]["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), p["until"].alias("until"), p["part"]["secret"].alias("secret"),
+        ))
+
+    # An array of one element gives the parts a name, so they are found once.
+    found = F.flatten(F.transform(F.array(parts), placed))
+    found = F.filter(found, lambda s: F.length(s["secret"]) >= least)
+    return F.when(text.rlike(_FAST.get(kind, pattern)), found).otherwise(F.array().cast(_SPAN))
 
 
 def _listed(spans: Column) -> Column:

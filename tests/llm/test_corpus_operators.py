@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import base64
 import collections
+import glob
+import gzip
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import bpe, decontaminate, lines, quality, repeats, secrets, simhash, surrogates, token_files, warc
@@ -100,6 +104,21 @@ def test_large_files_of_fingerprints_are_split_without_loss(docs):
     assert by_id(simhash.near_duplicate_groups(docs, part_rows=2)) == by_id(simhash.near_duplicate_groups(docs))
 
 
+def test_rows_without_an_id_link_near_duplicates(spark):
+    words = [f"w{i}" for i in range(400)]
+    # Each text is near the next; the row without an id alone joins the other two.
+    rows = [(7, " ".join(words))]
+    prints = lambda texts: [r.print & 2**64 - 1 for r in simhash.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()]
+    tries = [" ".join([*words[:k], "new", *words[k + n :]]) for k in range(0, 390, 3) for n in (1, 8)]
+    base, *found = prints([rows[0][1], *tries])
+    apart = lambda a, b: (a ^ b).bit_count()
+    middle, end = next((i, j) for i, a in enumerate(found) if apart(a, base) <= 4 for j, b in enumerate(found) if apart(a, b) <= 4 < apart(b, base))
+    rows += [(None, tries[middle]), (9, tries[end]), (None, "quite another text that stands alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = sorted((tuple(r) for r in simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()), key=str)
+    assert groups == [(7, 7), (9, 7), (None, 7), (None, None)]
+
+
 def test_maximal_repeats():
     found = {(n, tuple(zip(s.tolist(), o.tolist()))) for n, s, o in maximal_repeats([b"xabcy", b"zabcabw"], 2)}
     assert {(n, tuple(sorted(o))) for n, o in found} == {(3, ((0, 1), (1, 1))), (2, ((0, 1), (1, 1), (1, 4)))}
@@ -206,6 +225,33 @@ def test_secrets_by_ownership(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def plain_spans(text):
+    """All plain matches by start, then kind."""
+    found = []
+    for rank, (kind, (pattern, group, least)) in enumerate(secrets.KINDS.items()):
+        found += [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return ",".join(s for _, _, s in sorted(found))
+
+
+def test_secrets_equal_plain_matching(spark):
+    # The texts are random junk made of parts of credentials.
+    rng = np.random.default_rng(3)
+    parts = ["token", "API_KEY", "secret", "=", ": ", '"', "'", " ", "é", "😀", "\n", "AKIA", "ABCDEFGH1234", "abcdef0123456789", "hunter2hunter2", "x", "0" * 40]
+    texts = ["".join(rng.choice(parts, int(n))) for n in rng.integers(0, 60, 400)]
+    found = by_id(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s"))).select("doc_id", "base_spans"))
+    assert found == {i: (plain_spans(t),) for i, t in enumerate(texts)}
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up hashes; time must not grow with the square of their number.
+    text = " ".join(f"{i:040x}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")
+    start = time.monotonic()
+    (row,) = secrets.find_secrets(docs).collect()
+    assert row.n_hex == 60_000 and row.base_spans == plain_spans(text)
+    assert time.monotonic() - start < 60
+
+
 def test_a_secret_in_many_texts_of_one_owner_is_live(spark):
     # Both credentials are made up for the test.
     rows = [(i, "token=Zx81kQ0pLm44", "s1") for i in range(25)] + [(i, "token=Yw72jR9qKn33", f"s{i % 2}") for i in range(25, 50)]
@@ -269,3 +315,30 @@ def test_web_archive_round_trip(spark):
         assert (found[page].record_type, found[page].refers_to) == (("revisit", 1) if page == 2 else ("response", None))
         assert found[page].payload == (None if page == 2 else data)
     assert [r.page_id for r in warc.read_pages(spark, path).where("record_type = 'revisit'").collect()] == [2]
+
+
+def test_web_archive_tells_damaged_payloads(spark):
+    prepare(spark)
+    pages = [(1, "u", "a" * 200), (2, "u", "b" * 200), (3, "u", "c" * 200), (None, "u", "a" * 200), (None, "u", "d"), (3, "u", "c" * 200)]
+    path = new_folder(spark, "test-damage")
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    digest = {c: "sha256:" + hashlib.sha256(c.encode() * (1 if c == "d" else 200)).hexdigest() for c in "abcd"}
+    read = lambda: sorted((tuple(r) for r in warc.check_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact").collect()), key=str)
+    whole = [(1, 200, digest["a"], "response", None, True), (2, 200, digest["b"], "response", None, True), *[(3, 200, digest["c"], "response", None, True)] * 2]
+    rest = [(None, 1, digest["d"], "response", None, True), (None, 200, digest["a"], "revisit", 1, None)]
+    assert read() == whole + rest
+    # Deliberately damage page 2: first its payload's bytes, then by another payload of the same length.
+    for new, size, found in [(b"\0" * len(gzip.compress(b"b" * 200, 6, mtime=0)), None, None), (gzip.compress(b"a" * 200, 6, mtime=0), 200, digest["a"])]:
+        old = gzip.compress(b"b" * 200, 6, mtime=0)
+        assert len(new) == len(old)
+        (file,) = [f for f in glob.glob(f"{path.removeprefix('file:')}/*.warc") if old in open(f, "rb").read()]
+        data = open(file, "rb").read()
+        open(file, "wb").write(data.replace(old, new))
+        assert read() == sorted([*whole[:1], (2, size, found, "response", None, False), *whole[2:], *rest], key=str)
+        open(file, "wb").write(data)
+
+
+def test_web_archive_of_no_pages(spark):
+    path = new_folder(spark, "test-no-pages")
+    warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.check_pages(spark, path).count() == 0
