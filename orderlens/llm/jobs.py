@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from orderlens.llm import alignment, bpe, decontaminate, divergence, lines, packing, quality, repeats, secrets, simhash, surrogates, token_files, warc
 from orderlens.llm.shared import new_folder, read_table
 
+#: Session setting with the secret that surrogates are derived from.
+SURROGATE_KEY_CONF = "spark.orderlens.surrogates.key"
+
 #: Closes each document in token files and packed sequences.
 END_ID = 1
 
@@ -37,8 +41,13 @@ def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -
     )
 
 
-def personal_data_surrogates(spark: SparkSession, root: str, key: str = "orderlens") -> DataFrame:
-    """Every document with surrogates in place of personal data.  Give a secret ``key`` where texts leave the house."""
+def personal_data_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    The secret ``key`` is the session's ``spark.orderlens.surrogates.key`` by default.
+    Without one, a random key serves this run alone, and the next run gives other surrogates.
+    """
+    key = key or spark.conf.get(SURROGATE_KEY_CONF, None) or token_hex(32)
     return surrogates.replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
 
 

@@ -55,6 +55,9 @@ _GIVEN = "|".join(sorted(_KIND_OF_NAME, key=len, reverse=True))
 _TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Κύριος|Κυρία"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+#: Country calling codes of one digit and of two; all others have three.
+_SHORT_CODES = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
 #: In order of precedence where matches overlap.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@(?=-*[A-Za-z0-9])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
@@ -122,7 +125,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             elif kind in ("account", "id"):
                 value = re.sub(r"[ -]", "", mention)
             else:
-                value = mention.lower() if kind == "email" else mention if kind == "ip" else re.sub(r"\D", "", mention)
+                value = mention.lower() if kind == "email" else mention if kind == "ip" else re.sub(r"[^\d+]", "", mention)
             found.append((start, end, {"titled": "name", "local phone": "phone"}.get(kind, kind), value))
     if persons:
         for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(persons, key=len, reverse=True)))})\b", text):
@@ -156,6 +159,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of a value, in the form of :func:`find_entities`' values.
 
     Where a form has few values, many attempts fail; later ones are longer, so a free one is always found.
+    Network addresses always have four parts, as four billion of them exist.
     """
     below = _choices(key, kind, value, attempt)
     longer = attempt // 8
@@ -168,7 +172,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         others = [n for n in GIVEN_NAMES[script, gender] if n != given]
         return f"{others[below(len(others))]} {surname.capitalize()}"
     if kind == "ip":
-        return ".".join(str(1 + below(254)) for _ in range(4 + longer))
+        return ".".join(str(1 + below(254)) for _ in range(4))
     if kind == "email":
         name, _, top = value.rpartition(".")
         return "".join(chr(97 + below(26)) for _ in range(longer)) + "".join(chr(97 + below(26)) if c.isalpha() else str(below(10)) if c.isdigit() else c for c in name) + "." + top
@@ -177,8 +181,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         kept = 4 if kind == "account" else 0
         out = "".join(chr(65 + below(26)) if c.isalpha() else str(below(10)) for c in value[kept:] + "0" * longer)
         return f"{value[:2]}{98 - _account_rest(value[:2] + '00' + out):02}{out}" if kept else out
-    # The first digit tells a card's issuer or a phone's region.
-    out = value[0] + "".join(str(below(10)) for _ in range(len(value) - 1 + longer))
+    # A phone's country code stays, or else its first digit, which tells the region, or a card's issuer.
+    kept = _SHORT_CODES.match(value)
+    kept = kept[0] if kept else value[0]
+    out = kept + "".join(str(below(10)) for _ in range(len(value) - len(kept) + longer))
     if kind == "card":
         # A card number stays valid, or invalid.
         out = next(c for d in range(10) if (_luhn(c := out[:-1] + str((int(out[-1]) + d) % 10)) == 0) == (_luhn(value) == 0))
@@ -188,7 +194,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def _written_like(mention: str, kind: str, new: str) -> str:
     """The surrogate with the mention's separators or capitals; of a name, only the surname where the mention has no more."""
     if kind in ("card", "phone", "account", "id"):
-        signs = iter(new)
+        signs = iter(new.lstrip("+"))
         return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
     if kind == "name" and " " not in mention:
         return new.split()[-1]
@@ -229,9 +235,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the number of mentions as ``n_replaced``.
 
     Null texts stay null.  Equal values get equal surrogates in all rows and, with
-    the same ``key`` and corpus, in every run.  All other columns are kept.
+    the same ``key`` and corpus, in every run.  All other columns are kept,
+    whatever their names, but for an earlier ``n_replaced``.
     """
     secret = key.encode()
+    rest = docs.drop("n_replaced")
+    # Columns are numbered meanwhile, so that none meets a name used here.
+    names = ["text" if c == "text" else f"c{i}" for i, c in enumerate(rest.columns)]
+    numbered = rest.toDF(*names)
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -240,7 +251,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             types = (piece.schema.field("key").type, pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
-    keyed = with_text_key(docs)
+    keyed = with_text_key(numbered)
     found = store(keyed.select("key", "text").mapInArrow(mentions, "key struct<a: long, b: long>, kind string, value string"), "mentions")
     late = _settle(store(found.select("kind", "value").distinct(), "values"), secret)
     late = found.distinct().join(late, ["kind", "value"]).groupBy("key").agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("late"))
@@ -260,5 +271,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             columns = {c: piece[c] for c in piece.schema.names if c != "late"} | {"text": pa.array(texts, pa.string()), "n_replaced": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    rest = docs.drop("n_replaced")
-    return keyed.join(late, "key", "left").select(*rest.columns, "late").mapInArrow(replace, schema_with(rest, "n_replaced", LongType()))
+    done = keyed.join(late, "key", "left").select(*names, "late").mapInArrow(replace, schema_with(numbered, "n_replaced", LongType()))
+    return done.toDF(*rest.columns, "n_replaced")

@@ -287,6 +287,24 @@ def test_personal_data_in_many_forms():
         assert surrogates.find_entities(text) == []
 
 
+def test_surrogates_keep_a_phones_country():
+    # The numbers are made up for the test.
+    for code, number in [("+34", "+34 612 345 678"), ("+1", "+1 (415) 555-0132"), ("+351", "+351 21 123 4567"), ("+49", "+4930123456")]:
+        ((start, end, kind, value),) = surrogates.find_entities(number)
+        new = surrogates._written_like(number[start:end], kind, surrogates.surrogate(b"key", kind, value))
+        assert new.startswith(code) and new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+
+
+def test_surrogates_allow_any_column_names(spark):
+    # The address is made up for the test.
+    columns = ["late", "key", "text", "a", "kind", "value", "c0", "x.y"]
+    rows = [(1, "k", "10.1.2.3", "b", None, 2.5, "z", 7)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "late int, key string, text string, a string, kind string, value double, c0 string, `x.y` int"), "key")
+    assert found.columns == [*columns, "n_replaced"]
+    (row,) = found.collect()
+    assert (*row[:2], *row[3:]) == (1, "k", "b", None, 2.5, "z", 7, 1) and row.text != "10.1.2.3"
+
+
 def test_a_later_surname_follows_the_person(spark):
     # The persons are made up for the test.
     docs = spark.createDataFrame([(1, "John Smith came. Mr Smith sat, and Smith spoke to Dr. Jones.")], "doc_id long, text string")
