@@ -119,8 +119,9 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool =
                     ["key", "anchor", "context", "start", "size"],
                 )
 
-    keyed = with_text_key(docs.select("text"))
-    places = store(keyed.mapInArrow(cut, "key struct<a: long, b: long>, anchor long, context long, start long, size long"), "contexts")
+    # The same columns as in :func:`with_repeats`, so that Spark shuffles the texts once for both joins.
+    keyed = with_text_key(docs.select("doc_id", "text"))
+    places = store(keyed.select("key", "text").mapInArrow(cut, "key struct<a: long, b: long>, anchor long, context long, start long, size long"), "contexts")
     different = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("first"))
     different = store(different, "distinct-contexts")
     several = different.groupBy("anchor").agg(F.count("*").alias("contexts"), F.sum("first.size").alias("bytes")).where("contexts > 1")
@@ -138,7 +139,7 @@ def repeated_contexts(docs: DataFrame, least: int = LEAST_BYTES, nested: bool =
         wanted = different.join(anchors.select("anchor"), "anchor").select("anchor", "context", "first.*")
         wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "context", "start", "size")).alias("wanted"))
         # Equal texts share a key, so a context may come more than once.
-        return keyed.join(wanted, "key").select("text", "wanted").mapInArrow(read, "anchor long, context long, bytes binary")
+        return keyed.join(wanted, "key").select("doc_id", "text", "wanted").mapInArrow(read, "anchor long, context long, bytes binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchors, contexts, strings in _whole_anchors(batches):
