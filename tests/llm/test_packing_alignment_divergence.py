@@ -173,3 +173,13 @@ def test_long_texts_are_cut_into_sections(docs, monkeypatch):
     cut = divergence._text_terms(divergence._LOWER[data], offsets)
     count = lambda found: {(int(t), int(h)): int(n) for t, h, _, _, n in zip(*found)}
     assert count(cut) == count(whole)
+
+
+def test_alignment_encodes_few_words_at_once(monkeypatch):
+    with open(BYTES, encoding="utf-8") as a, open(PIECES, "rb") as b:
+        worker = alignment._Worker(a.read(), b.read())
+    words, sizes, encode = [f" word{i}".encode() for i in range(10)], [], worker._learn
+    monkeypatch.setattr(alignment, "ENCODED", 4)
+    monkeypatch.setattr(worker, "_learn", lambda some: (sizes.append(len(some)), encode(some)))
+    worker.learn(words)
+    assert sizes == [4, 4, 2] and len(worker.same) == 10 and worker.same.all()
