@@ -68,3 +68,5 @@ def test_monthly_revenue_follows_lines_and_orders_across_restarts(spark):
     # A month whose lines all lack a price has no revenue.
     priceless = (5, 10, None, 1, D("0"), datetime(2023, 7, 1))
     assert run([priceless], [_order(5, date(2023, 7, 1), "2023-07-01 09:00")])["2023-07"] == (None, 1)
+    # Orders are followed in a table, not in state that executors hold in memory and update one order at a time.
+    assert not os.path.exists(f"{root}/checkpoint/state")
