@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.lookup import bounded_broadcast
 
 
-def preserving_join(one: DataFrame, many: DataFrame, key: str, broadcast_one_rows: int | None = None) -> DataFrame:
+def preserving_join(one: DataFrame, many: DataFrame, key: str, broadcast_one_rows: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """``one LEFT JOIN many ON key`` written so that skew on ``many`` can be split.
 
     Matching rows come from an inner join (Adaptive Query Execution may split
@@ -19,9 +19,11 @@ def preserving_join(one: DataFrame, many: DataFrame, key: str, broadcast_one_row
     unmatched rows, exactly as in a left outer join.  With
     ``broadcast_one_rows`` the ``one`` side is broadcast into the inner join
     when it has at most that many rows, so ``many`` is not shuffled at all.
+    ``keys`` are the keys of ``many`` where a plainer frame has them, so that
+    ``many`` is not computed twice.
     """
     build = bounded_broadcast(one, broadcast_one_rows) if broadcast_one_rows is not None else one
     matched = many.join(build, key, "inner")
-    keys = many.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = (many if keys is None else keys).select(key).where(F.col(key).isNotNull()).distinct()
     unmatched = one.join(keys, key, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -8,12 +8,15 @@ five columns *before* joining anything:
 
 1. ``order_details`` is aggregated on the grain.  Partial aggregation runs in
    every task before the shuffle, so a burst of repeated line rows collapses
-   where it is read instead of landing on one reducer.
+   where it is read instead of landing on one reducer.  Only the number of
+   copies is kept: revenue and profit follow from it and the grain, so they
+   are worked out last and never shuffled.
 2. Products are enriched with categories (and suppliers for the variant) and
    looked up by product id.  A catalog of at most ``PRODUCT_BROADCAST_ROWS``
-   rows is broadcast after a bounded check; a larger one is a shuffle join on
-   product id in which Adaptive Query Execution splits the partition of a
-   product that dominates the lines.
+   rows is broadcast after a bounded check, once the lines have met their
+   orders, so that names are not shuffled; a larger one is a shuffle join on
+   product id before that, in which Adaptive Query Execution splits the
+   partition of a product that dominates the lines.
 3. Current orders (latest ``updated_at`` per ``order_id``) are enriched with
    the small employee, region and supplier dimensions, each broadcast only
    after a bounded row-count check, and joined to the line groups on
@@ -27,12 +30,12 @@ price x quantity x (1 - discount) truncated toward zero once per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import full_name, gross_value, net_value, truncate_to_long
 from orderlens.operators.latest import latest_version
-from orderlens.operators.lookup import bounded_broadcast
+from orderlens.operators.lookup import bounded_broadcast, has_at_most
 from orderlens.operators.preserving import preserving_join
 from orderlens.sources.tables import SalesTables
 
@@ -73,11 +76,13 @@ def current_orders(orders: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
-    """Order lines grouped on the fact grain with exact revenue and net sums."""
-    return lines.groupBy(*LINE_GRAIN).agg(
-        F.sum(gross_value()).alias("revenue"),
-        F.sum(net_value()).alias("net"),
-    )
+    """Order lines grouped on the fact grain with their number of ``copies``."""
+    return lines.groupBy(*LINE_GRAIN).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _times_copies(value: Column, kind: str) -> Column:
+    """The exact sum of ``value`` over a group's equal lines; ``kind`` leaves room for the product in 38 digits."""
+    return value.cast(kind) * F.col("copies").cast("decimal(10,0)")
 
 
 def _orders_enriched(t: SalesTables) -> DataFrame:
@@ -129,16 +134,19 @@ def _products_enriched(t: SalesTables, supplier_through_product: bool) -> DataFr
 def _build(t: SalesTables, supplier_through_product: bool, product_broadcast_rows: int) -> DataFrame:
     groups = line_groups(t.order_details)
     products = _products_enriched(t, supplier_through_product)
-    priced = groups.join(bounded_broadcast(products, product_broadcast_rows), "product_id", "left")
-    rows = preserving_join(_orders_enriched(t), priced, "order_id")
+    orders, keys = _orders_enriched(t), t.order_details.select("order_id")
+    if has_at_most(products, product_broadcast_rows):
+        rows = preserving_join(orders, groups, "order_id", keys=keys).join(F.broadcast(products), "product_id", "left")
+    else:
+        rows = preserving_join(orders, groups.join(products, "product_id", "left"), "order_id", keys=keys)
     supplier = F.col("product_supplier_name") if supplier_through_product else F.col("supplier_name")
     return rows.select(
         F.year("order_date").cast("int").alias("year"),
         F.col("order_id").cast("bigint"),
         F.col("employees_id").cast("bigint"),
         F.col("full_name_emp"),
-        F.col("revenue").cast("decimal(38,4)").alias("revenue"),
-        truncate_to_long("net").alias("profit"),
+        _times_copies(gross_value(), "decimal(27,4)").cast("decimal(38,4)").alias("revenue"),
+        truncate_to_long(_times_copies(net_value(), "decimal(27,7)")).alias("profit"),
         F.col("discount").cast("decimal(4,3)"),
         F.col("category_name"),
         F.col("product_name"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from orderlens import jobs
-from orderlens.plans import suppliers
+from orderlens.plans import fact, suppliers
 from orderlens.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -56,3 +56,11 @@ def test_fact_scan_reads_only_needed_columns(spark):
     text = _formatted(jobs.revenue_by_year(spark, data_dir("sf0.001")))
     scan_lines = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert scan_lines and all("product_name" not in line for line in scan_lines)
+
+
+def test_fact_shuffles_lines_without_sums_or_names(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    assert fact.line_groups(t.order_details).columns == [*fact.LINE_GRAIN, "copies"]
+    plan = _plan(fact.sales_fact(t))
+    # Names are looked up above all shuffles of lines.
+    assert plan.index("product_name") < plan.index("Exchange hashpartitioning(order_id") and "sum(" not in plan.replace("sum(copies", "")

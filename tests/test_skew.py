@@ -16,7 +16,7 @@ from decimal import Decimal as D
 import pytest
 
 from orderlens.plans import fact, revenue
-from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.schemas import FURTHER_SCHEMAS, SCHEMAS
 from orderlens.sources.tables import load_tables
 from tests.oracle import compare_rows, duckdb_connection
 
@@ -63,8 +63,9 @@ def _skewed_rows():
 @pytest.fixture(scope="module")
 def skewed_root(spark):
     root = tempfile.mkdtemp(prefix="orderlens-skew-")
-    for name, rows in _skewed_rows().items():
-        spark.createDataFrame(rows, SCHEMAS[name]).repartition(4).write.parquet(os.path.join(root, f"{name}.parquet"))
+    # Customers and returns play no part here, so their tables are empty.
+    for name, rows in (_skewed_rows() | dict.fromkeys(FURTHER_SCHEMAS, [])).items():
+        spark.createDataFrame(rows, (SCHEMAS | FURTHER_SCHEMAS)[name]).repartition(4).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
 
