@@ -22,8 +22,10 @@ def preserving_join(one: DataFrame, many: DataFrame, key: str, broadcast_one_row
     ``keys`` are the keys of ``many`` where a plainer frame has them, so that
     ``many`` is not computed twice.
     """
+    # Both joins see the same rows, so a shuffle inside ``one`` runs once; rows without a key match nothing.
+    keyless, one = one.where(F.col(key).isNull()), one.where(F.col(key).isNotNull())
     build = bounded_broadcast(one, broadcast_one_rows) if broadcast_one_rows is not None else one
     matched = many.join(build, key, "inner")
     keys = (many if keys is None else keys).select(key).where(F.col(key).isNotNull()).distinct()
     unmatched = one.join(keys, key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return matched.unionByName(unmatched.unionByName(keyless), allowMissingColumns=True)

@@ -64,3 +64,9 @@ def test_fact_shuffles_lines_without_sums_or_names(spark):
     plan = _plan(fact.sales_fact(t))
     # Names are looked up above all shuffles of lines.
     assert plan.index("product_name") < plan.index("Exchange hashpartitioning(order_id") and "sum(" not in plan.replace("sum(copies", "")
+
+
+def test_fact_shuffles_orders_once(spark):
+    built = fact.sales_fact(load_tables(spark, data_dir("sf0.001")))
+    built.collect()
+    assert "ReusedExchange" in _plan(built) or "ReusedQueryStage" in _plan(built)
