@@ -35,6 +35,9 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     if not root:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/orderlens-{name}-{uuid.uuid4().hex}"
+    if partition_by:
+        # A task writes to several folders at once instead of sorting its rows by folder, which spills where tasks are large.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "24")
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
     # Partition columns come back last; restore the original column order.

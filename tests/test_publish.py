@@ -122,3 +122,10 @@ def test_employee_mix_rounds_once(spark):
     mix = employees.employee_category_mix(spark.createDataFrame(rows, fact.schema))
     # 49999.996 / 10049999.2 = 0.00497512
     assert {r.cat: str(r.profit_ratio) for r in mix.collect()} == {"x": "0.00", "y": "1.00"}
+
+
+def test_years_are_written_without_sorting(spark):
+    from orderlens.workspace import materialize
+
+    materialize(spark, spark.range(10).selectExpr("id", "id % 3 AS year"), "years", ["year"])
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 3
