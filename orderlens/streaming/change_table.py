@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -28,13 +28,21 @@ from orderlens.operators.latest import latest_version
 
 BUCKET = "bucket"
 
+#: Most keys that :func:`newest_batch` sends to every executor.
+LOOKED_UP = 2_000_000
+
 
 def newest_batch(key: str) -> Callable[[DataFrame], DataFrame]:
     """A key's present rows are those of the last batch that changed it."""
 
     def resolve(history: DataFrame) -> DataFrame:
-        last = F.max("batch").over(Window.partitionBy(key))
-        return history.withColumn("last_batch", last).where("batch = last_batch").drop("last_batch")
+        # Few keys change in more than one batch, so these are looked up and the rows stay where they are.
+        again = history.groupBy(key).agg(F.max("batch").alias("last_batch"), F.min("batch").alias("first_batch")).where("first_batch < last_batch")
+        again = again.select(F.col(key).alias("changed_key"), "last_batch")
+        few = again.limit(LOOKED_UP + 1).count() <= LOOKED_UP
+        again = F.broadcast(again) if few else again.hint("shuffle_hash")
+        found = history.join(again, F.col(key).eqNullSafe(F.col("changed_key")), "left")
+        return found.where("last_batch IS NULL OR batch = last_batch").drop("changed_key", "last_batch")
 
     return resolve
 

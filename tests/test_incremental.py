@@ -17,7 +17,7 @@ import pytest
 from orderlens.plans import fact as fact_plan
 from orderlens.plans.publish import publish, read_published
 from orderlens.sources.schemas import ORDER_DETAILS, SALES_ORDERS
-from orderlens.streaming.change_table import ChangeTable
+from orderlens.streaming.change_table import ChangeTable, newest_batch
 from orderlens.streaming.current_orders import current_orders_table, merge_order_versions, monthly_status_counts, status_table
 from orderlens.streaming.incremental_fact import IncrementalFact
 from orderlens.streaming.orders_by_day import OrdersByDay
@@ -162,3 +162,10 @@ def test_publishing_twice_gives_the_same_rows(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert read_published(spark, "twice").count() == 2
     assert spark.table("twice").count() == 2
+
+
+def test_reading_a_change_table_does_not_sort_its_rows(spark):
+    history = spark.createDataFrame([(1, "old", 0), (1, "new", 1), (1, "also new", 1), (2, "only", 0)], "k long, v string, batch long")
+    present = newest_batch("k")(history)
+    assert sorted((r.k, r.v) for r in present.collect()) == [(1, "also new"), (1, "new"), (2, "only")]
+    assert "Window" not in present._jdf.queryExecution().executedPlan().toString()
