@@ -201,6 +201,20 @@ def test_byte_tokens_equal_the_library(docs, texts, nothing):
     assert bpe.encode(nothing, RANKS).count() == 0
 
 
+def test_byte_tokens_of_mixed_signs_equal_the_library():
+    # The texts are random junk made of parts that the split pattern treats differently.
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
+    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, coder = np.random.default_rng(4), bpe.Coder(bpe.read_ranks(RANKS), bpe.PATTERN)
+    parts = ["'s", "'", "'ll", "a", "The", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "\u2003", "é", "Ñ", "×", "7", "²", ".", "“", "語", " слово", "😀"]
+    texts = ["".join(rng.choice(parts, int(n))) for n in rng.integers(0, 12, 5000)]
+    assert coder.encode(texts).to_pylist() == [library.encode_ordinary(t) for t in texts]
+    known = coder.parts.count
+    coder.encode(["zqword, zqword. zqword! zqword?", "(zqword)"])
+    # A word is encoded once, whatever sign follows it: with and without a space before it.
+    assert coder.parts.count <= known + 2 + len(",.!?()")
+
+
 def test_token_files_round_trip(spark, docs, texts, nothing):
     path = new_folder(spark, "test-tokens")
     token_files.write_token_files(docs, path, WORDS, 1)
