@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import bpe, decontaminate, lines, quality, repeats, secrets, simhash, surrogates, token_files, warc
-from orderlens.llm.shared import new_folder, prepare
+from orderlens.llm.memory import Numbers
+from orderlens.llm.shared import mix, new_folder, prepare
 from orderlens.llm.suffixes import maximal_repeats
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -215,6 +216,14 @@ def test_byte_tokens_of_mixed_signs_equal_the_library():
     assert coder.parts.count <= known + 2 + len(",.!?()")
 
 
+def test_remembered_values_take_little_memory():
+    numbers, hashes = Numbers(), mix(np.arange(1, 300_001, dtype=np.uint64))
+    for some in np.split(hashes, 30):
+        numbers.add(some)
+    assert (numbers.find(hashes) == np.arange(len(hashes))).all() and (numbers.find(mix(hashes)) == -1).all()
+    assert numbers.hash.nbytes + numbers.number.nbytes <= 48 * numbers.count
+
+
 def test_token_files_round_trip(spark, docs, texts, nothing):
     path = new_folder(spark, "test-tokens")
     token_files.write_token_files(docs, path, WORDS, 1)
